@@ -48,10 +48,10 @@ def stratified_split(dataset: DataFrame, test_fraction: float = 0.2, seed: int =
     pos = sequence_positions(keyed, [label], ["_h", "lot_id"], F.floor(F.col("_h") / F.lit(1 << 28)),
                              with_count=True)
     classes = dataset.select(F.count_distinct(label)).scalar()
-    guard = F.when(classes < 2, F.raise_error(F.lit("the dataset holds a single label value")))
     is_test = F.col("_pos") <= F.round(F.col("_n") * F.lit(test_fraction))
-    return pos.withColumn("_guard", guard).withColumn(
-        "split", F.when(is_test, "TEST").otherwise("TRAIN")).drop("_h", "_pos", "_n", "_guard")
+    split = (F.when(classes < 2, F.raise_error(F.lit("the dataset holds a single label value")))
+             .when(is_test, "TEST").otherwise("TRAIN"))
+    return pos.withColumn("split", split).drop("_h", "_pos", "_n")
 
 
 def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:

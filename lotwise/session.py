@@ -28,7 +28,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app: str = "lotwise") -> SparkSession:
+                  app: str = "lotwise", checkpoint_dir: str | None = None) -> SparkSession:
+    """A single-machine session; ``checkpoint_dir`` is its scratch folder for cut lineage."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -38,6 +39,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     )
     for k, v in SQL_OPTIONS.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
@@ -47,11 +50,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there. Only when it is unset (a local
-    session) does this pick a fresh local scratch folder.
+    A cluster names a shared folder there, which every executor can reach.
+    Only a local session may fall back to a fresh folder of its own; on a
+    cluster an unset folder is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="lotwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

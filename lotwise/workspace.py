@@ -12,6 +12,8 @@ the same folder; pass other DataFrames to run what-if rule sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,28 @@ def as_of_time(quality_result: DataFrame) -> Column:
     return quality_result.select(F.max("inspected_at")).scalar()
 
 
+_PINNED: dict[str, dict[str, DataFrame]] = {}
+
+
+@contextmanager
+def stored_stages(base: str, **frames: DataFrame) -> Iterator[None]:
+    """Within the block, workspaces of ``base`` use these frames for the named stages.
+
+    A job that has written a stage (for example the anomaly table) pins the
+    table it read back, so every query built inside the block starts from
+    the stored stage instead of recomputing its lineage.
+    """
+    previous = _PINNED.get(base)
+    _PINNED[base] = {**(previous or {}), **frames}
+    try:
+        yield
+    finally:
+        if previous is None:
+            _PINNED.pop(base, None)
+        else:
+            _PINNED[base] = previous
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, base: str | None = None, *,
                  tables: Tables | None = None, run_time=None,
@@ -37,6 +61,8 @@ class Workspace:
         self._limits = limits
         self._cause_rule = cause_rule
         self._action_template = action_template
+        for stage, frame in _PINNED.get(base, {}).items():
+            self.__dict__[stage] = frame
 
     # ---- inputs -----------------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
