@@ -11,8 +11,11 @@ into one product game per leaf, whose Shapley value for feature i is
 
 with d the number of distinct features on the path and e_k(i) the k-th
 coefficient of prod_{j != i} (z_j + o_j t) (Lundberg, Erion and Lee,
-"Consistent Individualized Feature Attribution for Tree Ensembles"). The sum
-over leaves is vectorised with NumPy: rows x leaves x path features.
+"Consistent Individualized Feature Attribution for Tree Ensembles"). Written
+with the Beta-integral form of w(k, d), the sum over k is an integral of a
+low-degree polynomial, evaluated exactly by Gauss-Legendre quadrature
+(see ``forest_shap``). The sum over leaves is vectorised with NumPy: rows x
+leaves x path features.
 
 The forest's leaf table is bounded by the model's settings (trees x 2^depth
 leaves), not by the data, so it is broadcast once; the rows to explain stay
@@ -25,11 +28,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-
 import sys
-from dataclasses import asdict
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -124,40 +125,46 @@ def leaf_table(nodes: pd.DataFrame) -> LeafTable:
                      hi=hi, zero=zero)
 
 
-def _shapley_weights(d: int) -> np.ndarray:
-    return np.array([math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d)
-                     for k in range(d)], dtype=float)
+def _quadrature(depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre nodes and weights on [0, 1], exact for degree < depth polynomials."""
+    x, w = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
+    return (x + 1.0) / 2.0, w / 2.0
 
 
 def forest_shap(x: np.ndarray, t: LeafTable) -> tuple[float, np.ndarray]:
-    """Base value and class-1 attributions (rows, features), averaged over trees."""
+    """Base value and class-1 attributions (rows, features), averaged over trees.
+
+    Uses the integral form of the Shapley weights, k! (d-1-k)! / d! =
+    integral of t^k (1-t)^(d-1-k) over [0, 1], so a leaf adds to feature i
+
+        v * (o_i - z_i) * integral of prod_{j != i} (z_j + (o_j - z_j) t) dt,
+
+    a polynomial of degree below the path length that Gauss-Legendre
+    quadrature with ceil(depth / 2) nodes integrates exactly. Products over
+    the other path features come from prefix and suffix products.
+    """
     rows, n_features = x.shape
     phi = np.zeros((rows, n_features))
     d = t.depth
-    w = _shapley_weights(d)
-    step = max(1, CELLS_PER_STEP // max(1, t.value.size * (d + 1)))
+    nodes, weights = _quadrature(d)
+    flat_features = t.feature.ravel()
+    step = max(1, CELLS_PER_STEP // max(1, t.value.size * d))
     for s in range(0, rows, step):
         xf = x[s:s + step][:, t.feature]                       # (R, L, d)
         one = ((xf > t.lo) & (xf <= t.hi)).astype(float)
-        zero = np.broadcast_to(t.zero, one.shape)
-        poly = np.zeros(one.shape[:2] + (d + 1,))
-        poly[..., 0] = 1.0
-        for j in range(d):
-            nxt = poly * zero[..., j:j + 1]
-            nxt[..., 1:] += poly[..., :-1] * one[..., j:j + 1]
-            poly = nxt
-        for i in range(d):
-            zi, oi = zero[..., i], one[..., i]
-            # divide poly by (zi + oi t): plain scaling when oi = 0, else synthetic division;
-            # a zero-cover branch (zi = oi = 0) has factor oi - zi = 0, so any divisor works
-            scaled = poly[..., :d] / np.where(zi > 0, zi, 1.0)[..., None]
-            div = np.empty_like(scaled)
-            div[..., d - 1] = poly[..., d]
-            for k in range(d - 1, 0, -1):
-                div[..., k - 1] = poly[..., k] - zi * div[..., k]
-            quotient = np.where(oi[..., None] > 0, div, scaled)
-            contrib = t.value * (oi - zi) * (quotient @ w)      # (R, L)
-            np.add.at(phi[s:s + step].T, t.feature[:, i], contrib.T)
+        diff = one - t.zero
+        integral = np.zeros_like(diff)
+        for node, weight in zip(nodes, weights):
+            f = t.zero + diff * node
+            before = np.ones_like(f)
+            before[..., 1:] = np.cumprod(f[..., :-1], axis=-1)
+            after = np.ones_like(f)
+            after[..., :-1] = np.cumprod(f[..., :0:-1], axis=-1)[..., ::-1]
+            integral += weight * before * after
+        contrib = t.value[:, None] * diff * integral             # (R, L, d)
+        for r in range(contrib.shape[0]):
+            phi[s + r] += np.bincount(flat_features, weights=contrib[r].ravel(),
+                                      minlength=n_features)
     return t.base, phi / t.trees
 
 
@@ -189,5 +196,7 @@ def shap_frame(rows: DataFrame, features: list[str], table: LeafTable,
             out["values"] = list(x)
             yield out
 
-    return rows.select(*keep, *[c for c in features if c not in keep]).mapInPandas(
+    # rows are few per task when they are few overall: spread them over the cores
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, *keep[:1])
+    return spread.select(*keep, *[c for c in features if c not in keep]).mapInPandas(
         explain, out_schema)

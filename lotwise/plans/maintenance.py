@@ -126,7 +126,9 @@ def fit_forest(spark: SparkSession, base: str, seed: int = model.SEED, **setting
     if key in _FITTED:
         return _FITTED[key]
     ensure_checkpoint_dir(spark)
-    ds = dataset_of(Workspace(spark, base))
+    # the dataset is the model's input table: materialise it once, since the
+    # split reads it three times (bucket counts, numbering, label check)
+    ds = dataset_of(Workspace(spark, base)).checkpoint()
     split = model.stratified_split(ds, seed=seed).checkpoint()
     trained = model.train_forest(split.where(F.col("split") == "TRAIN"), seed=seed, **settings)
     path = model_folder(spark, base, f"forest-{seed}")
@@ -351,7 +353,7 @@ def time_ordered_evaluation(spark: SparkSession, base: str, train_share: float =
     """
     ensure_checkpoint_dir(spark)
     ws = Workspace(spark, base)
-    rows = features.rolling_features(ws.lot_trend)
+    rows = features.rolling_features(ws.lot_trend).checkpoint()
     numbered = sequence_positions(rows, [], ["start_time", "lot_id"], day_bucket("start_time"),
                                   with_count=True)
     cut_row = numbered.where(F.col(POS) == F.ceil(F.col("_n") * F.lit(train_share)))
