@@ -366,7 +366,8 @@ def frequent_actions(open_actions: DataFrame, top: int = 10) -> DataFrame:
 def executive_brief(kpis: DataFrame, worst: DataFrame, focus: DataFrame) -> DataFrame:
     """One row: fleet status, worst tool, focus lot and a short conclusion."""
     worst_id = worst.select("equipment_id").scalar()
-    f = {c: focus.select(c).scalar() for c in ["lot_id", "lot_severity", "top_cause", "top_action"]}
+    # one scalar subquery for all focus fields, so the focus lot is found once
+    f = focus.select(F.struct("lot_id", "lot_severity", "top_cause", "top_action")).scalar()
     row = kpis.select(
         "overall_status", "total_lots", "abnormal_rate",
         worst_id.alias("worst_equipment_id"),

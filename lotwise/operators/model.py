@@ -140,36 +140,35 @@ def _running_negatives(per_score: DataFrame, bucket: Column) -> DataFrame:
 
 def classification_report(scored: DataFrame, score_col: str, label: str = LABEL,
                           threshold: float = 0.5) -> DataFrame:
-    """Per-class precision, recall, F1 and support, with macro and weighted means."""
+    """Per-class precision, recall, F1 and support, with macro and weighted means.
+
+    One aggregate pass counts the four (prediction, label) cells; the four
+    report rows are then built from that single row.
+    """
     pred = (F.col(score_col) >= threshold).cast("int")
     y = F.col(label).cast("int")
-    c = scored.agg(*[F.count_if((pred == p) & (y == t)).alias(f"n{p}{t}") for p in (0, 1) for t in (0, 1)])
-    rows = []
+    c = scored.agg(*[F.count_if((pred == p) & (y == t)).alias(f"n{p}{t}")
+                     for p in (0, 1) for t in (0, 1)])
+    stats = {}
     for k in (0, 1):
         correct = F.col(f"n{k}{k}").cast("double")
         predicted = (F.col(f"n{k}0") + F.col(f"n{k}1")).cast("double")
-        support = (F.col(f"n0{k}") + F.col(f"n1{k}"))
+        support = (F.col(f"n0{k}") + F.col(f"n1{k}")).cast("double")
         p = safe_ratio(correct, predicted)
-        r = safe_ratio(correct, support.cast("double"))
-        f1 = safe_ratio(F.lit(2.0) * p * r, p + r)
-        rows.append(c.select(F.lit(str(k)).alias("label"), p.alias("precision"), r.alias("recall"),
-                             f1.alias("f1"), support.cast("long").alias("support")))
-    per_class = rows[0].unionByName(rows[1])
-    agg = per_class.agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum("support").alias("n"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-    )
-    macro = agg.select(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
-                       F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-                       F.col("n").cast("long").alias("support"))
-    n = F.col("n").cast("double")
-    weighted = agg.select(F.lit("weighted avg").alias("label"), safe_ratio(F.col("wp"), n).alias("precision"),
-                          safe_ratio(F.col("wr"), n).alias("recall"), safe_ratio(F.col("wf"), n).alias("f1"),
-                          F.col("n").cast("long").alias("support"))
-    return per_class.unionByName(macro).unionByName(weighted)
+        r = safe_ratio(correct, support)
+        stats[k] = (p, r, safe_ratio(F.lit(2.0) * p * r, p + r), support)
+    n = stats[0][3] + stats[1][3]
+
+    def row(name, p, r, f1, support):
+        return F.struct(F.lit(name).alias("label"), p.alias("precision"), r.alias("recall"),
+                        f1.alias("f1"), support.cast("long").alias("support"))
+
+    rows = [row(str(k), *stats[k]) for k in (0, 1)]
+    rows.append(row("macro avg", *[(stats[0][i] + stats[1][i]) / F.lit(2.0) for i in range(3)], n))
+    rows.append(row("weighted avg",
+                    *[safe_ratio(stats[0][i] * stats[0][3] + stats[1][i] * stats[1][3], n)
+                      for i in range(3)], n))
+    return c.select(F.inline(F.array(*rows)))
 
 
 def forest_of(model: PipelineModel):

@@ -120,7 +120,9 @@ def ingest_production_tables(spark: SparkSession, base: str, out: str | None = N
         clean = marked.where(F.size("reasons") == 0).drop("reasons")
         bad = marked.where(F.size("reasons") > 0).withColumn(
             "reason", F.array_join("reasons", ",")).drop("reasons")
-        clean_path = store.write(name, clean, partition_by=[day])
+        # rebalance by day: one writer per day, with AQE splitting a heavy day and
+        # merging light ones, instead of every task writing a file for every day
+        clean_path = store.write(name, clean.hint("rebalance", day), partition_by=[day])
         bad_path = store.write(f"quarantine_{name}", bad)
         marked.unpersist()
         written = spark.read.parquet(clean_path).select(F.count(F.lit(1))).scalar()

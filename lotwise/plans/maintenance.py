@@ -2,9 +2,9 @@
 
 The dataset is built from the lot trend (one sort per tool chunk, see
 ``operators.features``). The forest is trained once per folder and session:
-the train/test split is checkpointed to the shared checkpoint folder (it feeds
-both training and evaluation, and a lost executor then recomputes nothing
-upstream), the fitted pipeline is saved beside it and every scoring query uses
+the feature dataset and the train/test split are written as stage tables in
+the shared checkpoint folder (they feed several readers, and a lost executor
+then recomputes nothing upstream), the fitted pipeline is saved beside it and every scoring query uses
 the reloaded model, exactly as a separate scoring job would.
 
 Queries named ``model_metrics``, ``roc_auc``, ``classification_report`` and
@@ -28,7 +28,7 @@ from ..functions.sequence import POS, day_bucket, sequence_positions
 from ..operators import explain, features, model
 from ..operators.features import FEATURES, LABEL, SIGNALS, SUFFIXES
 from ..session import ensure_checkpoint_dir, scratch_dir
-from ..workspace import Workspace
+from ..workspace import Workspace, write_stage
 
 # Readable names of the model signals and of the rolling statistics.
 SIGNAL_LABELS = {
@@ -61,7 +61,8 @@ SHAP_COLUMNS = ["equipment_id", "lot_id", "start_time", "failure_probability", "
 # ---- dataset ------------------------------------------------------------------------------
 
 def dataset_of(ws: Workspace) -> DataFrame:
-    return features.maintenance_dataset(ws.lot_trend)
+    """The feature dataset, written once as a stage: every model query reads it several times."""
+    return ws.stage(features.maintenance_dataset(ws.lot_trend))
 
 
 def maintenance_dataset(spark: SparkSession, base: str) -> DataFrame:
@@ -126,10 +127,8 @@ def fit_forest(spark: SparkSession, base: str, seed: int = model.SEED, **setting
     if key in _FITTED:
         return _FITTED[key]
     ensure_checkpoint_dir(spark)
-    # the dataset is the model's input table: materialise it once, since the
-    # split reads it three times (bucket counts, numbering, label check)
-    ds = dataset_of(Workspace(spark, base)).checkpoint()
-    split = model.stratified_split(ds, seed=seed).checkpoint()
+    ds = dataset_of(Workspace(spark, base))
+    split = write_stage(spark, model.stratified_split(ds, seed=seed))
     trained = model.train_forest(split.where(F.col("split") == "TRAIN"), seed=seed, **settings)
     path = model_folder(spark, base, f"forest-{seed}")
     model.save_model(trained, path, FEATURES)
@@ -353,14 +352,14 @@ def time_ordered_evaluation(spark: SparkSession, base: str, train_share: float =
     """
     ensure_checkpoint_dir(spark)
     ws = Workspace(spark, base)
-    rows = features.rolling_features(ws.lot_trend).checkpoint()
+    rows = ws.stage(features.rolling_features(ws.lot_trend))
     numbered = sequence_positions(rows, [], ["start_time", "lot_id"], day_bucket("start_time"),
                                   with_count=True)
     cut_row = numbered.where(F.col(POS) == F.ceil(F.col("_n") * F.lit(train_share)))
     cut_time = cut_row.select(F.max("start_time")).scalar()
     marked = numbered.withColumn("_cut", cut_time).withColumn(
         "split", F.when(F.col("start_time") < F.col("_cut"), "TRAIN").otherwise("TEST"))
-    marked = marked.checkpoint()
+    marked = write_stage(spark, marked)
     usable = (F.col("split") == "TRAIN") & (
         F.col("horizon_end").isNull() | (F.col("horizon_end") < F.col("_cut")))
     train = marked.where(usable)

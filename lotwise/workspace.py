@@ -6,12 +6,25 @@ every consumer. Inside one query Spark then sees identical sub-plans and
 reuses their exchanges, so, for example, a mart that reads the anomaly table
 three times computes it once.
 
+Two stages are read by nearly every consumer: the per-lot sensor means (the
+aggregate of the largest table) and the anomaly table (input of severities,
+causes, actions and marts). They are written once as Parquet under the
+shared checkpoint folder and read back (``materialize``, on by default).
+Differently pruned consumers of one stage never share an exchange, so
+without this each consumer would recompute the stage from the raw facts; a
+written stage is scanned instead, and its lineage no longer reaches back to
+the facts when an executor is lost. Lot-grain stages derived from them are
+cheap to recompute and stay lazy.
+
 Rule tables (limits, cause rules, action templates) default to the tables in
 the same folder; pass other DataFrames to run what-if rule sets.
 """
 
 from __future__ import annotations
 
+import atexit
+import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -20,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import detect, diagnose, prepare, recommend
+from .session import scratch_dir
 from .sources.tables import Tables
 
 
@@ -29,6 +43,40 @@ def as_of_time(quality_result: DataFrame) -> Column:
 
 
 _PINNED: dict[str, dict[str, DataFrame]] = {}
+_STAGE_ROOTS: dict[str, tuple] = {}
+
+
+def _remove_stage_folders() -> None:
+    """Delete the stage folders this process wrote (and nothing else)."""
+    for path, (fs, hpath) in list(_STAGE_ROOTS.items()):
+        try:
+            fs.delete(hpath, True)
+        except Exception:
+            pass
+        _STAGE_ROOTS.pop(path, None)
+
+
+atexit.register(_remove_stage_folders)
+
+
+def stage_path(spark: SparkSession) -> str:
+    """A fresh folder for one stage table, under this process's own stage folder."""
+    root = scratch_dir(spark, os.path.join("stages", f"run-{os.getpid()}-{_RUN}"))
+    if root not in _STAGE_ROOTS:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        _STAGE_ROOTS[root] = (fs, hpath)
+    return os.path.join(root, uuid.uuid4().hex)
+
+
+_RUN = uuid.uuid4().hex[:12]
+
+
+def write_stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet stage table and return a scan of it (one job)."""
+    path = stage_path(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -54,8 +102,9 @@ class Workspace:
     def __init__(self, spark: SparkSession, base: str | None = None, *,
                  tables: Tables | None = None, run_time=None,
                  limits: DataFrame | None = None, cause_rule: DataFrame | None = None,
-                 action_template: DataFrame | None = None):
+                 action_template: DataFrame | None = None, materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         self.tables = tables if tables is not None else Tables(spark, base)
         self._run_time = run_time
         self._limits = limits
@@ -64,6 +113,10 @@ class Workspace:
         for stage, frame in _PINNED.get(base, {}).items():
             self.__dict__[stage] = frame
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """A shared stage: written once as Parquet under the checkpoint folder and read back."""
+        return write_stage(self.spark, df) if self.materialize else df
+
     # ---- inputs -----------------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -100,7 +153,7 @@ class Workspace:
 
     @cached_property
     def sensor_means(self) -> DataFrame:
-        return prepare.sensor_lot_average(self.samples)
+        return self.stage(prepare.sensor_lot_average(self.samples))
 
     @cached_property
     def quality(self) -> DataFrame:
@@ -122,7 +175,7 @@ class Workspace:
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return detect.detect_anomalies(self.grades, self.run_time)
+        return self.stage(detect.detect_anomalies(self.grades, self.run_time))
 
     @cached_property
     def severity(self) -> DataFrame:

@@ -91,3 +91,25 @@ def test_ingest_counts_add_up_and_rerun_writes_same_tables(spark, odd, tmp_path)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     clean_lots = spark.read.parquet(store.current_path("lot_history"))
     assert clean_lots.where(~F.col("lot_status").isin("PASS", "HOLD", "FAIL")).count() == 0
+
+
+def test_csv_round_trip_of_the_feature_dataset(spark, small, tmp_path):
+    from lotwise.plans import maintenance
+    from lotwise.sources.files import read_csv_table
+    ds = maintenance.maintenance_dataset(spark, small)
+    path = str(tmp_path / "dataset_csv")
+    ds.write.option("header", True).csv(path)
+    back = read_csv_table(spark, path, ds.schema, drop_bad_rows=True)
+    assert sorted(rows_of_spark(back)) == sorted(rows_of_spark(ds))
+
+
+def test_csv_source_checks_columns_and_drops_unparsed_rows(spark, tmp_path):
+    from lotwise.sources.files import read_csv_table
+    path = tmp_path / "f.csv"
+    # made-up file for the test: a byte-order mark and one value that is not a number
+    path.write_text("﻿feature,importance\na,0.5\nb,not-a-number\n", encoding="utf-8")
+    schema = spark.createDataFrame([], "feature string, importance double").schema
+    rows = read_csv_table(spark, str(path), schema, drop_bad_rows=True).collect()
+    assert [(r.feature, r.importance) for r in rows] == [("a", 0.5)]
+    with pytest.raises(ValueError, match="rank"):
+        read_csv_table(spark, str(path), schema, required=["feature", "rank"])
