@@ -1 +1 @@
-
+"""Column helpers: grading, rounding and ordered-sequence numbering."""

@@ -250,16 +250,24 @@ def risk_messages(ranking: DataFrame) -> DataFrame:
                           risk_message(eq, p, lvl).alias("message"))
 
 
-def save_model(model: PipelineModel, path: str, features: list[str], metrics: dict | None = None) -> None:
-    """Model, feature order and metrics side by side; overwrites an earlier save."""
-    model.write().overwrite().save(os.path.join(path, "model"))
+def save_model(model: PipelineModel, path: str, features: list[str]) -> None:
+    """The fitted pipeline and its feature order, side by side in a new folder ``path``."""
+    model.write().save(os.path.join(path, "model"))
+    _write_json(os.path.join(path, "features"), {"features": list(features), "label": LABEL})
+
+
+def save_metrics(path: str, metrics: dict) -> None:
+    """The evaluation of a saved model, beside it."""
+    _write_json(os.path.join(path, "metrics"), metrics)
+
+
+def _write_json(path: str, value: dict) -> None:
     spark = SparkSession.getActiveSession()
-    meta = {"features": list(features), "label": LABEL, "metrics": metrics or {}}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(path, "meta"))
+    spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1).write.text(path)
 
 
 def load_model(path: str) -> tuple[PipelineModel, list[str]]:
+    """The saved pipeline and its feature order."""
     spark = SparkSession.getActiveSession()
-    meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
+    meta = json.loads(spark.read.text(os.path.join(path, "features")).first()[0])
     return PipelineModel.load(os.path.join(path, "model")), meta["features"]

@@ -96,6 +96,7 @@ class FittedForest:
     path: str
     model: PipelineModel
     features: list[str]
+    dataset: DataFrame
     split: DataFrame
     metrics: dict = field(default_factory=dict)
     leaves: explain.LeafTable | None = None
@@ -130,14 +131,16 @@ def fit_forest(spark: SparkSession, base: str, seed: int = model.SEED, **setting
     ds = dataset_of(Workspace(spark, base))
     split = write_stage(spark, model.stratified_split(ds, seed=seed))
     trained = model.train_forest(split.where(F.col("split") == "TRAIN"), seed=seed, **settings)
-    path = model_folder(spark, base, f"forest-{seed}")
+    # one folder per application: a run only ever replaces files it wrote itself
+    path = model_folder(spark, base, f"forest-{seed}-{spark.sparkContext.applicationId}")
     model.save_model(trained, path, FEATURES)
     reloaded, feats = model.load_model(path)
     scored = model.score(reloaded, split.where(F.col("split") == "TEST"))
     ev = evaluation(scored).first().asDict()
     metrics = {k: (float(v) if v is not None else None) for k, v in ev.items()}
-    model.save_model(reloaded, path, feats, metrics)
-    fitted = FittedForest(base=base, path=path, model=reloaded, features=feats, split=split, metrics=metrics)
+    model.save_metrics(path, metrics)
+    fitted = FittedForest(base=base, path=path, model=reloaded, features=feats, dataset=ds,
+                          split=split, metrics=metrics)
     _FITTED[key] = fitted
     return fitted
 
@@ -169,8 +172,9 @@ def risk_of(scored: DataFrame) -> DataFrame:
 
 
 def equipment_risk_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each tool's newest feature-complete lot of the training dataset, scored."""
     fitted = fit_forest(spark, base)
-    latest = features.latest_feature_rows(dataset_of(Workspace(spark, base)))
+    latest = features.latest_feature_rows(fitted.dataset)
     return risk_of(model.score(fitted.model, latest))
 
 
@@ -209,7 +213,7 @@ def leaves_of(spark: SparkSession, fitted: FittedForest) -> explain.LeafTable:
 def attributions(spark: SparkSession, risk: DataFrame, fitted: FittedForest) -> DataFrame:
     """One row per scored lot and feature with its exact class-1 attribution."""
     keep = ["equipment_id", "lot_id", "start_time", "failure_probability"]
-    latest = features.latest_feature_rows(dataset_of(Workspace(spark, fitted.base)))
+    latest = features.latest_feature_rows(fitted.dataset)
     rows = risk.select(*keep).join(latest.select("equipment_id", *fitted.features), "equipment_id")
     explained = explain.shap_frame(rows, fitted.features, leaves_of(spark, fitted), keep)
     names = F.array(*[F.lit(f) for f in fitted.features])
@@ -232,8 +236,9 @@ def attributions(spark: SparkSession, risk: DataFrame, fitted: FittedForest) ->
 
 
 def attributions_of(spark: SparkSession, base: str) -> DataFrame:
+    """The attribution table, written once: its readers use it under several partitionings."""
     fitted = fit_forest(spark, base)
-    return attributions(spark, equipment_risk_of(spark, base), fitted)
+    return write_stage(spark, attributions(spark, equipment_risk_of(spark, base), fitted))
 
 
 def shap_attributions(spark: SparkSession, base: str) -> DataFrame:

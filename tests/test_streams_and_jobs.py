@@ -81,3 +81,20 @@ def test_diagnosis_run_reruns_to_identical_tables(spark, odd, tmp_path):
     assert quarantined.join(graded, "lot_id").count() == 0
     lots = {r.lot_id for r in first.collect()}
     assert lots == {r.lot_id for r in diagnosis.lot_severity(spark, odd).collect()}
+
+
+def test_predictive_maintenance_run_writes_its_outputs(spark, small, tmp_path):
+    from lotwise.sources.files import read_csv_table
+    out = str(tmp_path / "w")
+    risk = jobs.predictive_maintenance_run(spark, small, out=out).collect()
+    store = TableStore(spark, out)
+    ds = maintenance.maintenance_dataset(spark, small)
+    back = read_csv_table(spark, store.current_path("maintenance_dataset"), ds.schema)
+    assert _same(back, ds)
+    assert len(risk) == ds.select("equipment_id").distinct().count()
+    assert all(0.0 <= r.failure_probability <= 1.0 for r in risk)
+    shap = read_csv_table(spark, store.current_path("shap_attributions"),
+                          maintenance.shap_attributions(spark, small).schema)
+    assert shap.count() == 36 * len(risk)
+    metrics = spark.read.json(store.current_path("model_metrics")).first()
+    assert metrics.roc_auc > 0.5 and len(metrics.features) == 36
