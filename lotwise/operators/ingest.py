@@ -1,16 +1,15 @@
 """Loading rules: alarm codes, lot disposition, approved chemicals, master merges,
 method-scoped replacement of result rows and quarantine of bad fact rows.
 
-All rules are row-level expressions or key-grain aggregates; the one window
-(ordering copies of a sensor sample) is partitioned by ``sensor_id``, whose
-groups hold only the copies of one sample.
+All rules are row-level expressions or key-grain aggregates with a map-side
+partial step; repeated copies of a sensor sample are counted, not sorted.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_code
@@ -152,7 +151,32 @@ def mark_child(rows: DataFrame, lot_ids: DataFrame, extra: list[tuple[str, Colum
     return j.select(*rows.columns, reasons.alias("reasons"))
 
 
-def mark_sensor_copies(sensor_history: DataFrame) -> Column:
-    """True for the second and later copies of a sample (window over one sample's copies)."""
-    w = Window.partitionBy("sensor_id").orderBy(*[F.col(c) for c in sensor_history.columns])
-    return F.row_number().over(w) > 1
+def collapse_copies(sensor_history: DataFrame) -> DataFrame:
+    """One row per ``sensor_id`` with ``_copies``, the number of delivered copies.
+
+    An aggregate with a map-side partial step: however many copies one
+    sample has, they are reduced before the shuffle, never sorted in one task.
+    """
+    cols = [c for c in sensor_history.columns if c != "sensor_id"]
+    return sensor_history.groupBy("sensor_id").agg(
+        F.first(F.struct(*cols)).alias("_r"), F.count(F.lit(1)).alias("_copies")
+    ).select("sensor_id", "_r.*", "_copies").select(*sensor_history.columns, "_copies")
+
+
+def split_copies(marked: DataFrame) -> DataFrame:
+    """Rows to write from collapsed samples: the sample itself, plus its surplus copies.
+
+    A clean sample is written once and its other copies are quarantined as one
+    row standing for ``_copies - 1`` rows (DUPLICATE_SAMPLE); a sample with
+    another fault is quarantined with all its copies.
+    """
+    cols = [c for c in marked.columns if c not in ("reasons", "_copies")]
+    clean = F.size("reasons") == 0
+    keep = F.struct(F.col("reasons").alias("reasons"),
+                    F.when(clean, F.lit(1)).otherwise(F.col("_copies")).alias("_copies"))
+    extra = F.when(clean & (F.col("_copies") > 1),
+                   F.struct(F.array(F.lit("DUPLICATE_SAMPLE")).alias("reasons"),
+                            (F.col("_copies") - 1).alias("_copies")))
+    out = marked.select(*cols, F.explode(F.array_compact(F.array(keep, extra))).alias("_o"))
+    return out.select(*cols, F.col("_o.reasons").alias("reasons"),
+                      F.col("_o._copies").cast("long").alias("_copies"))

@@ -31,6 +31,11 @@ FOREST = {"numTrees": 300, "maxDepth": 10, "minInstancesPerNode": 2,
           "featureSubsetStrategy": "sqrt", "seed": SEED, "maxBins": 32, "impurity": "gini"}
 
 
+# Execution settings of the training job; they change how nodes are batched per
+# pass over the data, not the trees.
+TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
 def _hash_key(seed: int) -> Column:
     """A 40-bit key from the lot id and the seed: the split's reproducible random order."""
     return F.pmod(F.xxhash64(F.lit(seed), F.col("lot_id")), F.lit(1 << 40))
@@ -64,11 +69,11 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def forest_pipeline(features: list[str] = FEATURES, label: str = LABEL, **overrides) -> Pipeline:
-    settings = {**FOREST, **overrides}
+    settings = {**FOREST, **TRAINING, **overrides}
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol="w",
                                     probabilityCol="probability", predictionCol="prediction",
-                                    maxMemoryInMB=1024, cacheNodeIds=True, **settings)
+                                    **settings)
     return Pipeline(stages=[assembler, forest])
 
 

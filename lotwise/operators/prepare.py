@@ -5,8 +5,8 @@ inspections, occasionally several process rows). Everything downstream works
 at lot grain, so children are reduced to one row per lot *before* they are
 joined (aggregation before join): the current inspection, the newest process
 row and the mean of each sensor over the lot's distinct samples. All of these
-reductions are hash-partitioned on ``lot_id``, so the joins that follow reuse
-that partitioning instead of shuffling again.
+reductions are aggregates with a map-side partial step, so a key with many
+rows is reduced before it is shuffled.
 """
 
 from __future__ import annotations
@@ -51,11 +51,13 @@ def current_process(process_condition: DataFrame) -> DataFrame:
 def distinct_samples(sensor_history: DataFrame) -> DataFrame:
     """Sensor samples with delivered copies removed (copies share ``sensor_id``).
 
-    Copies always carry the same lot, so the table is hash-partitioned on
-    ``lot_id`` once; the de-duplication and every per-lot aggregate that
-    follows run inside that partitioning without another shuffle.
+    The de-duplication is an aggregate on (lot_id, sensor_id) with a map-side
+    partial step, so many copies of one sample collapse before the shuffle,
+    and the shuffle spreads a lot's samples by sensor id: even a lot id that
+    holds a large share of all rows (a test run, say) does not land in one
+    task. The per-lot aggregates that follow are partial aggregates as well.
     """
-    return sensor_history.repartition("lot_id").dropDuplicates(["lot_id", "sensor_id"])
+    return sensor_history.dropDuplicates(["lot_id", "sensor_id"])
 
 
 def _not_nan(c: str) -> Column:

@@ -87,9 +87,9 @@ def _marked_facts(ws: Workspace) -> dict[str, tuple[DataFrame, str]]:
         ["lot_id"])
     status_ok = ~F.coalesce(clean_code("inspection_result").isin(*ingest.STATUS_VALUES),
                             F.lit(False))
-    sensors = t["sensor_history"].withColumn("_copy", ingest.mark_sensor_copies(t["sensor_history"]))
-    marked_sensors = ingest.mark_child(sensors, lots, [("DUPLICATE_SAMPLE", F.col("_copy"))],
-                                       nullable=("alarm_code",)).drop("_copy")
+    sensors = ingest.collapse_copies(t["sensor_history"])
+    marked_sensors = ingest.split_copies(
+        ingest.mark_child(sensors, lots, nullable=("alarm_code", "_copies")))
     quality = ingest.mark_child(t["quality_result"], lots, [("BAD_RESULT", status_ok)]).withColumn(
         "inspection_result", clean_code("inspection_result"))
     process = ingest.mark_child(t["process_condition"], lots).join(lot_days, "lot_id", "left")
@@ -108,7 +108,9 @@ def _marked_facts(ws: Workspace) -> dict[str, tuple[DataFrame, str]]:
 def ingest_production_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load, check and quarantine the fact tables; write clean facts partitioned by day.
 
-    Masters are written as they are; the three result tables are written empty.
+    Quarantined rows carry ``reason`` and ``copies`` (identical delivered copies
+    of a sensor sample are stored once with their number). Masters are written
+    as they are; the three result tables are written empty.
     Returns rows read, written and quarantined per fact table, read back from
     the written tables.
     """
@@ -116,17 +118,22 @@ def ingest_production_tables(spark: SparkSession, base: str, out: str | None = N
     store = TableStore(spark, out or default_out(spark, base))
     counts = []
     for name, (marked, day) in _marked_facts(ws).items():
+        if "_copies" not in marked.columns:
+            marked = marked.withColumn("_copies", F.lit(1).cast("long"))
         marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        clean = marked.where(F.size("reasons") == 0).drop("reasons")
+        clean = marked.where(F.size("reasons") == 0).drop("reasons", "_copies")
+        # a quarantined row may stand for several identical delivered copies
         bad = marked.where(F.size("reasons") > 0).withColumn(
-            "reason", F.array_join("reasons", ",")).drop("reasons")
+            "reason", F.array_join("reasons", ",")).withColumnRenamed("_copies", "copies").drop(
+            "reasons")
         # rebalance by day: one writer per day, with AQE splitting a heavy day and
         # merging light ones, instead of every task writing a file for every day
         clean_path = store.write(name, clean.hint("rebalance", day), partition_by=[day])
         bad_path = store.write(f"quarantine_{name}", bad)
         marked.unpersist()
         written = spark.read.parquet(clean_path).select(F.count(F.lit(1))).scalar()
-        quarantined = spark.read.parquet(bad_path).select(F.count(F.lit(1))).scalar()
+        quarantined = spark.read.parquet(bad_path).select(
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("long")).scalar()
         counts.append(ws.table(name).agg(F.count(F.lit(1)).alias("rows_read")).select(
             F.lit(name).alias("table_name"), "rows_read", written.alias("rows_written"),
             quarantined.alias("rows_quarantined")))
