@@ -1,0 +1,30 @@
+"""Broadcast hints behind a proven size bound.
+
+Rule and master tables (limits, cause rules, action templates, recipes,
+tools, chemical lots) are small in every plant we know of, but they are
+still inputs: nothing stops one from growing. A broadcast of a table that
+outgrew its assumption would ship it to every executor and can fail the
+job, so each such hint is taken only after counting the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table that is broadcast. The looked-up sides carry a few
+# narrow columns (ids, limits, weights, short texts), so this stays within
+# tens of megabytes.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows (each task stops reading
+    once it has that many), so it stays cheap on a large input. Beyond the
+    bound the join is left to the planner: a shuffled join, or a broadcast
+    that adaptive execution picks once it has measured the real sizes.
+    """
+    n = df.select(F.lit(1).alias("_one")).limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -64,6 +64,7 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     n = train.select(F.count("*")).scalar()
     per = train.groupBy(label).agg(F.count("*").alias("_c"))
     k = per.select(F.count("*")).scalar()
+    # one row per label value (0 or 1): bounded by construction
     return train.join(F.broadcast(per), label).withColumn(
         "w", n / (k * F.col("_c")).cast("double")).drop("_c")
 

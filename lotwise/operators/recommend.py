@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.numeric import clean_code, round_half_up
 from ..functions.sequence import hash_bucket, sequence_positions
 
@@ -50,7 +51,7 @@ def action_candidates(causes: DataFrame, templates: DataFrame, severity: DataFra
 
     A lot without a severity row counts as WATCH.
     """
-    t = F.broadcast(templates.select(
+    t = bounded_broadcast(templates.select(
         F.col("cause_code").alias("cause_name"), "template_rank", "action_name", "target",
         "base_priority", "responsible_department", "expected_effect"))
     sev = severity.select("lot_id", "lot_severity")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.numeric import safe_ratio
 from ..functions.sequence import (
     HOME,
@@ -40,7 +41,7 @@ def signal_values(trend: DataFrame, limits: DataFrame, extra: list[str] | None =
     longf = wide.unpivot(ids, SPC_SIGNALS, "parameter_name", "value")
     spec = limits.where(F.col("spec_lsl").isNotNull() | F.col("spec_usl").isNotNull()).select(
         "parameter_name", "spec_lsl", "spec_usl")
-    return longf.join(F.broadcast(spec), "parameter_name")
+    return longf.join(bounded_broadcast(spec), "parameter_name")
 
 
 def last_lots(trend: DataFrame, last_n: int) -> DataFrame:
@@ -114,6 +115,7 @@ def spc_violations(trend: DataFrame, limits: DataFrame, last_n: int = 60) -> Dat
     values = signal_values(last_lots(trend, last_n), limits)
     stats = control_statistics(values, []).select("parameter_name", "lcl", "ucl")
     v = F.col("value")
+    # one row per monitored signal (six at most): bounded by construction
     j = values.join(F.broadcast(stats), "parameter_name")
     spec_out = _out_of_spec(v)
     ctrl_out = (v < F.col("lcl")) | (v > F.col("ucl"))

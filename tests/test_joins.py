@@ -1,0 +1,31 @@
+"""Bounded broadcast: the hint is taken only within the row bound, and results never change."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from lotwise.functions.joins import bounded_broadcast
+
+
+def test_bounded_broadcast_hints_only_within_bound(spark):
+    facts = spark.createDataFrame(
+        [(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "x")], "k int, v string")
+    lookup = spark.createDataFrame([(1, 10.0), (2, 20.0), (4, None)], "k int, w double")
+
+    within = bounded_broadcast(lookup, max_rows=3)
+    beyond = bounded_broadcast(lookup, max_rows=2)
+    assert within is not lookup
+    assert beyond is lookup
+
+    def rows(side):
+        j = facts.join(side, "k", "left").orderBy(F.col("k").asc_nulls_first(), "v")
+        return [tuple(r) for r in j.collect()]
+
+    assert rows(within) == rows(beyond) == rows(lookup)
+    assert rows(lookup) == [(None, "x", None), (1, "a", 10.0), (2, "b", 20.0),
+                            (2, "b", 20.0), (3, None, None)]
+
+
+def test_bounded_broadcast_of_empty_frame(spark):
+    empty = spark.createDataFrame([], "k int")
+    assert bounded_broadcast(empty, max_rows=0) is not empty
