@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
+    ``max_rows`` defaults to ``MAX_BROADCAST_ROWS`` as set when the plan is built.
+
     The check counts at most ``max_rows + 1`` rows (each task stops reading
     once it has that many), so it stays cheap on a large input. Beyond the
     bound the join is left to the planner: a shuffled join, or a broadcast
     that adaptive execution picks once it has measured the real sizes.
     """
+    if max_rows is None:
+        max_rows = MAX_BROADCAST_ROWS
     n = df.select(F.lit(1).alias("_one")).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -29,3 +29,17 @@ def test_bounded_broadcast_hints_only_within_bound(spark):
 def test_bounded_broadcast_of_empty_frame(spark):
     empty = spark.createDataFrame([], "k int")
     assert bounded_broadcast(empty, max_rows=0) is not empty
+
+
+def test_grades_equal_when_lookups_exceed_the_bound(spark, small, monkeypatch):
+    from lotwise.functions import joins
+    from lotwise.plans import diagnosis
+
+    def rows():
+        df = diagnosis.measurement_grades(spark, small)
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    hinted = rows()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    shuffled = rows()
+    assert hinted and hinted == shuffled
