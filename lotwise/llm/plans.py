@@ -6,16 +6,24 @@ then derives short digest columns (counts, hashes) from the operator's output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import quality, secret_scan
+from . import pair_bpe, quality, secret_scan, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer(name: str, folder: str | None = None) -> str:
+    """Content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
@@ -38,3 +46,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality signals of every document and whether the rules and the classifier keep it."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return quality.score(docs, quality.fit(docs, table(spark, folder, "labels"))).drop("text")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into seekable token files, read them back and digest the ids."""
+    files = token_files.write_token_files(table(spark, folder, "documents"),
+                                          tokenizer("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the word vocabulary, decode it again and digest both."""
+    rules = tokenizer("word_bpe_49k.json")
+    found = pair_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), rules)
+    decoded = pair_bpe.decode(F.col("ids"), rules)
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(decoded, 256).alias("decoded_sha256"))
