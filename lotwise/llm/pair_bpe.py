@@ -19,13 +19,13 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,7 @@ def byte_symbols() -> list[str]:
 class PairIndexEncoder:
     """Texts to token ids, remembering a bounded number of words."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         rules = json.loads(tokenizer_json)
         model = rules["model"]
         vocab = model["vocab"]
@@ -145,36 +145,38 @@ def _shared_encoder(tokenizer_json: str) -> PairIndexEncoder:
     return PairIndexEncoder(tokenizer_json)
 
 
-def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids") -> DataFrame:
+@lru_cache(1)
+def decoder(tokenizer_json: str) -> Callable[[bytes], str]:
+    """Function from token ids (unsigned 32-bit bytes) to text; an unknown id raises an error."""
+    rules = json.loads(tokenizer_json)
+    names = {i: t for t, i in rules["model"]["vocab"].items()}
+    names |= {t["id"]: t["content"] for t in rules["added_tokens"]}
+    return lambda ids: " ".join(map(names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """Add the column ``ids``: the whole text's token ids as unsigned 32-bit bytes.
 
-    An input column of that name is replaced; all others pass through.
+    ``decoded`` names a further column for the text that the ids decode to. Input columns
+    of these names are replaced; all others pass through.
     """
     rules = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    carried = [c for c in docs.columns if c != ids]
+    added = [T.StructField(ids, T.BinaryType())]
+    if decoded:
+        added.append(T.StructField(decoded, T.StringType()))
+    names = [f.name for f in added]
+    carried = [c for c in docs.columns if c not in names]
+    source = docs.select(*carried, F.col(text).alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _shared_encoder(rules.value)
+        encoder, back = _shared_encoder(rules.value), decoder(rules.value)
         for batch in batches:
-            for part in pieces(batch, text, 4 << 20):
-                found = pa.array(encoder(part.column(text).to_pylist()), pa.binary())
-                yield pa.record_batch([*(part.column(c) for c in carried), found], names=[*carried, ids])
-
-    schema = T.StructType([*(docs.schema[c] for c in carried), T.StructField(ids, T.BinaryType())])
-    return docs.select(carried).mapInArrow(run, schema)
-
-
-def decode(ids: Column, tokenizer_json: str) -> Column:
-    """Text of a column of token ids; null ids give null."""
-    rules = json.loads(tokenizer_json)
-    names = {i: t for t, i in rules["model"]["vocab"].items()}
-    names |= {t["id"]: t["content"] for t in rules["added_tokens"]}
-    tokens = [names.get(i, "") for i in range(max(names) + 1)]
-
-    @F.arrow_udf("string")
-    def run(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else
-                         " ".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                         for x in column.to_pylist()], pa.string())
-
-    return run(ids)
+            for part in pieces(batch, "__text", 2 << 20):
+                found = encoder(part.column("__text").to_pylist())
+                columns = [*(part.column(c) for c in carried), pa.array(found, pa.binary())]
+                if decoded:
+                    columns.append(pa.array(map(back, found), pa.string()))
+                yield pa.record_batch(columns, names=[*carried, *names])
+
+    return source.mapInArrow(run, T.StructType([*(docs.schema[c] for c in carried), *added]))

@@ -60,8 +60,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the word vocabulary, decode it again and digest both."""
     rules = tokenizer("word_bpe_49k.json")
-    found = pair_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), rules)
-    decoded = pair_bpe.decode(F.col("ids"), rules)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = pair_bpe.encode(docs, rules, decoded="text")
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decoded, 256).alias("decoded_sha256"))
+                        F.sha2("text", 256).alias("decoded_sha256"))

@@ -14,25 +14,26 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-_INNER_SPACE = re.compile(r"\s (?:\s|$)")
 _CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 _SPACE = re.compile(r"\s")
-_BREAKS = frozenset("\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | {
-    chr(c) for c in range(0x2000, 0x200B)}
 _LONG_PIECE = 64
 _TOGETHER = 256
 
 
 class Encoder:
-    """Texts to token ids (little-endian unsigned 32-bit bytes), with a bounded memory of pieces."""
+    """Texts to token ids (little-endian unsigned 32-bit bytes), with a bounded memory of pieces.
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    Keys of the memory: ``word`` for a space and a word, ``\\nword`` for a newline and a
+    word, and ``(piece,)`` for any other piece.
+    """
+
+    def __init__(self, tokenizer_json: str, remembered: int = 900_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._limit = remembered
         (self._newline,) = self._tokenizer.encode("\n", add_special_tokens=False).ids
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str | tuple[str], bytes] = {}
         #: bytes that hold the largest id: 2 or 4
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
 
@@ -40,40 +41,44 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4") for e in found]
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode new pieces; plain ones go many to a text, since each call has a fixed cost.
+    def _learn_words(self, words: list[str], lead: str, prefix: bytes, mark: str) -> None:
+        """Encode many words in one text, since each call has a fixed cost.
 
-        A newline between two pieces is a pre-token and an id of its own.
+        A newline between two words is a pre-token and an id of its own.
         """
-        plain = [p for p in new if not _SPACE.search(p, 1) and p[0] not in _BREAKS]
-        rest = list(set(new) - set(plain))
-        self._known.update(zip(rest, [x.tobytes() for x in self._ids(rest)]))
-        groups = [plain[i:i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        for group, ids in zip(groups, self._ids(["\n".join(g) for g in groups])):
+        groups = [words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
+        for group, ids in zip(groups, self._ids([lead + ("\n" + lead).join(g) for g in groups])):
             data = ids.tobytes()
             cuts = [-4, *(np.flatnonzero(ids == self._newline) * 4).tolist(), len(data)]
-            self._known.update((p, data[a + 4:b]) for p, a, b in zip(group, cuts, cuts[1:]))
+            for word, a, b in zip(group, cuts, cuts[1:]):
+                self._known[mark + word] = prefix + data[a + 4:b]
+
+    def _keys(self, text: str) -> list:
+        line = text.replace("\n", " ")
+        if line.isprintable() and "  " not in line and line[0] != " " and line[-1] != " ":
+            # every white space is one space or newline between two words
+            return ("\n" + text).replace("\n", " \n")[1:].split(" ")
+        return [p[1:] if p[0] == " " and len(p) > 1 and not _SPACE.search(p, 1) else (p,)
+                for p in _CUT.split(text) if p]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none. Special tokens aren't added."""
-        cut, known = [], self._known
-        for t in texts:
-            if not t:
-                cut.append([])
-            elif _INNER_SPACE.search(t):
-                cut.append(_CUT.split(t))
-            else:
-                first, *rest = t.split(" ")
-                cut.append([first, *[" " + p for p in rest]])
-        new = list({p for c in cut for p in c} - known.keys() - {""})
-        self._learn(new)
-        known[""] = b""
+        known = self._known
+        cut = [self._keys(t) if t else [] for t in texts]
+        new = set().union(*cut).difference(known)
+        others = [p for p in new if p.__class__ is tuple]
+        after_newline = [p[1:] for p in new if p[0] == "\n"]
+        self._learn_words([p for p in new if p.__class__ is str and p[0] != "\n"], " ", b"", "")
+        self._learn_words(after_newline, "", self._newline.to_bytes(4, "little"), "\n")
+        known.update(zip(others, [x.tobytes() for x in self._ids([p for (p,) in others])]))
         out = [b"".join(map(known.__getitem__, c)) for c in cut]
+        # the first word of a text was looked up as if a newline came before it
+        out = [x[4:] if c and c[0].__class__ is str and c[0][0] == "\n" else x for x, c in zip(out, cut)]
         if len(known) > self._limit:
             known.clear()
         else:
             for p in new:
-                if len(p) > _LONG_PIECE:
+                if len(p if p.__class__ is str else p[0]) > _LONG_PIECE:
                     del known[p]
         return out
 
