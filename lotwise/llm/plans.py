@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, main_text, pair_bpe, quality, secret_scan, token_files, warc
+from . import (
+    decontaminate,
+    jaccard_join,
+    main_text,
+    pair_bpe,
+    quality,
+    secret_scan,
+    token_files,
+    warc,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +90,8 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     found = main_text.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-duplicate documents that each document belongs to."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"))
