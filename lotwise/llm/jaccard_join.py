@@ -35,7 +35,8 @@ from ..workspace import write_stage
 from .components import connected_components
 from .words import Texts, mix, pieces, shingle_sets
 
-GROUPS = 64
+GROUPS = 256
+_COARSE = 32
 PERCENT = 80
 _LEAF = 32
 
@@ -119,7 +120,7 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batch):
             sets = _sets(part)
             counts = [np.bincount((s >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
-                      .astype(np.int32).tobytes() for s in sets]
+                      .clip(max=65535).astype(np.uint16).tobytes() for s in sets]
             yield pa.record_batch([part.column("doc_id"), pa.array([s.view(np.int64) for s in sets],
                                                                    pa.list_(pa.int64())),
                                    pa.array(counts, pa.binary())], names=["doc_id", "shingles", "point"])
@@ -136,20 +137,26 @@ def propose(ids: np.ndarray, sizes: np.ndarray, comps: np.ndarray, points: np.nd
     order = np.lexsort((ids, sizes))
     ids, sizes, comps, points = ids[order], sizes[order], comps[order], points[order]
     leaves = [slice(i, i + _LEAF) for i in range(0, len(ids), _LEAF)]
-    corner = np.array([points[x].max(axis=0) for x in leaves])
+    # a cell at its limit bounds nothing
+    points = np.where(points == 65535, np.float32(1e9), points.astype(np.float32))
+    rough = points.reshape(len(ids), _COARSE, -1).sum(axis=2)
+    corner = np.array([rough[x].max(axis=0) for x in leaves])
     smallest = np.array([sizes[x].min() for x in leaves])
     single = np.array([comps[x][0] if (comps[x] == comps[x][0]).all() else -1 for x in leaves])
     found = set()
     for i in range(len(ids)):
-        near = ((np.minimum(corner, points[i]).sum(axis=1) >= _need(sizes[i], smallest) - 1e-9)
+        near = ((np.minimum(corner, rough[i]).sum(axis=1) >= _need(sizes[i], smallest) - 1e-3)
                 & ((single != comps[i]) | (single == -1)))
         if not near.any():
             continue
         at = np.concatenate([np.arange(leaves[x].start, min(leaves[x].stop, len(ids)))
                              for x in np.flatnonzero(near)])
         at = at[comps[at] != comps[i]]
+        at = at[np.minimum(rough[at], rough[i]).sum(axis=1) >= _need(sizes[i], sizes[at]) - 1e-3]
+        if not len(at):
+            continue
         bound = np.minimum(points[at], points[i]).sum(axis=1) - _need(sizes[i], sizes[at])
-        best = at[np.argsort(-bound, kind="stable")[:(bound >= -1e-9).sum()]]
+        best = at[np.argsort(-bound, kind="stable")[:(bound >= -1e-3).sum()]]
         done, n = tried[order[i]], 0
         for j in ids[best].tolist():
             if j not in done:
@@ -172,7 +179,7 @@ def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(hashes)]):
             if b - a > 1 and (comps[a:b] != comps[a]).any():
                 held = table.slice(a, b - a)
-                points = np.frombuffer(b"".join(held["point"].to_pylist()), np.int32).reshape(-1, GROUPS)
+                points = np.frombuffer(b"".join(held["point"].to_pylist()), np.uint16).reshape(-1, GROUPS)
                 seen.update(propose(ids[a:b], sizes[a:b], comps[a:b], points,
                                     [set(x or ()) for x in held["tried"].to_pylist()], most))
 
@@ -212,10 +219,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # the smallest hashes of which linked sets share one
     meeting = F.slice("shingles", 1, (size - F.ceil(size * PERCENT / 100) + 1).cast("int"))
     state = points.select("doc_id", F.col("doc_id").alias("component"), F.array().cast("array<long>").alias("tried"))
-    most = 4
+    # two rounds at a few hashes merge most copies, then rounds at all hashes find every link
+    most, hashes = 4, F.slice(meeting, 1, 3)
     while True:
         rows = (points.join(state, "doc_id")
-                .select(F.explode(meeting).alias("hash"), "doc_id", size.cast("long").alias("n"), "component",
+                .select(F.explode(hashes if most < 64 else meeting).alias("hash"), "doc_id", size.cast("long").alias("n"), "component",
                         "point", "tried"))
         pairs = (rows.repartition("hash").sortWithinPartitions("hash")
                  .mapInArrow(partial(_meet, most=most), "a long, b long").distinct())
@@ -226,7 +234,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             "a", "b", (100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).alias("linked")))
         each = (checked.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
                 .agg(F.max("count")).head()[0])
-        if not each:
+        if not each and most >= 64:
             break
         label = state.select("doc_id", "component")
         links = (checked.where("linked").join(label.toDF("a", "ca"), "a").join(label.toDF("b", "cb"), "b")
@@ -240,9 +248,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.when(F.col("failed").isNull(), F.col("tried")).otherwise(F.concat("tried", "failed")).alias("tried")))
 
         # a document whose proposals were cut short is in at least that many pairs
-        if each < most:
+        if most >= 64 and each < most:
             break
-        most *= 16
+        most *= 4
 
     # a component is named by the smallest document of any of its classes
     named = (classes.join(state.select(F.col("doc_id").alias("class_id"), "component"), "class_id", "left")

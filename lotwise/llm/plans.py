@@ -16,6 +16,7 @@ from . import (
     jaccard_join,
     main_text,
     pair_bpe,
+    passages,
     quality,
     secret_scan,
     token_files,
@@ -95,3 +96,8 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicate documents that each document belongs to."""
     return jaccard_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that documents share, with the document that has the first copy."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
