@@ -1,9 +1,8 @@
 """Numeric column helpers shared by all operators.
 
 Rounding is half-up on the decimal value as seen by a person reading the
-number: ``floor(x * 10^d + 0.5) / 10^d``. Spark's ``round`` and DuckDB's
-``round`` disagree on binary ties, so reports and their SQL checks both use
-this form.
+number: 70.875 gives 70.88, though its product of factors may be stored as
+70.87499999999999. So the scaled value is first rounded to six decimals.
 """
 
 from __future__ import annotations
@@ -13,15 +12,14 @@ from pyspark.sql import functions as F
 
 
 def round_half_up(col: Column | str, digits: int = 2) -> Column:
+    """Round half up; NaN and infinities stay as they are."""
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10**digits)
-    return (F.floor(c * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
-
-
-def finite_or_null(col: Column | str) -> Column:
-    """NaN and infinities become null so that they never pass a threshold test."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
+    scaled = c * F.lit(scale)
+    if digits < 9:
+        scaled = F.round(scaled, 6)
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return F.when(finite, F.floor(scaled + F.lit(0.5)) / F.lit(scale)).otherwise(c).cast("double")
 
 
 def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.grading import SEVERITY_ORDER, grade, level_of, ordinal, reference_value
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import round_half_up
 from ..sources.schemas import SENSOR_COLUMNS
 
@@ -54,7 +53,7 @@ def measurement_grades(profile: DataFrame, limits: DataFrame) -> DataFrame:
     NaN is treated like a missing value: it gets no severity.
     """
     longf = measurements_long(profile)
-    lim = bounded_broadcast(limits)
+    lim = limits
     j = longf.join(lim, "parameter_name")
     v = F.nanvl(F.col("value"), F.lit(None).cast("double"))
     return j.select(

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.grading import SEVERITY_ORDER, SEVERITY_WEIGHT, ordinal
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import round_half_up, safe_ratio
 
 RCA_METHOD = "RULE_BASED_RCA"
@@ -48,7 +47,7 @@ def cause_scores(anomalies: DataFrame, cause_rule: DataFrame) -> DataFrame:
     a = anomalies.select("lot_id", "parameter_name", "measured_value", "severity")
     # the lot's abnormal parameters, at most one row per parameter, kept beside each row
     a = a.withColumn("_abnormal", F.collect_set("parameter_name").over(Window.partitionBy("lot_id")))
-    hits = a.join(bounded_broadcast(rules), "parameter_name")
+    hits = a.join(rules, "parameter_name")
     is_weight = F.col("rule_kind") == "WEIGHT"
     is_bonus = (F.col("rule_kind") == "BONUS") & F.array_contains("_abnormal", F.col("other_parameter_name"))
     hits = hits.where(is_weight | is_bonus)

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import clean_code
 from .prepare import current_quality
 
@@ -96,7 +95,7 @@ def approved_chemicals(recipe_master: DataFrame, chemical_lot: DataFrame) -> Dat
     ok = current_chemical_lots(chemical_lot).where(F.col("coa_result") == "PASS")
     best = ok.groupBy("chemical_type").agg(F.max("chemical_lot_id").alias("chemical_lot_id"))
     return recipe_master.select("recipe_id", "chemical_type").join(
-        bounded_broadcast(best), "chemical_type", "left").select("recipe_id", "chemical_type",
+        best, "chemical_type", "left").select("recipe_id", "chemical_type",
                                                            "chemical_lot_id")
 
 
@@ -129,8 +128,8 @@ def _has(keys: DataFrame, col: str, flag: str) -> DataFrame:
 def mark_lot_history(lots: DataFrame, equipment: DataFrame, recipes: DataFrame,
                      chemicals: DataFrame) -> DataFrame:
     """Lot rows with ``reasons`` (empty when clean); small masters are broadcast lookups."""
-    j = (lots.join(bounded_broadcast(_has(equipment, "equipment_id", "_eq")), "equipment_id", "left")
-         .join(bounded_broadcast(_has(recipes, "recipe_id", "_rc")), "recipe_id", "left")
+    j = (lots.join(_has(equipment, "equipment_id", "_eq"), "equipment_id", "left")
+         .join(_has(recipes, "recipe_id", "_rc"), "recipe_id", "left")
          .join(_has(chemicals, "chemical_lot_id", "_ch"), "chemical_lot_id", "left"))
     reasons = _reasons(
         ("NULL_VALUE", _null_any(lots)),

@@ -166,11 +166,11 @@ def overall_kpis(summary: DataFrame, quality: DataFrame, actions: DataFrame) ->
                        clean_code("inspection_result").alias("_result"))
     s = summary.select("lot_id", "anomaly_count", "lot_severity").join(q, "lot_id", "left")
     agg = s.agg(
-        F.count_distinct("lot_id").alias("total_lots"),
-        F.count_distinct(F.when(F.col("anomaly_count") > 0, F.col("lot_id"))).alias("abnormal_lots"),
-        F.count_distinct(F.when(F.col("lot_severity") == "CRITICAL", F.col("lot_id"))).alias(
-            "critical_lots"),
-        F.count_distinct(F.when(F.col("_result") == "FAIL", F.col("lot_id"))).alias("fail_lots"),
+        # the summary has one row for each lot
+        F.count("lot_id").alias("total_lots"),
+        F.count_if(F.col("anomaly_count") > 0).alias("abnormal_lots"),
+        F.count_if(F.col("lot_severity") == "CRITICAL").alias("critical_lots"),
+        F.count_if(F.col("_result") == "FAIL").alias("fail_lots"),
         F.avg("yield_percent").alias("_y"),
         F.avg("particle_count").alias("_p"),
     )

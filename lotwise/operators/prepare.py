@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import clean_code, round_half_up, safe_ratio
 from ..sources.schemas import SENSOR_COLUMNS
 
@@ -103,8 +102,8 @@ def recipe_deviation(process_condition: DataFrame, lot_history: DataFrame,
                      recipe_master: DataFrame) -> DataFrame:
     """Distance of actual concentration and bath temperature from the recipe targets."""
     lots = lot_history.select("lot_id", "recipe_id")
-    recipes = bounded_broadcast(recipe_master.select("recipe_id", "target_concentration",
-                                               "target_bath_temperature"))
+    recipes = recipe_master.select("recipe_id", "target_concentration",
+                                               "target_bath_temperature")
     j = process_condition.join(lots, "lot_id").join(recipes, "recipe_id")
     return j.select(
         "process_id", "lot_id", "recipe_id",
@@ -127,8 +126,8 @@ def lot_profile(lot_history: DataFrame, process: DataFrame, recipe_master: DataF
     ``process`` and ``quality`` are already one row per lot (``current_process``,
     ``current_quality``); ``sensor_means`` is ``sensor_lot_average``.
     """
-    recipes = bounded_broadcast(recipe_master.select("recipe_id", "target_concentration",
-                                               "target_bath_temperature"))
+    recipes = recipe_master.select("recipe_id", "target_concentration",
+                                               "target_bath_temperature")
     lots = lot_history.select("lot_id", "equipment_id", "recipe_id", "start_time")
     q = quality.select("lot_id", *QUALITY_VALUES,
                        clean_code("inspection_result").alias("inspection_result"))

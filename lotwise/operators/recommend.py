@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import clean_code, round_half_up
 from ..functions.sequence import hash_bucket, sequence_positions
 
@@ -51,9 +50,9 @@ def action_candidates(causes: DataFrame, templates: DataFrame, severity: DataFra
 
     A lot without a severity row counts as WATCH.
     """
-    t = bounded_broadcast(templates.select(
+    t = templates.select(
         F.col("cause_code").alias("cause_name"), "template_rank", "action_name", "target",
-        "base_priority", "responsible_department", "expected_effect"))
+        "base_priority", "responsible_department", "expected_effect")
     sev = severity.select("lot_id", "lot_severity")
     j = causes.join(t, "cause_name").join(sev, "lot_id", "left")
     lot_sev = F.coalesce(F.col("lot_severity"), F.lit("WATCH"))
@@ -92,7 +91,7 @@ def refresh_open_actions(stored: DataFrame, new_actions: DataFrame) -> DataFrame
     over bucket sizes, so a rerun on the same input assigns the same ids and
     no task numbers more than one bucket.
     """
-    kept = stored.where((clean_code("action_status") != "OPEN") | F.col("action_status").isNull())
+    kept = stored.where(F.coalesce(clean_code("action_status"), F.lit("")) != "OPEN")
     kept = kept.select(*ACTION_TABLE_COLUMNS)
     top_id = stored.select(F.coalesce(F.max("action_id"), F.lit(0))).scalar()
     numbered = sequence_positions(new_actions, [], ["lot_id", "action_rank"],

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import safe_ratio
 from ..functions.sequence import (
     HOME,
@@ -41,7 +40,7 @@ def signal_values(trend: DataFrame, limits: DataFrame, extra: list[str] | None =
     longf = wide.unpivot(ids, SPC_SIGNALS, "parameter_name", "value")
     spec = limits.where(F.col("spec_lsl").isNotNull() | F.col("spec_usl").isNotNull()).select(
         "parameter_name", "spec_lsl", "spec_usl")
-    return longf.join(bounded_broadcast(spec), "parameter_name")
+    return longf.join(spec, "parameter_name")
 
 
 def last_lots(trend: DataFrame, last_n: int) -> DataFrame:
@@ -220,7 +219,7 @@ def period_comparison(trend: DataFrame, recent: int = 10) -> DataFrame:
                  .when(F.col("_last") < F.col("_first"), "DOWN").otherwise("FLAT"))
     return g.select(
         "equipment_id", "recent_lots", "earlier_lots",
-        F.when((F.col("earlier_lots") == 0) | F.col("_ey").isNull(), F.lit(0.0))
+        F.when((F.col("earlier_lots") == 0) | F.col("_ey").isNull() | (F.col("_ey") == 0), F.lit(0.0))
         .otherwise(F.col("_ry") - F.col("_ey")).alias("yield_diff"),
         change("_rp", "_ep").alias("particle_change_pct"),
         change("_rd", "_ed").alias("dp_change_pct"),

@@ -113,7 +113,7 @@ anomalies AS (
         'RULE_BASED' AS detection_method,
         CASE g.severity WHEN 'CRITICAL' THEN 'Critical: ' WHEN 'WARNING' THEN 'Warning: '
              ELSE 'Watch: ' END
-        || g.parameter_name || ' at ' || printf('%.2f', floor(g.value * 100.0 + 0.5) / 100.0)
+        || g.parameter_name || ' at ' || printf('%.2f', floor(round(g.value * 100.0, 6) + 0.5) / 100.0)
         || ' ' || coalesce(g.unit, '')
         || CASE g.severity WHEN 'CRITICAL' THEN ' is beyond the critical limit; act now.'
                 WHEN 'WARNING' THEN ' is outside the warning limit; check soon.'
@@ -162,7 +162,7 @@ scores AS (
         sum(w.points) + coalesce(any_value(b.bonus_score), 0.0) AS score,
         count(*) AS matched_parameters,
         any_value(w.min_score) AS min_score,
-        string_agg(w.parameter_name || '=' || printf('%.2f', floor(w.measured_value * 100.0 + 0.5) / 100.0)
+        string_agg(w.parameter_name || '=' || printf('%.2f', floor(round(w.measured_value * 100.0, 6) + 0.5) / 100.0)
                    || '(' || w.severity || ')', '; '
                    ORDER BY CASE w.severity WHEN 'CRITICAL' THEN 3 WHEN 'WARNING' THEN 2 ELSE 1 END DESC,
                             w.parameter_name) AS evidence_items,
@@ -177,7 +177,7 @@ ranked AS (
 ),
 causes AS (
     SELECT lot_id, cause_rank, cause_code AS cause_name, score,
-        floor(score / sum(score) OVER (PARTITION BY lot_id) * 100.0 * 100.0 + 0.5) / 100.0
+        floor(round(score / sum(score) OVER (PARTITION BY lot_id) * 100.0 * 100.0, 6) + 0.5) / 100.0
             AS contribution_percent,
         CASE WHEN score >= 18 AND matched_parameters >= 3 THEN 'HIGH'
              WHEN score >= 9 AND matched_parameters >= 2 THEN 'MEDIUM' ELSE 'LOW' END
@@ -190,7 +190,7 @@ causes AS (
 candidates_raw AS (
     SELECT c.lot_id, c.cause_rank, c.cause_name, t.template_rank, t.action_name, t.target,
         t.responsible_department, t.expected_effect, coalesce(s.lot_severity, 'WATCH') AS lot_sev,
-        floor(t.base_priority
+        floor(round(t.base_priority
               * CASE c.confidence_level WHEN 'HIGH' THEN 1.2::DOUBLE WHEN 'MEDIUM' THEN 1.0::DOUBLE
                      ELSE 0.8::DOUBLE END
               * CASE c.cause_rank WHEN 1 THEN 1.0::DOUBLE WHEN 2 THEN 0.85::DOUBLE
@@ -198,7 +198,7 @@ candidates_raw AS (
               * CASE coalesce(s.lot_severity, 'WATCH') WHEN 'CRITICAL' THEN 1.25::DOUBLE
                      WHEN 'WARNING' THEN 1.1::DOUBLE ELSE 1.0::DOUBLE END
               * (0.7::DOUBLE + greatest(c.contribution_percent / 100.0::DOUBLE, 0.1::DOUBLE))
-              * 100.0 + 0.5) / 100.0 AS action_score
+              * 100.0, 6) + 0.5) / 100.0 AS action_score
     FROM causes c
     JOIN action_template t ON t.cause_code = c.cause_name
     LEFT JOIN severity s ON s.lot_id = c.lot_id

@@ -15,7 +15,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..operators import diagnose, marts, quality
 from ..operators.detect import ANOMALY_COLUMNS, RULE_METHOD
 from ..operators.ingest import replace_method_rows
@@ -41,7 +40,7 @@ def ungradable_lots(ws: Workspace) -> DataFrame:
     recipes = t["recipe_master"].select("recipe_id").distinct().withColumn("known_recipe",
                                                                              F.lit(True))
     lots = t["lot_history"].select("lot_id", "equipment_id", "recipe_id").join(
-        bounded_broadcast(recipes), "recipe_id", "left")
+        recipes, "recipe_id", "left")
     j = lots.join(lacking.drop("equipment_id"), "lot_id", "left")
     flags = [F.coalesce(F.col(c), F.lit(True)).alias(c)
              for c in ["has_process", "has_quality", "has_samples"]]

@@ -171,7 +171,7 @@ FROM risk_rows"""
 RISK_MESSAGES_SQL = "WITH " + MAINTENANCE_CTES + """,
 texts AS (
     SELECT equipment_id, risk_level,
-        printf('%.1f', floor(failure_probability * 100.0 * 10 + 0.5) / 10) || '%' AS percent_text
+        printf('%.1f', floor(round(failure_probability * 100.0 * 10, 6) + 0.5) / 10) || '%' AS percent_text
     FROM risk_rows
 )
 SELECT equipment_id, risk_level, percent_text,

@@ -20,7 +20,7 @@ action_digest AS (
 ),
 summary AS (
     SELECT l.lot_id, l.equipment_id, l.start_time,
-        floor(q.yield_percent * 100.0 + 0.5) / 100.0 AS yield_percent,
+        floor(round(q.yield_percent * 100.0, 6) + 0.5) / 100.0 AS yield_percent,
         coalesce(s.lot_severity, 'NORMAL') AS lot_severity,
         coalesce(s.anomaly_count, 0) AS anomaly_count,
         coalesce(s.critical_count, 0) AS critical_count,
@@ -63,11 +63,11 @@ focus AS (
 anomaly_counts AS (SELECT lot_id, count(*) AS n FROM anomalies GROUP BY lot_id),
 equipment_summary AS (
     SELECT p.equipment_id, count(*) AS lot_count,
-        floor(avg(p.yield_percent) * 100.0 + 0.5) / 100.0 AS avg_yield,
-        floor(avg(p.particle_count) * 100.0 + 0.5) / 100.0 AS avg_particles,
-        floor(avg(p.flow_rate) * 100.0 + 0.5) / 100.0 AS avg_flow,
-        floor(avg(p.filter_differential_pressure) * 1000.0 + 0.5) / 1000.0 AS avg_dp,
-        floor(avg(p.vibration) * 1000.0 + 0.5) / 1000.0 AS avg_vibration,
+        floor(round(avg(p.yield_percent) * 100.0, 6) + 0.5) / 100.0 AS avg_yield,
+        floor(round(avg(p.particle_count) * 100.0, 6) + 0.5) / 100.0 AS avg_particles,
+        floor(round(avg(p.flow_rate) * 100.0, 6) + 0.5) / 100.0 AS avg_flow,
+        floor(round(avg(p.filter_differential_pressure) * 1000.0, 6) + 0.5) / 1000.0 AS avg_dp,
+        floor(round(avg(p.vibration) * 1000.0, 6) + 0.5) / 1000.0 AS avg_vibration,
         count(*) FILTER (WHERE p.inspection_result = 'FAIL') AS fail_lots,
         count(*) FILTER (WHERE p.inspection_result = 'HOLD') AS hold_lots,
         count(*) FILTER (WHERE s.lot_severity = 'CRITICAL') AS critical_lots,
@@ -88,8 +88,8 @@ kpis AS (
         count(DISTINCT CASE WHEN s.lot_severity = 'CRITICAL' THEN s.lot_id END) AS critical_lots,
         count(DISTINCT CASE WHEN nullif(upper(trim(q.inspection_result)), '') = 'FAIL'
                             THEN s.lot_id END) AS fail_lots,
-        coalesce(floor(avg(q.yield_percent) * 100.0 + 0.5) / 100.0, 0.0) AS avg_yield,
-        coalesce(floor(avg(q.particle_count) * 100.0 + 0.5) / 100.0, 0.0) AS avg_particles,
+        coalesce(floor(round(avg(q.yield_percent) * 100.0, 6) + 0.5) / 100.0, 0.0) AS avg_yield,
+        coalesce(floor(round(avg(q.particle_count) * 100.0, 6) + 0.5) / 100.0, 0.0) AS avg_particles,
         (SELECT count(*) FROM open_actions) AS open_actions
     FROM summary s LEFT JOIN cq q ON q.lot_id = s.lot_id
 ),
@@ -97,7 +97,7 @@ kpis_final AS (
     SELECT total_lots, abnormal_lots, critical_lots, fail_lots, avg_yield, avg_particles,
         open_actions,
         CASE WHEN total_lots = 0 THEN 0.0
-             ELSE floor(abnormal_lots / total_lots * 100.0 * 100.0 + 0.5) / 100.0 END AS abnormal_rate,
+             ELSE floor(round(abnormal_lots / total_lots * 100.0 * 100.0, 6) + 0.5) / 100.0 END AS abnormal_rate,
         CASE WHEN critical_lots > 0 THEN 'CRITICAL' WHEN fail_lots > 0 THEN 'WARNING'
              WHEN abnormal_lots > 0 THEN 'WATCH' ELSE 'NORMAL' END AS overall_status
     FROM kpis
@@ -105,7 +105,7 @@ kpis_final AS (
 cause_league AS (
     SELECT cause_name, count(*) FILTER (WHERE cause_rank = 1) AS rank1_count,
         count(*) AS occurrences,
-        floor(avg(contribution_percent) * 100.0 + 0.5) / 100.0 AS avg_contribution,
+        floor(round(avg(contribution_percent) * 100.0, 6) + 0.5) / 100.0 AS avg_contribution,
         count(*) FILTER (WHERE confidence_level = 'HIGH') AS high_confidence_count
     FROM causes GROUP BY cause_name
 )"""
@@ -143,8 +143,8 @@ EQUIPMENT_SUMMARY_SQL = "WITH " + REPORTING_CTES + " SELECT * FROM equipment_sum
 
 EQUIPMENT_AUDIT_SQL = "WITH " + REPORTING_CTES + """
 SELECT l.equipment_id, count(*) AS lot_count,
-    floor(avg(q.yield_percent) * 100.0 + 0.5) / 100.0 AS avg_yield,
-    floor(avg(q.particle_count) * 100.0 + 0.5) / 100.0 AS avg_particles,
+    floor(round(avg(q.yield_percent) * 100.0, 6) + 0.5) / 100.0 AS avg_yield,
+    floor(round(avg(q.particle_count) * 100.0, 6) + 0.5) / 100.0 AS avg_particles,
     count(*) FILTER (WHERE nullif(upper(trim(q.inspection_result)), '') = 'FAIL') AS fail_lots,
     count(*) FILTER (WHERE nullif(upper(trim(q.inspection_result)), '') = 'HOLD') AS hold_lots,
     count(*) FILTER (WHERE s.lot_severity = 'CRITICAL') AS critical_lots,
@@ -157,8 +157,8 @@ GROUP BY l.equipment_id"""
 
 EQUIPMENT_QUALITY_SQL = "WITH " + REPORTING_CTES + """
 SELECT l.equipment_id, count(*) AS lot_count,
-    floor(avg(q.yield_percent) * 100.0 + 0.5) / 100.0 AS avg_yield,
-    floor(avg(q.particle_count) * 100.0 + 0.5) / 100.0 AS avg_particles,
+    floor(round(avg(q.yield_percent) * 100.0, 6) + 0.5) / 100.0 AS avg_yield,
+    floor(round(avg(q.particle_count) * 100.0, 6) + 0.5) / 100.0 AS avg_particles,
     count(*) FILTER (WHERE nullif(upper(trim(q.inspection_result)), '') = 'FAIL') AS fail_lots
 FROM lot_history l JOIN cq q ON q.lot_id = l.lot_id
 GROUP BY l.equipment_id"""

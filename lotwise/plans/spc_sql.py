@@ -158,7 +158,7 @@ g AS (
     FROM marked GROUP BY equipment_id
 )
 SELECT equipment_id, recent_lots, earlier_lots,
-    CASE WHEN earlier_lots = 0 OR ey IS NULL THEN 0.0 ELSE ry - ey END AS yield_diff,
+    CASE WHEN earlier_lots = 0 OR ey IS NULL OR ey = 0 THEN 0.0 ELSE ry - ey END AS yield_diff,
     CASE WHEN earlier_lots = 0 OR ep IS NULL OR ep = 0 THEN 0.0 ELSE (rp - ep) / ep * 100.0 END
         AS particle_change_pct,
     CASE WHEN earlier_lots = 0 OR ed IS NULL OR ed = 0 THEN 0.0 ELSE (rd - ed) / ed * 100.0 END
