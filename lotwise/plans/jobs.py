@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import diagnose, marts, quality
 from ..operators.detect import ANOMALY_COLUMNS, RULE_METHOD
 from ..operators.ingest import replace_method_rows
-from ..operators.recommend import ACTION_TABLE_COLUMNS
+from ..operators.recommend import ACTION_TABLE_COLUMNS, refresh_open_actions
 from ..sources.schemas import ANOMALY_RESULT, ROOT_CAUSE_RESULT
 from ..sources.store import TableStore
-from ..workspace import Workspace, stored_stages
+from ..workspace import Workspace, stored_stages, write_stage
 from . import diagnosis, maintenance, reporting, spc
 from .ingest import default_out
 
@@ -80,7 +80,10 @@ def diagnosis_run(spark: SparkSession, base: str, out: str | None = None,
                              ROOT_CAUSE_RESULT)
     ws.__dict__["causes"] = causes_all.where(F.col("analysis_method") == CAUSE_METHOD)
 
-    actions = _write_back(store, "action_recommendation", ws.actions.select(*ACTION_TABLE_COLUMNS))
+    # follow-ups live in the job's own table once it exists
+    stored = store.read("action_recommendation")
+    refreshed = ws.actions if stored is None else refresh_open_actions(stored, ws.new_actions)
+    actions = _write_back(store, "action_recommendation", refreshed.select(*ACTION_TABLE_COLUMNS))
     ws.__dict__["actions"] = actions
 
     chain = _write_back(store, "analysis_chain_check",
@@ -146,23 +149,28 @@ MARTS = {
 
 
 def reporting_marts_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the diagnosis stages once, then every dashboard and report mart from them.
+    """Write every dashboard and report mart from the stored result tables.
 
-    Returns one row per mart with its row count, read back from the written table.
+    The result tables are only read. One that was never stored is computed as a stage of
+    this run. Returns one row per mart with its row count, read back from the written table.
     """
     ws = Workspace(spark, base)
     store = TableStore(spark, out or default_out(spark, base))
-    stages = {
-        "anomalies": _write_back(store, "anomaly_result", ws.anomalies.select(*ANOMALY_COLUMNS),
-                                 ANOMALY_RESULT),
-    }
-    ws.__dict__.update(stages)
-    stages["causes"] = _write_back(store, "root_cause_result", ws.causes)
-    ws.__dict__["causes"] = stages["causes"]
-    stages["new_actions"] = _write_back(store, "new_actions", ws.new_actions)
-    ws.__dict__["new_actions"] = stages["new_actions"]
-    stages["actions"] = _write_back(store, "action_recommendation", ws.actions)
-    stages["lot_trend"] = _write_back(store, "lot_trend_stage", ws.lot_trend)
+    stages = {}
+
+    def stage(name: str, table: str | None, method: Column | None = None) -> None:
+        stored = store.read(table) if table else None
+        if stored is None:
+            stored = write_stage(spark, getattr(ws, name))
+        elif method is not None:
+            stored = stored.where(method)
+        stages[name] = ws.__dict__[name] = stored
+
+    stage("anomalies", "anomaly_result", F.col("detection_method") == RULE_METHOD)
+    stage("causes", "root_cause_result", F.col("analysis_method") == CAUSE_METHOD)
+    stage("new_actions", None)
+    stage("actions", "action_recommendation")
+    stage("lot_trend", None)
     counts = []
     with stored_stages(base, **stages):
         for name, query in MARTS.items():
