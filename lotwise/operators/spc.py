@@ -253,3 +253,39 @@ def peer_comparison(trend: DataFrame) -> DataFrame:
     peer = F.when(others > 0, (total - F.coalesce(F.col("mean_particles"), F.lit(0.0))) / others)
     return means.select("equipment_id", "mean_particles", peer.alias("peer_mean")).withColumn(
         "above_peers", F.coalesce(F.col("mean_particles") > F.col("peer_mean"), F.lit(False)))
+
+
+def run_rule_violations(trend: DataFrame, limits: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """Points where a run rule holds: seven on one side, five steps one way, a shifted mean of eight.
+
+    Differences up to 1e-9 count as equal, so a constant signal breaks no rule.
+    """
+    keys, v, equal = ["equipment_id", "parameter_name"], F.col("value"), F.lit(1e-9)
+    points = signal_values(trend, limits).where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    centre = points.groupBy(*keys).agg(F.avg("value").alias("centre"), F.stddev_samp("value").alias("sigma"))
+    placed = sequence_positions(points, keys, TREND_ORDER, day_bucket("start_time")).join(centre, keys)
+    framed = chunked_frames(placed, back=7, ahead=0, **({"chunk_rows": chunk_rows} if chunk_rows else {}))
+    w = chunk_window(keys)
+
+    def last(n: int) -> Window:
+        return w.rowsBetween(1 - n, 0)
+
+    far, n = v - F.col("centre"), F.col(POS)
+    steps = framed.withColumn("step", v - F.lag("value").over(w))
+    shift = F.avg(far).over(last(8))
+    most = F.lit(1.5) * F.col("sigma") + equal
+    found = {
+        ("SAME_SIDE", "UP"): (n >= 7) & (F.min(far).over(last(7)) > equal),
+        ("SAME_SIDE", "DOWN"): (n >= 7) & (F.max(far).over(last(7)) < -equal),
+        ("TREND", "UP"): (n >= 6) & (F.min("step").over(last(5)) > equal),
+        ("TREND", "DOWN"): (n >= 6) & (F.max("step").over(last(5)) < -equal),
+        ("MEAN_SHIFT", "UP"): (n >= 8) & (shift > most),
+        ("MEAN_SHIFT", "DOWN"): (n >= 8) & (shift < -most),
+    }
+    rules = F.array_compact(F.array(*[
+        F.when(holds, F.struct(F.lit(rule).alias("rule"), F.lit(way).alias("direction")))
+        for (rule, way), holds in found.items()]))
+    return (steps.select("lot_id", "equipment_id", "start_time", "parameter_name", "value", HOME,
+                         rules.alias("rules"))
+            .where(F.col(HOME)).select("lot_id", "equipment_id", "start_time", "parameter_name",
+                                       F.inline("rules"), "value"))

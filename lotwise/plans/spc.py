@@ -65,3 +65,9 @@ def degradation_check(spark: SparkSession, base: str) -> DataFrame:
 def peer_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Tools whose mean particle count is above that of the other tools."""
     return spc.peer_comparison(Workspace(spark, base).lot_trend)
+
+
+def run_rule_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Long runs on one side, steady rises or falls and shifts of the mean, per tool and signal."""
+    ws = Workspace(spark, base)
+    return spc.run_rule_violations(ws.lot_trend, ws.limits)

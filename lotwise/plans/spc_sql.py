@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .reporting_sql import REPORTING_CTES
+from .reporting_sql import LOT_TREND_SQL, REPORTING_CTES
 
 SPC_CTES = REPORTING_CTES + """,
 trend AS (
@@ -185,3 +185,41 @@ SELECT a.equipment_id, a.mean_particles,
     coalesce(a.mean_particles > (SELECT avg(b.mean_particles) FROM m b
                                  WHERE b.equipment_id <> a.equipment_id), false) AS above_peers
 FROM m a"""
+
+RUN_RULE_VIOLATIONS_SQL = "WITH trend AS (" + LOT_TREND_SQL + """),
+points AS (
+    SELECT u.* FROM (
+        SELECT lot_id, equipment_id, start_time,
+            unnest(['yield_percent', 'particle_count', 'filter_differential_pressure', 'flow_rate',
+                    'motor_current', 'vibration']) AS parameter_name,
+            unnest([yield_percent, particle_count::DOUBLE, filter_differential_pressure, flow_rate,
+                    motor_current, vibration]) AS value
+        FROM trend) u
+    JOIN process_limit p ON p.parameter_name = u.parameter_name
+        AND (p.spec_lsl IS NOT NULL OR p.spec_usl IS NOT NULL)
+    WHERE isfinite(value)
+),
+far AS (
+    SELECT *, value - avg(value) OVER tool AS d, stddev_samp(value) OVER tool AS sigma,
+        value - lag(value) OVER seq AS step, row_number() OVER seq AS n
+    FROM points
+    WINDOW tool AS (PARTITION BY equipment_id, parameter_name),
+        seq AS (PARTITION BY equipment_id, parameter_name ORDER BY start_time, lot_id)
+),
+runs AS (
+    SELECT *, min(d) OVER w7 AS low, max(d) OVER w7 AS high, min(step) OVER w5 AS least,
+        max(step) OVER w5 AS most, avg(d) OVER w8 AS shift
+    FROM far
+    WINDOW w5 AS (PARTITION BY equipment_id, parameter_name ORDER BY n ROWS 4 PRECEDING),
+        w7 AS (PARTITION BY equipment_id, parameter_name ORDER BY n ROWS 6 PRECEDING),
+        w8 AS (PARTITION BY equipment_id, parameter_name ORDER BY n ROWS 7 PRECEDING)
+),
+broken AS (
+    SELECT *, 'SAME_SIDE' AS rule, CASE WHEN low > 1e-9 THEN 'UP' ELSE 'DOWN' END AS direction
+    FROM runs WHERE n >= 7 AND (low > 1e-9 OR high < -1e-9)
+    UNION ALL SELECT *, 'TREND', CASE WHEN least > 1e-9 THEN 'UP' ELSE 'DOWN' END
+    FROM runs WHERE n >= 6 AND (least > 1e-9 OR most < -1e-9)
+    UNION ALL SELECT *, 'MEAN_SHIFT', CASE WHEN shift > 0 THEN 'UP' ELSE 'DOWN' END
+    FROM runs WHERE n >= 8 AND abs(shift) > 1.5 * sigma + 1e-9
+)
+SELECT lot_id, equipment_id, start_time, parameter_name, rule, direction, value FROM broken"""

@@ -13,7 +13,7 @@ from .conftest import assert_same_rows, duck_for
 
 NAMES = ["spc_control_limits", "process_capability", "spc_violations", "fleet_capability",
          "capability_histogram", "moving_average", "period_comparison", "degradation_check",
-         "peer_comparison"]
+         "peer_comparison", "run_rule_violations"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -68,3 +68,18 @@ def test_chunked_windows_match_unchunked(spark, small):
     whole = spc_ops.moving_average(trend).orderBy("lot_id").collect()
     pieces = spc_ops.moving_average(trend, chunk_rows=7).orderBy("lot_id").collect()
     assert whole == pieces
+
+
+def test_run_rules_at_the_sixth_rise_and_across_chunks(spark):
+    # made-up signal: six rising points, then a constant one on another tool
+    limits = spark.createDataFrame(
+        [("vibration", None, 9.0)], "parameter_name string, spec_lsl double, spec_usl double")
+    rows = [(f"A{i}", "A", i, float(i)) for i in range(1, 7)] + [(f"B{i}", "B", i, 3.0) for i in range(1, 12)]
+    trend = spark.createDataFrame(rows, "lot_id string, equipment_id string, day int, vibration double")
+    trend = trend.withColumn("start_time", F.expr("cast(date_add(date'2024-01-01', day) as timestamp_ntz)"))
+    for name in spc_ops.SPC_SIGNALS:
+        if name != "vibration":
+            trend = trend.withColumn(name, F.lit(None).cast("double"))
+    for chunk in (None, 8):
+        found = spc_ops.run_rule_violations(trend, limits, chunk_rows=chunk).collect()
+        assert [(r.lot_id, r.rule, r.direction, r.value) for r in found] == [("A6", "TREND", "UP", 6.0)]
