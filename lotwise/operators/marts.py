@@ -319,8 +319,8 @@ def top_anomaly_parameters(anomalies: DataFrame, top: int = 5) -> DataFrame:
     return r.select("rank", "parameter_name", "anomaly_count", "critical_count")
 
 
-def cause_league(causes: DataFrame) -> DataFrame:
-    return causes.groupBy("cause_name").agg(
+def cause_league(causes: DataFrame, *keys: str) -> DataFrame:
+    return causes.groupBy(*keys, "cause_name").agg(
         F.count_if(F.col("cause_rank") == 1).alias("rank1_count"),
         F.count("*").alias("occurrences"),
         round_half_up(F.avg("contribution_percent"), 2).alias("avg_contribution"),
@@ -328,10 +328,13 @@ def cause_league(causes: DataFrame) -> DataFrame:
     )
 
 
+def _cause_order() -> list[Column]:
+    return [F.col("rank1_count").desc(), F.col("occurrences").desc(),
+            F.col("avg_contribution").desc(), F.col("cause_name").asc()]
+
+
 def top_root_causes(causes: DataFrame) -> DataFrame:
-    g = cause_league(causes)
-    r = _positioned(g, [F.col("rank1_count").desc(), F.col("occurrences").desc(),
-                        F.col("avg_contribution").desc(), F.col("cause_name").asc()])
+    r = _positioned(cause_league(causes), _cause_order())
     return r.select("position", "cause_name", "rank1_count", "occurrences", "avg_contribution",
                     "high_confidence_count")
 
@@ -343,16 +346,22 @@ def frequent_causes(causes: DataFrame, top: int = 10) -> DataFrame:
     return r.select("position", "cause_name", "occurrences", "avg_contribution")
 
 
-def top_actions(open_actions: DataFrame) -> DataFrame:
-    g = open_actions.groupBy("action_name", "target", "responsible_department").agg(
+def action_league(open_actions: DataFrame, *keys: str) -> DataFrame:
+    return open_actions.groupBy(*keys, "action_name", "target", "responsible_department").agg(
         F.count_if(F.col("action_rank") == 1).alias("rank1_count"),
         F.count_if(F.col("priority") == "URGENT").alias("urgent_count"),
         F.count_if(F.col("priority") == "HIGH").alias("high_count"),
         F.count("*").alias("total_count"),
     )
-    r = _positioned(g, [F.col("rank1_count").desc(), F.col("urgent_count").desc(),
-                        F.col("total_count").desc(), F.col("action_name").asc(),
-                        F.col("target").asc(), F.col("responsible_department").asc()])
+
+
+def _action_order() -> list[Column]:
+    return [F.col("rank1_count").desc(), F.col("urgent_count").desc(), F.col("total_count").desc(),
+            F.col("action_name").asc(), F.col("target").asc(), F.col("responsible_department").asc()]
+
+
+def top_actions(open_actions: DataFrame) -> DataFrame:
+    r = _positioned(action_league(open_actions), _action_order())
     return r.select("position", "action_name", "target", "responsible_department", "rank1_count",
                     "urgent_count", "high_count", "total_count")
 
@@ -397,3 +406,35 @@ def equipment_scope(lot_history: DataFrame, equipment_master: DataFrame) -> Data
     return (g.join(known, "equipment_id", "left")
             .select("equipment_id", "lot_count", F.coalesce("_m", F.lit(False)).alias("in_master"))
             .orderBy("equipment_id"))
+
+
+def equipment_rankings(anomalies: DataFrame, causes: DataFrame, open_actions: DataFrame,
+                       lots: DataFrame) -> DataFrame:
+    """The leagues of causes, open actions and severities, one set for each tool.
+
+    Rows are counted per tool before anything is ordered, so each sort holds a few names.
+    """
+    tool = lots.select("lot_id", "equipment_id")
+    none = F.lit(None).cast("string")
+
+    def ranking(kind: str, league: DataFrame, order: list[Column], name: str, total: str,
+                target: Column = none, owner: Column = none, first: Column | None = None) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("equipment_id").orderBy(*order)).cast("int")
+        return league.select(
+            "equipment_id", F.lit(kind).alias("ranking"), place.alias("position"), F.col(name).alias("name"),
+            target.alias("target"), owner.alias("responsible_department"),
+            (F.lit(None).cast("long") if first is None else first).alias("first_count"),
+            F.col(total).alias("total_count"))
+
+    def of_tools(rows: DataFrame) -> DataFrame:
+        return rows.select([c for c in rows.columns if c != "equipment_id"]).join(tool, "lot_id")
+
+    levels = of_tools(anomalies).groupBy("equipment_id", "severity").agg(F.count("*").alias("total_count"))
+    return (
+        ranking("CAUSE", cause_league(of_tools(causes), "equipment_id"), _cause_order(), "cause_name",
+                "occurrences", first=F.col("rank1_count"))
+        .unionByName(ranking("ACTION", action_league(of_tools(open_actions), "equipment_id"), _action_order(),
+                             "action_name", "total_count", F.col("target"), F.col("responsible_department"),
+                             F.col("rank1_count")))
+        .unionByName(ranking("SEVERITY", levels, [ordinal("severity", SEVERITY_ORDER).desc()], "severity",
+                             "total_count")))

@@ -177,6 +177,29 @@ def classification_report(scored: DataFrame, score_col: str, label: str = LABEL,
     return c.select(F.inline(F.array(*rows)))
 
 
+def threshold_report(scored: DataFrame, score_col: str, label: str = LABEL, step: int = 5) -> DataFrame:
+    """Confusion matrix and its ratios at every ``step`` percent; ``best`` marks the greatest F1.
+
+    One pass counts all thresholds; equal F1 values go to the lowest threshold.
+    """
+    p, y = F.col(score_col), F.col(label) == 1
+    percents = range(0, 101, step)
+    c = scored.agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"),
+                   *[F.count_if((p >= t / 100) & y).alias(f"tp{t}") for t in percents],
+                   *[F.count_if((p >= t / 100) & ~y).alias(f"fp{t}") for t in percents])
+    m = c.select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("threshold_percent"), (F.col("neg") - F.col(f"fp{t}")).alias("tn"),
+                 F.col(f"fp{t}").alias("fp"), (F.col("pos") - F.col(f"tp{t}")).alias("fn"),
+                 F.col(f"tp{t}").alias("tp")) for t in percents])))
+    tn, fp, fn, tp = (F.col(x).cast("double") for x in ["tn", "fp", "fn", "tp"])
+    precision, recall = F.col("precision"), F.col("recall")
+    m = m.select("*", safe_ratio(tp + tn, tn + fp + fn + tp).alias("accuracy"),
+                 safe_ratio(tp, tp + fp).alias("precision"), safe_ratio(tp, tp + fn).alias("recall"))
+    m = m.withColumn("f1", safe_ratio(F.lit(2.0) * precision * recall, precision + recall))
+    place = F.row_number().over(Window.orderBy(F.col("f1").desc(), "threshold_percent"))
+    return m.withColumn("best", place == 1)
+
+
 def forest_of(model: PipelineModel):
     return model.stages[-1]
 

@@ -10,7 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import detect, diagnose, prepare, recommend
+from ..operators.detect import RULE_METHOD
+from ..operators.ingest import replace_method_rows
+from ..sources.schemas import ANOMALY_RESULT, ROOT_CAUSE_RESULT
+from ..sources.store import TableStore
 from ..workspace import Workspace
+from .ingest import default_out
+
+CAUSE_METHOD = "RULE_BASED_RCA"
+
+
+def _replace_stored(spark: SparkSession, root: str, name: str, schema, fresh: DataFrame,
+                    column: str, method: str) -> DataFrame:
+    """Replace one method's rows of a stored table, and return them as stored."""
+    store = TableStore(spark, root)
+    path = store.write(name, replace_method_rows(store.read(name, schema=schema), fresh, column, method))
+    return spark.read.schema(schema).parquet(path).where(F.col(column) == method).select(*fresh.columns)
 
 
 def lot_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -35,9 +50,11 @@ def measurement_grades(spark: SparkSession, base: str) -> DataFrame:
     return Workspace(spark, base).grades.select(*detect.GRADE_COLUMNS)
 
 
-def detect_anomalies(spark: SparkSession, base: str, run_time=None) -> DataFrame:
-    """Every non-normal measurement with its severity and a message."""
-    return Workspace(spark, base, run_time=run_time).anomalies.select(*detect.ANOMALY_COLUMNS)
+def detect_anomalies(spark: SparkSession, base: str, run_time=None, out: str | None = None) -> DataFrame:
+    """Every non-normal measurement with its severity and a message; replaces the stored ones."""
+    fresh = Workspace(spark, base, run_time=run_time).anomalies.select(*detect.ANOMALY_COLUMNS)
+    return _replace_stored(spark, out or default_out(spark, base), "anomaly_result", ANOMALY_RESULT, fresh,
+                           "detection_method", RULE_METHOD)
 
 
 def lot_severity(spark: SparkSession, base: str) -> DataFrame:
@@ -56,9 +73,11 @@ def cause_evidence(spark: SparkSession, base: str) -> DataFrame:
                                                       "bonus_notes")
 
 
-def root_causes(spark: SparkSession, base: str) -> DataFrame:
-    """Top three likely causes per abnormal lot with share, confidence and evidence."""
-    return Workspace(spark, base).causes.select(*diagnose.ROOT_CAUSE_COLUMNS)
+def root_causes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Top three likely causes per abnormal lot with share, confidence and evidence; replaces the stored ones."""
+    fresh = Workspace(spark, base).causes.select(*diagnose.ROOT_CAUSE_COLUMNS)
+    return _replace_stored(spark, out or default_out(spark, base), "root_cause_result", ROOT_CAUSE_RESULT, fresh,
+                           "analysis_method", CAUSE_METHOD)
 
 
 def action_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -72,10 +91,12 @@ def recommended_actions(spark: SparkSession, base: str, run_time=None) -> DataFr
     return ws.new_actions.select(*recommend.RECOMMENDED_COLUMNS)
 
 
-def refresh_open_actions(spark: SparkSession, base: str, run_time=None) -> DataFrame:
-    """The action table after replacing stored OPEN rows with new recommendations."""
+def refresh_open_actions(spark: SparkSession, base: str, run_time=None, out: str | None = None) -> DataFrame:
+    """The action table after replacing its OPEN rows with new recommendations, as newly stored."""
     ws = Workspace(spark, base, run_time=run_time)
-    return ws.actions.select(*recommend.ACTION_TABLE_COLUMNS)
+    path = TableStore(spark, out or default_out(spark, base)).write(
+        "action_recommendation", ws.actions.select(*recommend.ACTION_TABLE_COLUMNS))
+    return spark.read.parquet(path)
 
 
 def top_lot_fields(ws: Workspace) -> DataFrame:

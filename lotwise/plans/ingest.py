@@ -48,23 +48,21 @@ def approved_chemicals(spark: SparkSession, base: str) -> DataFrame:
     return ingest.approved_chemicals(t["recipe_master"], t["chemical_lot"])
 
 
-def upsert_master(spark: SparkSession, base: str, out: str | None = None,
-                  write: bool = False) -> DataFrame:
+def upsert_master(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merged chemical lots (latest certificate per id).
 
-    With ``write`` the three merged masters are written as new versions under
+    The three merged masters are written as new versions under
     ``out``: each incoming table is merged into the stored one by key.
     """
     t = Workspace(spark, base).tables
-    if write:
-        store = TableStore(spark, out or default_out(spark, base))
-        keys = {"equipment_master": ("equipment_id", None),
-                "recipe_master": ("recipe_id", None),
-                "chemical_lot": ("chemical_lot_id", ["updated_at"])}
-        for name, (key, version) in keys.items():
-            stored = store.read(name, schema=SCHEMAS[name])
-            current = stored if stored is not None else t[name].limit(0)
-            store.write(name, ingest.upsert(current, t[name], key, version))
+    store = TableStore(spark, out or default_out(spark, base))
+    keys = {"equipment_master": ("equipment_id", None),
+            "recipe_master": ("recipe_id", None),
+            "chemical_lot": ("chemical_lot_id", ["updated_at"])}
+    for name, (key, version) in keys.items():
+        stored = store.read(name, schema=SCHEMAS[name])
+        current = stored if stored is not None else t[name].limit(0)
+        store.write(name, ingest.upsert(current, t[name], key, version))
     return ingest.current_chemical_lots(t["chemical_lot"])
 
 

@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 from ..operators import diagnose, marts, quality
 from ..operators.detect import ANOMALY_COLUMNS, RULE_METHOD
 from ..operators.ingest import replace_method_rows
+from ..operators.model import binary_metrics, classification_report, feature_importance
 from ..operators.recommend import ACTION_TABLE_COLUMNS, refresh_open_actions
 from ..sources.schemas import ANOMALY_RESULT, ROOT_CAUSE_RESULT
 from ..sources.store import TableStore
 from ..workspace import Workspace, stored_stages, write_stage
 from . import diagnosis, maintenance, reporting, spc
+from .diagnosis import CAUSE_METHOD
 from .ingest import default_out
 
 log = logging.getLogger(__name__)
 
-CAUSE_METHOD = "RULE_BASED_RCA"
-
 RUN_COLUMNS = ["equipment_id", "lot_id", "start_time", "failure_probability", "risk_level"]
 
 
@@ -100,16 +100,18 @@ def predictive_maintenance_run(spark: SparkSession, base: str, out: str | None =
     Returns one row per scored tool.
     """
     store = TableStore(spark, out or default_out(spark, base))
-    ds = _write_back(store, "maintenance_dataset_parquet", maintenance.maintenance_dataset(spark, base))
-    store.write("maintenance_dataset", ds, fmt="csv")
     fitted = maintenance.fit_forest(spark, base)
+    store.write("maintenance_dataset_parquet", fitted.dataset)
+    store.write("maintenance_dataset", fitted.dataset, fmt="csv")
+    for name, report in [("confusion_matrix", binary_metrics), ("class_report", classification_report)]:
+        store.write(name, report(fitted.test_scores, "failure_probability").coalesce(1), fmt="csv")
     m = fitted.metrics
     store.write("model_metrics", spark.createDataFrame(
         [(fitted.model_path, int(m["test_rows"]), m["accuracy"], m["roc_auc"], fitted.features)],
         "model_path string, test_rows bigint, accuracy double, roc_auc double, "
         "features array<string>").coalesce(1), fmt="json")
     store.write("feature_importance",
-                maintenance.feature_importance(spark, base).coalesce(1), fmt="csv")
+                feature_importance(spark, fitted.model, fitted.features).coalesce(1), fmt="csv")
     risk = _write_back(store, "equipment_risk_parquet", maintenance.equipment_risk_of(spark, base))
     store.write("equipment_risk", risk, fmt="csv")
     shap = maintenance.attributions(spark, risk, fitted).select(*maintenance.SHAP_COLUMNS)

@@ -24,11 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
-from ..functions.sequence import POS, day_bucket, sequence_positions
+from ..functions.sequence import day_bucket, running_totals
 from ..operators import explain, features, model
 from ..operators.features import FEATURES, LABEL, SIGNALS, SUFFIXES
 from ..session import ensure_checkpoint_dir, scratch_dir
+from ..sources.store import TableStore
 from ..workspace import Workspace, write_stage
+from .ingest import FACT_TABLES, default_out
 
 # Readable names of the model signals and of the rolling statistics.
 SIGNAL_LABELS = {
@@ -65,9 +67,15 @@ def dataset_of(ws: Workspace) -> DataFrame:
     return ws.stage(features.maintenance_dataset(ws.lot_trend))
 
 
-def maintenance_dataset(spark: SparkSession, base: str) -> DataFrame:
-    """Rolling five-lot features of six signals per tool and the ten-lot failure label."""
-    return dataset_of(Workspace(spark, base))
+def stored_csv(spark: SparkSession, base: str, name: str, rows: DataFrame, out: str | None = None) -> DataFrame:
+    """Write a result as CSV with a header line, as the next version of its table, and return it."""
+    TableStore(spark, out or default_out(spark, base)).write(name, rows, fmt="csv")
+    return rows
+
+
+def maintenance_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rolling five-lot features of six signals per tool and the ten-lot failure label; also stored as CSV."""
+    return stored_csv(spark, base, "maintenance_dataset", dataset_of(Workspace(spark, base)), out)
 
 
 def latest_feature_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -98,6 +106,7 @@ class FittedForest:
     features: list[str]
     dataset: DataFrame
     split: DataFrame
+    test_scores: DataFrame
     metrics: dict = field(default_factory=dict)
     leaves: explain.LeafTable | None = None
 
@@ -122,25 +131,44 @@ def evaluation(scored: DataFrame) -> DataFrame:
                     a.select("roc_auc").scalar().alias("roc_auc"))
 
 
+def input_version(spark: SparkSession, base: str) -> tuple:
+    """Size, number and change time of the files behind the training data."""
+    found = []
+    for name in [*FACT_TABLES, "recipe_master", "process_limit"]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(base, f"{name}.parquet"))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        size = fs.getContentSummary(path)
+        found.append((name, size.getLength(), size.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def fit_forest(spark: SparkSession, base: str, seed: int = model.SEED, **settings) -> FittedForest:
-    """Train on the TRAIN split, save, reload and evaluate on TEST (memoised per folder)."""
-    key = (spark.sparkContext.applicationId, base, seed, tuple(sorted(settings.items())))
+    """Train on the TRAIN split, save, reload and evaluate on TEST.
+
+    Remembered for each state of the input and each setting. The confusion matrix and
+    the report per class are stored beside the model.
+    """
+    key = (spark.sparkContext.applicationId, base, input_version(spark, base), seed,
+           tuple(sorted(settings.items())))
     if key in _FITTED:
         return _FITTED[key]
     ensure_checkpoint_dir(spark)
     ds = dataset_of(Workspace(spark, base))
     split = write_stage(spark, model.stratified_split(ds, seed=seed))
     trained = model.train_forest(split.where(F.col("split") == "TRAIN"), seed=seed, **settings)
-    # one folder per application: a run only ever replaces files it wrote itself
-    path = model_folder(spark, base, f"forest-{seed}-{spark.sparkContext.applicationId}")
+    # a folder for each application, input and setting, so that no model replaces another
+    path = model_folder(spark, base, "forest-" + hashlib.sha1(repr(key).encode()).hexdigest()[:16])
     model.save_model(trained, path, FEATURES)
     reloaded, feats = model.load_model(path)
-    scored = model.score(reloaded, split.where(F.col("split") == "TEST"))
+    scored = write_stage(spark, model.score(reloaded, split.where(F.col("split") == "TEST")).select(
+        "lot_id", LABEL, "failure_probability"))
+    for name, report in [("confusion_matrix", model.binary_metrics), ("class_report", model.classification_report)]:
+        report(scored, "failure_probability").coalesce(1).write.csv(os.path.join(path, name), header=True)
     ev = evaluation(scored).first().asDict()
     metrics = {k: (float(v) if v is not None else None) for k, v in ev.items()}
     model.save_metrics(path, metrics)
     fitted = FittedForest(base=base, path=path, model=reloaded, features=feats, dataset=ds,
-                          split=split, metrics=metrics)
+                          split=split, test_scores=scored, metrics=metrics)
     _FITTED[key] = fitted
     return fitted
 
@@ -152,10 +180,16 @@ def train_forest(spark: SparkSession, base: str) -> DataFrame:
                                  "test_rows bigint, accuracy double, roc_auc double")
 
 
-def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    """Impurity importance of the 36 features in the trained forest, ranked."""
+def risk_threshold_report(spark: SparkSession, base: str) -> DataFrame:
+    """How the forest does on the test rows at every decision threshold."""
+    return model.threshold_report(fit_forest(spark, base).test_scores, "failure_probability")
+
+
+def feature_importance(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Impurity importance of the 36 features in the trained forest, ranked; also stored as CSV."""
     fitted = fit_forest(spark, base)
-    return model.feature_importance(spark, fitted.model, fitted.features)
+    rows = model.feature_importance(spark, fitted.model, fitted.features)
+    return stored_csv(spark, base, "feature_importance", rows, out)
 
 
 def risk_of(scored: DataFrame) -> DataFrame:
@@ -178,9 +212,10 @@ def equipment_risk_of(spark: SparkSession, base: str) -> DataFrame:
     return risk_of(model.score(fitted.model, latest))
 
 
-def equipment_risk(spark: SparkSession, base: str) -> DataFrame:
-    """Failure probability, risk level and advice for each tool's newest lot."""
-    return equipment_risk_of(spark, base).select(*RISK_COLUMNS)
+def equipment_risk(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Failure probability, risk level and advice for each tool's newest lot; also stored as CSV."""
+    rows = write_stage(spark, equipment_risk_of(spark, base).select(*RISK_COLUMNS))
+    return stored_csv(spark, base, "equipment_risk", rows, out)
 
 
 # ---- attributions -------------------------------------------------------------------------
@@ -241,9 +276,10 @@ def attributions_of(spark: SparkSession, base: str) -> DataFrame:
     return write_stage(spark, attributions(spark, equipment_risk_of(spark, base), fitted))
 
 
-def shap_attributions(spark: SparkSession, base: str) -> DataFrame:
-    """Exact tree attributions of each scored lot's 36 features, ranked."""
-    return attributions_of(spark, base).select(*SHAP_COLUMNS)
+def shap_attributions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Exact tree attributions of each scored lot's 36 features, ranked; also stored as CSV."""
+    rows = attributions_of(spark, base).select(*SHAP_COLUMNS)
+    return stored_csv(spark, base, "shap_attributions", rows, out)
 
 
 def top_attributions_of(shap: DataFrame) -> DataFrame:
@@ -347,22 +383,26 @@ def risk_messages(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- time-ordered evaluation --------------------------------------------------------------
 
+def cut_time(rows: DataFrame, share: float) -> Column:
+    """Start time of the row at position ceil(share * rows) in order of start time, as a scalar subquery."""
+    per_start = rows.groupBy("start_time").agg(F.count("*").alias("n"))
+    placed = running_totals(per_start, ["start_time"], day_bucket("start_time"), ["n"])
+    wanted = F.ceil(rows.select(F.count("*")).scalar() * F.lit(share))
+    return placed.where(F.col("n_before") + F.col("n") >= wanted).select(F.min("start_time")).scalar()
+
+
 def time_ordered_evaluation(spark: SparkSession, base: str, train_share: float = 0.8,
                             seed: int = model.SEED) -> DataFrame:
     """Train on earlier lots, test on later ones, without label leakage across the cut.
 
     The cut is the start time of the row at position ceil(share * rows) in
-    (start_time, lot_id) order, found with a bucketed global numbering. A
+    (start_time, lot_id) order, read from the counts of rows per start time. A
     training row whose ten-lot label horizon reaches the cut is left out.
     """
     ensure_checkpoint_dir(spark)
     ws = Workspace(spark, base)
     rows = ws.stage(features.rolling_features(ws.lot_trend))
-    numbered = sequence_positions(rows, [], ["start_time", "lot_id"], day_bucket("start_time"),
-                                  with_count=True)
-    cut_row = numbered.where(F.col(POS) == F.ceil(F.col("_n") * F.lit(train_share)))
-    cut_time = cut_row.select(F.max("start_time")).scalar()
-    marked = numbered.withColumn("_cut", cut_time).withColumn(
+    marked = rows.withColumn("_cut", cut_time(rows, train_share)).withColumn(
         "split", F.when(F.col("start_time") < F.col("_cut"), "TRAIN").otherwise("TEST"))
     marked = write_stage(spark, marked)
     usable = (F.col("split") == "TRAIN") & (

@@ -157,3 +157,9 @@ def equipment_scope(spark: SparkSession, base: str) -> DataFrame:
 def lot_trend(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """Lot-level time series with quality, process, sensor means and severity."""
     return Workspace(spark, base).trend(equipment_id)
+
+
+def equipment_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """League tables of causes, open actions and severities for each tool."""
+    ws = Workspace(spark, base)
+    return marts.equipment_rankings(ws.anomalies, ws.causes, ws.open_actions, ws.table("lot_history"))

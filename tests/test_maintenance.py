@@ -176,3 +176,22 @@ def test_top_attributions_agree_with_attributions(spark, small):
         rows = [r for r in by_tool[t.equipment_id] if r.contribution_direction == t.contribution_direction]
         rows.sort(key=lambda r: -r.absolute_shap_value)
         assert rows[t.direction_rank - 1].feature == t.feature
+
+
+def test_threshold_report_counts_every_threshold(spark):
+    rows = [(0.0, 0), (0.3, 0), (0.5, 1), (0.55, 0), (0.9, 1)]
+    scored = spark.createDataFrame(rows, f"p double, {model.LABEL} int")
+    report = model.threshold_report(scored, "p").orderBy("threshold_percent").collect()
+    assert [r.threshold_percent for r in report] == list(range(0, 101, 5))
+    for r in report:
+        said = [(p >= r.threshold_percent / 100, y) for p, y in rows]
+        assert (r.tp, r.fp) == (said.count((True, 1)), said.count((True, 0)))
+        assert r.tp + r.fn == 2 and r.tn + r.fp == 3
+    assert [r.threshold_percent for r in report if r.best] == [35]
+
+
+def test_cut_time_is_read_from_counts(spark):
+    rows = spark.sql("select explode(array(1, 2, 2, 2, 3, 4, 5, 6, 7, 8)) as day").selectExpr(
+        "cast(date_add(date'2024-01-01', day) as timestamp_ntz) as start_time")
+    for share, day in [(0.1, 2), (0.2, 3), (0.4, 3), (0.8, 7), (1.0, 9)]:
+        assert spark.range(1).select(maintenance.cut_time(rows, share)).head()[0].day == day
