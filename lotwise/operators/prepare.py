@@ -67,24 +67,26 @@ def _not_nan(c: str) -> Column:
 MEAN_DIGITS = 9
 
 
-def sensor_lot_average(samples: DataFrame) -> DataFrame:
+def sensor_means(samples: DataFrame) -> DataFrame:
     """Mean of each sensor per lot over distinct samples (NaN and null ignored).
 
     Means are rounded half up to 9 decimals: far below sensor resolution, but
     it makes the value independent of the order in which a cluster sums the
     samples, so a lot whose exact mean sits on a limit always grades the same.
-    ``equipment_id`` is the most frequent tool among the lot's samples, ties
-    to the smallest id.
     """
+    return samples.groupBy("lot_id").agg(
+        F.count("*").alias("samples"),
+        *[round_half_up(F.avg(_not_nan(c)), MEAN_DIGITS).alias(c) for c in SENSOR_COLUMNS],
+    )
+
+
+def sensor_lot_average(samples: DataFrame) -> DataFrame:
+    """``sensor_means`` with the most frequent tool among the lot's samples, ties to the smallest id."""
     per_tool = samples.groupBy("lot_id", "equipment_id").agg(F.count("*").alias("_k"))
     tool = per_tool.groupBy("lot_id").agg(
         F.min_by("equipment_id", F.struct(-F.col("_k"), F.col("equipment_id"))).alias("equipment_id")
     )
-    means = samples.groupBy("lot_id").agg(
-        F.count("*").alias("samples"),
-        *[round_half_up(F.avg(_not_nan(c)), MEAN_DIGITS).alias(c) for c in SENSOR_COLUMNS],
-    )
-    return means.join(tool, "lot_id").select("lot_id", "equipment_id", "samples", *SENSOR_COLUMNS)
+    return sensor_means(samples).join(tool, "lot_id").select("lot_id", "equipment_id", "samples", *SENSOR_COLUMNS)
 
 
 def deviation_columns(actual_conc: Column, target_conc: Column, actual_temp: Column,
@@ -124,7 +126,7 @@ def lot_profile(lot_history: DataFrame, process: DataFrame, recipe_master: DataF
     """One wide row per gradable lot (process row, known recipe, inspection, samples).
 
     ``process`` and ``quality`` are already one row per lot (``current_process``,
-    ``current_quality``); ``sensor_means`` is ``sensor_lot_average``.
+    ``current_quality``).
     """
     recipes = recipe_master.select("recipe_id", "target_concentration",
                                                "target_bath_temperature")
@@ -151,27 +153,21 @@ TREND_COLUMNS = [
 ]
 
 
-def lot_trend(lot_history: DataFrame, process: DataFrame, quality: DataFrame,
-              sensor_means: DataFrame, lot_severity: DataFrame,
-              equipment_id: str | None = None) -> DataFrame:
-    """Lot-level time series (no recipe needed) with the lot's worst severity.
-
-    The tool filter is applied to ``lot_history`` first so that it reaches the
-    Parquet scan as a pushed filter.
-    """
-    lots = lot_history
-    if equipment_id is not None:
-        lots = lots.where(F.col("equipment_id") == equipment_id)
-    lots = lots.select("lot_id", "equipment_id", "start_time",
+def signal_trend(lot_history: DataFrame, process: DataFrame, quality: DataFrame,
+                 sensor_means: DataFrame) -> DataFrame:
+    """Lot-level time series of settings, inspection and sensors (no recipe needed)."""
+    lots = lot_history.select("lot_id", "equipment_id", "start_time",
                        clean_code("lot_status").alias("lot_status"))
     q = quality.select("lot_id", "yield_percent", "particle_count", "metal_contamination_ppb",
                        "water_mark_count")
     p = process.select("lot_id", "bath_age_hours", "diw_resistivity")
     s = sensor_means.select("lot_id", "flow_rate", "filter_differential_pressure",
                             "motor_current", "vibration")
-    sev = lot_severity.select("lot_id", F.col("lot_severity"))
-    j = (lots.join(p, "lot_id").join(q, "lot_id").join(s, "lot_id")
-         .join(sev, "lot_id", "left"))
-    return j.withColumn("severity", F.coalesce(F.col("lot_severity"), F.lit("NORMAL"))).select(
-        *TREND_COLUMNS
-    )
+    return lots.join(p, "lot_id").join(q, "lot_id").join(s, "lot_id").select(
+        *[c for c in TREND_COLUMNS if c != "severity"])
+
+
+def lot_trend(signals: DataFrame, lot_severity: DataFrame) -> DataFrame:
+    """``signal_trend`` with the lot's worst severity."""
+    worst = lot_severity.select("lot_id", F.col("lot_severity").alias("severity"))
+    return signals.join(worst, "lot_id", "left").fillna("NORMAL", ["severity"]).select(*TREND_COLUMNS)

@@ -72,13 +72,15 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     return _finding(per_key, table, key, "DUPLICATE_KEY", F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)))
 
 
-def null_required(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _finding(df, table, column, "NULL_REQUIRED", F.count_if(F.col(column).isNull()))
-
-
-def bad_enum(df: DataFrame, table: str, column: str, allowed: list[str]) -> DataFrame:
-    c = F.col(column)
-    return _finding(df, table, column, "BAD_ENUM", F.count_if(c.isNotNull() & ~c.isin(*allowed)))
+def bad_values(df: DataFrame, table: str) -> DataFrame:
+    """Missing required values and values outside enums, for all columns in one pass."""
+    bad = [(c, "NULL_REQUIRED", F.col(c).isNull()) for t, c in REQUIRED if t == table]
+    bad += [(c, "BAD_ENUM", F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+            for t, c, allowed in ENUMS if t == table]
+    found = df.agg(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(is_bad).alias("violations"))
+        for c, rule, is_bad in bad]).alias("found"))
+    return found.select(F.lit(table).alias("table_name"), F.inline("found"))
 
 
 def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -92,8 +94,7 @@ def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent
 def constraint_violations(tables) -> DataFrame:
     """Duplicate keys, missing required values, values outside enums and orphan references."""
     parts = [duplicate_keys(tables[t], t, k) for t, k in UNIQUE_KEYS]
-    parts += [null_required(tables[t], t, c) for t, c in REQUIRED]
-    parts += [bad_enum(tables[t], t, c, allowed) for t, c, allowed in ENUMS]
+    parts += [bad_values(tables[t], t) for t in dict.fromkeys(x[0] for x in [*REQUIRED, *ENUMS])]
     parts += [orphans(tables[t], t, c, tables[p], pc) for t, c, p, pc in REFERENCES]
     return reduce(DataFrame.unionByName, parts).where(F.col("violations") > 0)
 

@@ -86,14 +86,15 @@ def recommended_actions(candidates: DataFrame, run_time: Column, top: int = 3) -
 def refresh_open_actions(stored: DataFrame, new_actions: DataFrame) -> DataFrame:
     """Stored non-OPEN actions unchanged plus the new OPEN recommendations.
 
-    New rows get ids after the greatest stored id. They are numbered by a
+    New rows get ids after the greatest kept id, so those of replaced OPEN rows
+    can be given again and a rerun stores the same table. They are numbered by a
     stable bucket of the lot id, then lot id and rank, through a prefix sum
     over bucket sizes, so a rerun on the same input assigns the same ids and
     no task numbers more than one bucket.
     """
     kept = stored.where(F.coalesce(clean_code("action_status"), F.lit("")) != "OPEN")
     kept = kept.select(*ACTION_TABLE_COLUMNS)
-    top_id = stored.select(F.coalesce(F.max("action_id"), F.lit(0))).scalar()
+    top_id = kept.select(F.coalesce(F.max("action_id"), F.lit(0))).scalar()
     numbered = sequence_positions(new_actions, [], ["lot_id", "action_rank"],
                                   hash_bucket("lot_id"))
     fresh = numbered.select(

@@ -54,27 +54,30 @@ def _out_of_spec(v: Column) -> Column:
     return (v < F.col("spec_lsl")) | (v > F.col("spec_usl"))
 
 
-def control_statistics(values: DataFrame, keys: list[str]) -> DataFrame:
-    """n, mean, sigma, limits and out-of-limit counts per ``keys`` (+ parameter)."""
-    k = [*keys, "parameter_name"]
-    stats = values.groupBy(*k).agg(
+def value_statistics(values: DataFrame, keys: list[str]) -> DataFrame:
+    """n, mean, sigma, specification and values outside it, in one pass."""
+    stats = values.groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sigma"),
         F.first("spec_lsl").alias("spec_lsl"),
         F.first("spec_usl").alias("spec_usl"),
+        F.count_if(_out_of_spec(F.col("value"))).alias("out_of_spec"),
     )
-    stats = stats.withColumn("sigma", F.when(F.col("n") >= 2, F.col("sigma")))
-    stats = (stats.withColumn("ucl", F.col("mean") + F.lit(3.0) * F.col("sigma"))
+    return stats.withColumn("sigma", F.when(F.col("n") >= 2, F.col("sigma")))
+
+
+def control_statistics(values: DataFrame) -> DataFrame:
+    """``value_statistics`` of each signal with control limits and the values outside them."""
+    stats = (value_statistics(values, ["parameter_name"])
+             .withColumn("ucl", F.col("mean") + F.lit(3.0) * F.col("sigma"))
              .withColumn("lcl", F.col("mean") - F.lit(3.0) * F.col("sigma")))
     v = F.col("value")
-    counted = values.join(stats.select(*k, "lcl", "ucl"), k).groupBy(*k).agg(
-        F.count_if(_out_of_spec(v)).alias("out_of_spec"),
-        F.count_if((v < F.col("lcl")) | (v > F.col("ucl"))).alias("out_of_control"),
-    )
-    return stats.join(counted, k, "left").select(
-        *k, "n", "mean", "sigma", "lcl", "ucl", "spec_lsl", "spec_usl",
-        F.coalesce("out_of_spec", F.lit(0)).cast("long").alias("out_of_spec"),
+    counted = values.join(stats.select("parameter_name", "lcl", "ucl"), "parameter_name").groupBy(
+        "parameter_name").agg(F.count_if((v < F.col("lcl")) | (v > F.col("ucl"))).alias("out_of_control"))
+    return stats.join(counted, "parameter_name", "left").select(
+        "parameter_name", "n", "mean", "sigma", "lcl", "ucl", "spec_lsl", "spec_usl",
+        "out_of_spec",
         F.coalesce("out_of_control", F.lit(0)).cast("long").alias("out_of_control"),
     )
 
@@ -98,7 +101,7 @@ def capability_grade(cpk: Column) -> Column:
 
 def spc_control_limits(trend: DataFrame, limits: DataFrame, last_n: int = 60) -> DataFrame:
     values = signal_values(last_lots(trend, last_n), limits)
-    return control_statistics(values, [])
+    return control_statistics(values)
 
 
 def process_capability(control: DataFrame) -> DataFrame:
@@ -112,7 +115,7 @@ def process_capability(control: DataFrame) -> DataFrame:
 
 def spc_violations(trend: DataFrame, limits: DataFrame, last_n: int = 60) -> DataFrame:
     values = signal_values(last_lots(trend, last_n), limits)
-    stats = control_statistics(values, []).select("parameter_name", "lcl", "ucl")
+    stats = control_statistics(values).select("parameter_name", "lcl", "ucl")
     v = F.col("value")
     # one row per monitored signal (six at most): bounded by construction
     j = values.join(F.broadcast(stats), "parameter_name")
@@ -125,7 +128,7 @@ def spc_violations(trend: DataFrame, limits: DataFrame, last_n: int = 60) -> Dat
 
 def fleet_capability(trend: DataFrame, limits: DataFrame) -> DataFrame:
     """Capability of every tool for every monitored signal over its whole history."""
-    stats = control_statistics(signal_values(trend, limits), ["equipment_id"])
+    stats = value_statistics(signal_values(trend, limits), ["equipment_id", "parameter_name"])
     c = stats.select("*", *capability_columns())
     # one row per tool and signal: the ranking window is bounded by the fleet size
     rank = F.row_number().over(Window.partitionBy("parameter_name").orderBy(

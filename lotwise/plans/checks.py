@@ -15,10 +15,10 @@ INPUT_TABLES = ["equipment_master", "recipe_master", "chemical_lot", "lot_histor
 
 def table_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows of every input table (minimum 1) and of the main results (no minimum)."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=["sensor_means", "anomalies"])
     named = [(t, ws.table(t), 1) for t in INPUT_TABLES]
     named += [("anomaly_result", ws.anomalies, None), ("root_cause_result", ws.causes, None),
-              ("lot_trend", ws.lot_trend, None)]
+              ("lot_trend", ws.signal_trend, None)]
     return quality.table_counts(named)
 
 

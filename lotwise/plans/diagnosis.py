@@ -35,7 +35,7 @@ def lot_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_lot_average(spark: SparkSession, base: str) -> DataFrame:
     """Mean of the seven sensors per lot over its distinct samples."""
-    return Workspace(spark, base).sensor_means
+    return prepare.sensor_lot_average(Workspace(spark, base).samples)
 
 
 def recipe_deviation(spark: SparkSession, base: str) -> DataFrame:
@@ -82,18 +82,18 @@ def root_causes(spark: SparkSession, base: str, out: str | None = None) -> DataF
 
 def action_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Each kept cause times its action templates, scored and prioritised."""
-    return Workspace(spark, base).candidates.select(*recommend.CANDIDATE_COLUMNS)
+    return Workspace(spark, base, written=["anomalies"]).candidates.select(*recommend.CANDIDATE_COLUMNS)
 
 
 def recommended_actions(spark: SparkSession, base: str, run_time=None) -> DataFrame:
     """Top three distinct actions per lot as new OPEN recommendations."""
-    ws = Workspace(spark, base, run_time=run_time)
+    ws = Workspace(spark, base, run_time=run_time, written=["anomalies"])
     return ws.new_actions.select(*recommend.RECOMMENDED_COLUMNS)
 
 
 def refresh_open_actions(spark: SparkSession, base: str, run_time=None, out: str | None = None) -> DataFrame:
     """The action table after replacing its OPEN rows with new recommendations, as newly stored."""
-    ws = Workspace(spark, base, run_time=run_time)
+    ws = Workspace(spark, base, run_time=run_time, written=["anomalies"])
     path = TableStore(spark, out or default_out(spark, base)).write(
         "action_recommendation", ws.actions.select(*recommend.ACTION_TABLE_COLUMNS))
     return spark.read.parquet(path)

@@ -231,7 +231,8 @@ actions AS (
     FROM action_recommendation
     WHERE upper(trim(action_status)) <> 'OPEN' OR action_status IS NULL
     UNION ALL
-    SELECT (SELECT coalesce(max(action_id), 0) FROM action_recommendation)
+    SELECT (SELECT coalesce(max(action_id), 0) FROM action_recommendation
+            WHERE coalesce(upper(trim(action_status)), '') <> 'OPEN')
                + row_number() OVER (ORDER BY substr(md5(lot_id), 1, 3), lot_id, action_rank) AS action_id,
         lot_id, action_rank, action_name, target, priority, expected_effect,
         responsible_department, action_status, created_at

@@ -64,7 +64,7 @@ SHAP_COLUMNS = ["equipment_id", "lot_id", "start_time", "failure_probability", "
 
 def dataset_of(ws: Workspace) -> DataFrame:
     """The feature dataset, written once as a stage: every model query reads it several times."""
-    return ws.stage(features.maintenance_dataset(ws.lot_trend))
+    return write_stage(ws.spark, features.maintenance_dataset(ws.lot_trend))
 
 
 def stored_csv(spark: SparkSession, base: str, name: str, rows: DataFrame, out: str | None = None) -> DataFrame:
@@ -75,22 +75,22 @@ def stored_csv(spark: SparkSession, base: str, name: str, rows: DataFrame, out:
 
 def maintenance_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Rolling five-lot features of six signals per tool and the ten-lot failure label; also stored as CSV."""
-    return stored_csv(spark, base, "maintenance_dataset", dataset_of(Workspace(spark, base)), out)
+    return stored_csv(spark, base, "maintenance_dataset", dataset_of(Workspace(spark, base, written=["sensor_means"])), out)
 
 
 def latest_feature_rows(spark: SparkSession, base: str) -> DataFrame:
     """The newest feature-complete lot of each tool."""
-    return features.latest_feature_rows(dataset_of(Workspace(spark, base)))
+    return features.latest_feature_rows(dataset_of(Workspace(spark, base, written=["sensor_means"])))
 
 
 def label_summary(spark: SparkSession, base: str) -> DataFrame:
     """Label balance per tool and mean lots to the next failure."""
-    return features.label_summary(dataset_of(Workspace(spark, base)))
+    return features.label_summary(dataset_of(Workspace(spark, base, written=["sensor_means"])))
 
 
 def stratified_split(spark: SparkSession, base: str, seed: int = model.SEED) -> DataFrame:
     """Reproducible 80/20 TRAIN/TEST split that keeps the label balance."""
-    ds = dataset_of(Workspace(spark, base))
+    ds = dataset_of(Workspace(spark, base, written=["sensor_means"]))
     return model.stratified_split(ds, seed=seed).select("lot_id", LABEL, "split")
 
 
@@ -153,7 +153,7 @@ def fit_forest(spark: SparkSession, base: str, seed: int = model.SEED, **setting
     if key in _FITTED:
         return _FITTED[key]
     ensure_checkpoint_dir(spark)
-    ds = dataset_of(Workspace(spark, base))
+    ds = dataset_of(Workspace(spark, base, written=["sensor_means"]))
     split = write_stage(spark, model.stratified_split(ds, seed=seed))
     trained = model.train_forest(split.where(F.col("split") == "TRAIN"), seed=seed, **settings)
     # a folder for each application, input and setting, so that no model replaces another
@@ -346,7 +346,7 @@ def maintenance_brief(spark: SparkSession, base: str) -> DataFrame:
 # ---- evaluation with the stand-in score ---------------------------------------------------
 
 def stand_in_scored(spark: SparkSession, base: str) -> DataFrame:
-    ds = dataset_of(Workspace(spark, base))
+    ds = dataset_of(Workspace(spark, base, written=["sensor_means"]))
     return ds.select("lot_id", LABEL, model.stand_in_probability(ds).alias("p"))
 
 
@@ -367,7 +367,7 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Tools ordered by stand-in risk level and probability."""
-    latest = features.latest_feature_rows(dataset_of(Workspace(spark, base)))
+    latest = features.latest_feature_rows(dataset_of(Workspace(spark, base, written=["sensor_means"])))
     return model.risk_ranking(latest)
 
 
@@ -400,8 +400,8 @@ def time_ordered_evaluation(spark: SparkSession, base: str, train_share: float =
     training row whose ten-lot label horizon reaches the cut is left out.
     """
     ensure_checkpoint_dir(spark)
-    ws = Workspace(spark, base)
-    rows = ws.stage(features.rolling_features(ws.lot_trend))
+    ws = Workspace(spark, base, written=["sensor_means"])
+    rows = write_stage(spark, features.rolling_features(ws.lot_trend))
     marked = rows.withColumn("_cut", cut_time(rows, train_share)).withColumn(
         "split", F.when(F.col("start_time") < F.col("_cut"), "TRAIN").otherwise("TEST"))
     marked = write_stage(spark, marked)

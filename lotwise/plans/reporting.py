@@ -9,6 +9,11 @@ from ..operators import marts
 from ..workspace import Workspace
 
 
+# Stages that a lot summary and a tool summary read several times.
+DIAGNOSED = ["anomalies"]
+PROFILED = ["sensor_means", "anomalies"]
+
+
 def summary_of(ws: Workspace) -> DataFrame:
     return marts.lot_analysis_summary(ws.table("lot_history"), ws.quality, ws.severity, ws.causes,
                                       ws.open_actions)
@@ -18,9 +23,9 @@ def equipment_summary_of(ws: Workspace) -> DataFrame:
     return marts.equipment_summary(ws.profile, ws.severity, ws.anomalies)
 
 
-def focus_of(ws: Workspace) -> DataFrame:
-    recent = marts.recent_lot_summary(summary_of(ws), ws.quality, ws.actions, 12)
-    return marts.focus_lot(recent)
+def recent_of(ws: Workspace, limit: int = 12, equipment_id: str | None = None) -> DataFrame:
+    ws = ws.newest(limit, equipment_id, having=["quality_result"])
+    return marts.recent_lot_summary(summary_of(ws), ws.quality, ws.actions, limit)
 
 
 def busiest_tool(lot_history: DataFrame) -> Column:
@@ -31,49 +36,49 @@ def busiest_tool(lot_history: DataFrame) -> Column:
 
 def lot_analysis_summary(spark: SparkSession, base: str) -> DataFrame:
     """Every inspected lot with its diagnosis counts and top cause and action."""
-    return summary_of(Workspace(spark, base)).select(*marts.SUMMARY_COLUMNS)
+    return summary_of(Workspace(spark, base, written=DIAGNOSED)).select(*marts.SUMMARY_COLUMNS)
 
 
 def recent_lot_summary(spark: SparkSession, base: str, limit: int = 12,
                        equipment_id: str | None = None) -> DataFrame:
     """The newest inspected lots, fleet-wide or for one tool."""
-    ws = Workspace(spark, base)
-    return marts.recent_lot_summary(summary_of(ws), ws.quality, ws.actions, limit, equipment_id)
+    return recent_of(Workspace(spark, base, written=DIAGNOSED), limit, equipment_id)
 
 
 def focus_lot(spark: SparkSession, base: str) -> DataFrame:
     """The one lot a report should discuss first."""
-    return focus_of(Workspace(spark, base))
+    return marts.focus_lot(recent_of(Workspace(spark, base, written=DIAGNOSED)))
 
 
 def equipment_drilldown(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """Newest lots, causes and open actions of one tool (default: the busiest tool)."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=DIAGNOSED)
     tool = F.lit(equipment_id) if equipment_id is not None else busiest_tool(ws.table("lot_history"))
+    ws = ws.for_tool(tool)
     return marts.equipment_drilldown(tool, ws.table("lot_history"), summary_of(ws), ws.causes,
                                      ws.open_actions)
 
 
 def analysis_chain_check(spark: SparkSession, base: str) -> DataFrame:
     """Counts of lots whose diagnosis chain is broken, one row per check."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=DIAGNOSED)
     return marts.analysis_chain_check(ws.anomalies, ws.causes, ws.open_actions)
 
 
 def overall_kpis(spark: SparkSession, base: str) -> DataFrame:
     """One-row fleet health summary."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=DIAGNOSED)
     return marts.overall_kpis(summary_of(ws), ws.quality, ws.actions)
 
 
 def equipment_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per tool quality, sensor levels, failures and anomalies over gradable lots."""
-    return equipment_summary_of(Workspace(spark, base))
+    return equipment_summary_of(Workspace(spark, base, written=PROFILED))
 
 
 def equipment_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per tool audit over inspected lots, samples not required."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=DIAGNOSED)
     return marts.equipment_audit(ws.table("lot_history"), ws.quality, ws.severity, ws.anomalies)
 
 
@@ -83,9 +88,9 @@ def equipment_quality(spark: SparkSession, base: str) -> DataFrame:
     return marts.equipment_quality(ws.table("lot_history"), ws.quality)
 
 
-def anomaly_distribution(spark: SparkSession, base: str) -> DataFrame:
+def anomaly_distribution(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """Anomalies per severity, worst first."""
-    return marts.anomaly_distribution(Workspace(spark, base).anomalies)
+    return marts.anomaly_distribution(Workspace(spark, base).for_tool(equipment_id).anomalies)
 
 
 def anomalies_by_equipment(spark: SparkSession, base: str) -> DataFrame:
@@ -101,51 +106,52 @@ def primary_causes_by_equipment(spark: SparkSession, base: str) -> DataFrame:
 
 def actions_by_priority(spark: SparkSession, base: str) -> DataFrame:
     """Open actions per priority, most urgent first."""
-    return marts.actions_by_priority(Workspace(spark, base).open_actions)
+    return marts.actions_by_priority(Workspace(spark, base, written=DIAGNOSED).open_actions)
 
 
 def analysis_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Lots at each stage of the diagnosis."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=DIAGNOSED)
     return marts.analysis_funnel(summary_of(ws), ws.anomalies, ws.causes, ws.open_actions)
 
 
 def worst_equipment(spark: SparkSession, base: str) -> DataFrame:
     """The tool that most needs attention."""
-    return marts.worst_equipment(equipment_summary_of(Workspace(spark, base)))
+    return marts.worst_equipment(equipment_summary_of(Workspace(spark, base, written=PROFILED)))
 
 
-def top_anomaly_parameters(spark: SparkSession, base: str) -> DataFrame:
+def top_anomaly_parameters(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """The five most often abnormal parameters."""
-    return marts.top_anomaly_parameters(Workspace(spark, base).anomalies)
+    return marts.top_anomaly_parameters(Workspace(spark, base).for_tool(equipment_id).anomalies)
 
 
-def top_root_causes(spark: SparkSession, base: str) -> DataFrame:
+def top_root_causes(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """Cause league table."""
-    return marts.top_root_causes(Workspace(spark, base).causes)
+    return marts.top_root_causes(Workspace(spark, base).for_tool(equipment_id).causes)
 
 
-def frequent_causes(spark: SparkSession, base: str) -> DataFrame:
+def frequent_causes(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """The ten most frequent ranked causes."""
-    return marts.frequent_causes(Workspace(spark, base).causes)
+    return marts.frequent_causes(Workspace(spark, base).for_tool(equipment_id).causes)
 
 
-def top_actions(spark: SparkSession, base: str) -> DataFrame:
+def top_actions(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """League table of open actions by name, target and owner."""
-    return marts.top_actions(Workspace(spark, base).open_actions)
+    return marts.top_actions(Workspace(spark, base, written=DIAGNOSED).for_tool(equipment_id).open_actions)
 
 
-def frequent_actions(spark: SparkSession, base: str) -> DataFrame:
+def frequent_actions(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """The ten most frequent open action names."""
-    return marts.frequent_actions(Workspace(spark, base).open_actions)
+    return marts.frequent_actions(Workspace(spark, base, written=DIAGNOSED).for_tool(equipment_id).open_actions)
 
 
 def executive_brief(spark: SparkSession, base: str) -> DataFrame:
     """One-row executive summary."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=PROFILED)
     kpis = marts.overall_kpis(summary_of(ws), ws.quality, ws.actions)
     worst = marts.worst_equipment(equipment_summary_of(ws))
-    return marts.executive_brief(kpis, worst, focus_of(ws))
+    recent = marts.recent_lot_summary(summary_of(ws), ws.quality, ws.actions, 12)
+    return marts.executive_brief(kpis, worst, marts.focus_lot(recent))
 
 
 def equipment_scope(spark: SparkSession, base: str) -> DataFrame:
@@ -156,10 +162,10 @@ def equipment_scope(spark: SparkSession, base: str) -> DataFrame:
 
 def lot_trend(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
     """Lot-level time series with quality, process, sensor means and severity."""
-    return Workspace(spark, base).trend(equipment_id)
+    return Workspace(spark, base, written=["sensor_means"]).for_tool(equipment_id).lot_trend
 
 
 def equipment_rankings(spark: SparkSession, base: str) -> DataFrame:
     """League tables of causes, open actions and severities for each tool."""
-    ws = Workspace(spark, base)
+    ws = Workspace(spark, base, written=DIAGNOSED)
     return marts.equipment_rankings(ws.anomalies, ws.causes, ws.open_actions, ws.table("lot_history"))

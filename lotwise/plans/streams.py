@@ -80,7 +80,7 @@ def _workspace_for_lots(spark: SparkSession, base: str, acc, lots: DataFrame) ->
     frames = {t: acc[t].join(lots, "lot_id", "left_semi") for t in LOT_FACTS}
     frames["recipe_master"] = acc["recipe_master"]
     frames["process_limit"] = read_table(spark, base, "process_limit")
-    return Workspace(spark, tables=tables_from_frames(spark, frames))
+    return Workspace(spark, tables=tables_from_frames(spark, frames), written=["sensor_means"])
 
 
 def anomaly_refresh(spark: SparkSession, base: str, out: str) -> KeyedRefresh:

@@ -6,15 +6,15 @@ every consumer. Inside one query Spark then sees identical sub-plans and
 reuses their exchanges, so, for example, a mart that reads the anomaly table
 three times computes it once.
 
-Two stages are read by nearly every consumer: the per-lot sensor means (the
-aggregate of the largest table) and the anomaly table (input of severities,
-causes, actions and marts). They are written once as Parquet under the
-shared checkpoint folder and read back (``materialize``, on by default).
-Differently pruned consumers of one stage never share an exchange, so
-without this each consumer would recompute the stage from the raw facts; a
-written stage is scanned instead, and its lineage no longer reaches back to
-the facts when an executor is lost. Lot-grain stages derived from them are
-cheap to recompute and stay lazy.
+Every stage is lazy, so filters, limits and column pruning reach the scans.
+Queries that read the per-lot sensor means or the anomaly table several times
+name them in ``written``: such a stage is written once as Parquet under the
+shared checkpoint folder and scanned by each reader. Differently pruned readers
+never share an exchange, so each would otherwise aggregate the raw facts again.
+
+``for_lots`` gives the same analysis of some lots only. Their facts are picked
+before anything is aggregated, so a chart of the newest 60 lots does not pay for
+the whole history.
 
 Rule tables (limits, cause rules, action templates) default to the tables in
 the same folder; pass other DataFrames to run what-if rule sets.
@@ -25,7 +25,7 @@ from __future__ import annotations
 import atexit
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 
 from .operators import detect, diagnose, prepare, recommend
 from .session import scratch_dir
-from .sources.tables import Tables
+from .sources.schemas import SCHEMAS
+from .sources.tables import Tables, tables_from_frames
 
 
 def as_of_time(quality_result: DataFrame) -> Column:
@@ -42,6 +43,9 @@ def as_of_time(quality_result: DataFrame) -> Column:
     return quality_result.select(F.max("inspected_at")).scalar()
 
 
+# Tables with rows of a lot.
+LOT_TABLES = ["lot_history", "process_condition", "quality_result", "sensor_history", "action_recommendation"]
+
 _PINNED: dict[str, dict[str, DataFrame]] = {}
 _STAGE_ROOTS: dict[str, tuple] = {}
 
@@ -102,20 +106,57 @@ class Workspace:
     def __init__(self, spark: SparkSession, base: str | None = None, *,
                  tables: Tables | None = None, run_time=None,
                  limits: DataFrame | None = None, cause_rule: DataFrame | None = None,
-                 action_template: DataFrame | None = None, materialize: bool = True):
+                 action_template: DataFrame | None = None, written: Collection[str] = ()):
         self.spark = spark
-        self.materialize = materialize
+        self.written = written
         self.tables = tables if tables is not None else Tables(spark, base)
         self._run_time = run_time
         self._limits = limits
         self._cause_rule = cause_rule
         self._action_template = action_template
-        for stage, frame in _PINNED.get(base, {}).items():
-            self.__dict__[stage] = frame
+        self._pinned = _PINNED.get(base, {})
+        self.__dict__.update(self._pinned)
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        return write_stage(self.spark, df) if name in self.written else df
+
+    # ---- scope ------------------------------------------------------------------------------
+    def for_lots(self, lots: DataFrame) -> Workspace:
+        """The same analysis of these lots only; ``lots`` has a lot_id column."""
+        keep = lots.select("lot_id")
+
+        def only(df: DataFrame) -> DataFrame:
+            return df.join(keep, "lot_id", "left_semi").select(df.columns)
+
+        facts = {t: only(self.table(t)) for t in LOT_TABLES}
+        others = {t: self.table(t) for t in SCHEMAS if t not in facts}
+        scope = Workspace(self.spark, tables=tables_from_frames(self.spark, facts | others),
+                          run_time=self.run_time, limits=self._limits, cause_rule=self._cause_rule,
+                          action_template=self._action_template, written=self.written)
+        scope._pinned = {name: only(frame) for name, frame in self._pinned.items()}
+        scope.__dict__.update(scope._pinned)
+        return scope
+
+    def for_tool(self, equipment_id: str | Column | None) -> Workspace:
+        """The same analysis of one tool's lots; None keeps the whole fleet."""
+        if equipment_id is None:
+            return self
+        return self.for_lots(self.table("lot_history").where(F.col("equipment_id") == equipment_id))
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        """A shared stage: written once as Parquet under the checkpoint folder and read back."""
-        return write_stage(self.spark, df) if self.materialize else df
+    def newest(self, n: int, equipment_id: str | None = None,
+               having: Collection[str] = ("process_condition", "quality_result", "sensor_history")) -> Workspace:
+        """The same analysis of the ``n`` newest lots that have rows in all the tables ``having``.
+
+        Only lot ids and start times are read to choose them.
+        """
+        if not isinstance(n, int) or n <= 0:
+            raise ValueError("the number of lots must be a positive integer")
+        lots = self.table("lot_history").select("lot_id", "equipment_id", "start_time")
+        if equipment_id is not None:
+            lots = lots.where(F.col("equipment_id") == equipment_id)
+        for name in having:
+            lots = lots.join(self.table(name).select("lot_id").distinct(), "lot_id", "left_semi")
+        return self.for_lots(lots.orderBy(F.desc("start_time"), F.desc("lot_id")).limit(n))
 
     # ---- inputs -----------------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -153,7 +194,7 @@ class Workspace:
 
     @cached_property
     def sensor_means(self) -> DataFrame:
-        return self.stage(prepare.sensor_lot_average(self.samples))
+        return self._stage("sensor_means", prepare.sensor_means(self.samples))
 
     @cached_property
     def quality(self) -> DataFrame:
@@ -175,7 +216,7 @@ class Workspace:
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return self.stage(detect.detect_anomalies(self.grades, self.run_time))
+        return self._stage("anomalies", detect.detect_anomalies(self.grades, self.run_time))
 
     @cached_property
     def severity(self) -> DataFrame:
@@ -207,13 +248,15 @@ class Workspace:
         return self.actions.where(F.upper(F.trim("action_status")) == "OPEN")
 
     # ---- time series ------------------------------------------------------------------------
-    def trend(self, equipment_id: str | None = None) -> DataFrame:
-        if equipment_id is None:
-            return self.lot_trend
-        return prepare.lot_trend(self.table("lot_history"), self.process, self.quality,
-                                 self.sensor_means, self.severity, equipment_id)
+    @property
+    def signal_trend(self) -> DataFrame:
+        """The lot trend without severity, so without any grading."""
+        if "lot_trend" in self.__dict__:
+            return self.lot_trend.drop("severity")
+        return prepare.signal_trend(self.table("lot_history"), self.process, self.quality, self.sensor_means)
 
     @cached_property
     def lot_trend(self) -> DataFrame:
-        return prepare.lot_trend(self.table("lot_history"), self.process, self.quality,
-                                 self.sensor_means, self.severity)
+        return prepare.lot_trend(
+            prepare.signal_trend(self.table("lot_history"), self.process, self.quality, self.sensor_means),
+            self.severity)

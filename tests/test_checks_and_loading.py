@@ -36,13 +36,14 @@ def test_matches_reference_sql(spark, request, folder, mod, sql, name):
 def test_planted_defects_are_found(spark):
     # made-up rows for the test: a repeated key, a bad code, an orphan, a negative count
     lots = spark.createDataFrame(
-        [("L1", "T1", "R1", "C1", "PASS"), ("L1", "T1", "R1", "C1", "pass"), ("L2", "TX", "R1", "C1", "HOLD")],
-        "lot_id string, equipment_id string, recipe_id string, chemical_lot_id string, lot_status string")
+        [("L1", "T1", "R1", "C1", "PASS", 1), ("L1", "T1", "R1", "C1", "pass", None),
+         ("L2", "TX", "R1", "C1", "HOLD", None)],
+        "lot_id string, equipment_id string, recipe_id string, chemical_lot_id string, lot_status string, end_time int")
     tools = spark.createDataFrame([("T1",)], "equipment_id string")
     dup = quality.duplicate_keys(lots, "lot_history", "lot_id").first()
     assert dup.violations == 1
-    bad = quality.bad_enum(lots, "lot_history", "lot_status", ["PASS", "HOLD", "FAIL"]).first()
-    assert bad.violations == 1
+    bad = {(r.column_name, r.rule): r.violations for r in quality.bad_values(lots, "lot_history").collect()}
+    assert bad == {("lot_status", "BAD_ENUM"): 1, ("end_time", "NULL_REQUIRED"): 2}
     orphan = quality.orphans(lots, "lot_history", "equipment_id", tools, "equipment_id").first()
     assert orphan.violations == 1
     q = spark.createDataFrame([(1, "L1", -1, 0, 0, 0, 0.1, 99.0, "PASS"), (2, "L2", 1, 0, 0, 0, 0.1, 100.4, "Hold ")],

@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from lotwise import workspace
+from lotwise.operators import marts
 from lotwise.operators.prepare import distinct_samples, sensor_lot_average
+from lotwise.plans import reporting, spc
 from lotwise.sources.tables import Tables
 
 
@@ -40,3 +44,23 @@ def test_lot_filter_reaches_the_sensor_scan(spark, small, capsys):
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert any(f"EqualTo(lot_id,{one_lot})" in p for p in pushed), plan
     assert means.count() == 1
+
+
+def test_control_limits_are_lazy_and_read_no_grading(spark, small, capsys, monkeypatch):
+    """Building the query starts no job; the newest lots are chosen before sensor values are averaged."""
+    monkeypatch.setattr(workspace, "write_stage", lambda *_: pytest.fail("a stage was written"))
+    spark.sparkContext.setJobGroup("lazy", "build only")
+    found = spc.spc_control_limits(spark, small)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lazy")
+    plan = _formatted(found, capsys)
+    assert "critical_min" not in plan and "recipe_master" not in plan
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_league_of_a_tool_equals_the_league_of_its_lots(spark, small):
+    ws = workspace.Workspace(spark, small)
+    own = ws.table("lot_history").where("equipment_id = 'WCT-0107'").select("lot_id")
+    causes = marts.top_root_causes(ws.causes.join(own, "lot_id", "left_semi")).collect()
+    assert causes and reporting.top_root_causes(spark, small, "WCT-0107").collect() == causes
+    actions = marts.top_actions(ws.open_actions.join(own, "lot_id", "left_semi")).collect()
+    assert actions and reporting.top_actions(spark, small, "WCT-0107").collect() == actions
