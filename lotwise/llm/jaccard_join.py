@@ -13,8 +13,9 @@ least 0.8. The result names each document's connected component. No link is lost
    the upper corner of a tree node bounds it for all points below.
 4. Each document proposes its best partners of other components, and the exact sets
    decide. Components merge and the step repeats, with more partners each time, until
-   no pair within the bound is left untried between different components. So a large group of copies needs few
-   pairs, not all of them.
+   no pair within the bound is left untried between different components. Hashes whose documents
+   are all of one component are left out before texts move, so a large group of copies
+   needs few pairs, not all of them.
 
 Texts without words, and nulls, are empty and link with nothing; a text of fewer than
 five words is one shingle. Letters A to Z compare in lower case.
@@ -39,6 +40,8 @@ GROUPS = 256
 _COARSE = 32
 PERCENT = 80
 _LEAF = 32
+# documents of one hash that an early round compares at once
+BLOCK = 4096
 
 
 def _sets(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -173,8 +176,8 @@ def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
     rest: pa.Table | None = None
 
     def handle(table: pa.Table) -> None:
-        hashes = table["hash"].to_numpy()
-        cuts = np.flatnonzero(np.diff(hashes)) + 1
+        hashes, blocks = table["hash"].to_numpy(), table["block"].to_numpy()
+        cuts = np.flatnonzero((np.diff(hashes) != 0) | (np.diff(blocks) != 0)) + 1
         ids, sizes, comps = (table[c].to_numpy() for c in ("doc_id", "n", "component"))
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(hashes)]):
             if b - a > 1 and (comps[a:b] != comps[a]).any():
@@ -222,10 +225,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # two rounds at a few hashes merge most copies, then rounds at all hashes find every link
     most, hashes = 4, F.slice(meeting, 1, 3)
     while True:
-        rows = (points.join(state, "doc_id")
-                .select(F.explode(hashes if most < 64 else meeting).alias("hash"), "doc_id", size.cast("long").alias("n"), "component",
-                        "point", "tried"))
-        pairs = (rows.repartition("hash").sortWithinPartitions("hash")
+        met = points.join(state, "doc_id").select(
+            "doc_id", "component", F.explode(hashes if most < 64 else meeting).alias("hash"))
+        # where all documents are of one component there is nothing left to join
+        mixed = (met.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("n_docs"))
+                 .where("low < high").select("hash", "n_docs"))
+        # early rounds only merge copies, so a crowded hash is cut into blocks, other ones each round
+        block = F.pmod(F.xxhash64("doc_id", F.lit(most)), F.ceil(F.col("n_docs") / BLOCK)) if most < 64 else F.lit(0)
+        places = (met.join(mixed, "hash").groupBy("doc_id")
+                  .agg(F.collect_list(F.struct("hash", block.cast("long").alias("block"))).alias("places")))
+        rows = (points.join(state, "doc_id").join(places, "doc_id")
+                .select(F.inline("places"), "doc_id", size.cast("long").alias("n"), "component", "point", "tried"))
+        pairs = (rows.repartition("hash", "block").sortWithinPartitions("hash", "block")
                  .mapInArrow(partial(_meet, most=most), "a long, b long").distinct())
         x = points.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
         y = points.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
