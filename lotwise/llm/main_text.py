@@ -52,6 +52,15 @@ _PARTS = frozenset("nav navbar menu header masthead footer sidebar aside banner
 _TITLED = frozenset("article post entry content story".split())
 _ARTICLE = frozenset(["article", "main"])
 _VOID = frozenset(["br", "hr"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that may lack an end tag, and headings: which open ones the next of the kind ends.
+_ENDS = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+         "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "tr": frozenset(["tr", "caption"]),
+         "option": frozenset(["option"]), **dict.fromkeys(_HEADINGS, _HEADINGS)}
+#: Blocks that don't end an open paragraph.
+_IN_PARAGRAPH = frozenset("br button select option".split())
+#: Containers whose content can't end an element around them.
+_CLOSED = _CONTAINERS - {"div", "form"}
 
 
 def _declares(words: list[str]) -> bool:
@@ -94,6 +103,15 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
                 out.append((path, article, text))
             held.clear()
 
+    def leave(tags: frozenset[str], container: bool) -> None:
+        """Leave the innermost open element of these; only containers end from inside closed ones."""
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth][0] in tags:
+                del stack[depth:]
+                break
+            if not container and stack[depth][0] in _CLOSED:
+                break
+
     while m := _TOKEN.search(page, at):
         if m.start() > at:
             held.append(page[at:m.start()])
@@ -107,21 +125,22 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
         if tag not in _BLOCKS and tag not in _FURNITURE:
             continue
         close()
-        if tag in _VOID or tag not in _CONTAINERS and tag not in _FURNITURE and not m[3]:
-            continue
+        container = tag in _CONTAINERS or tag in _FURNITURE
         if m[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
-        elif not m[3].endswith("/"):
-            names, furniture = _declared(m[3])
+            leave(_ENDS.get(tag) or frozenset([tag]), container)
+            continue
+        if stack[-1][0] == "p" and tag not in _IN_PARAGRAPH:
+            stack.pop()
+        if tag in _ENDS:
+            leave(_ENDS[tag], False)
+        if tag not in _VOID and not m[3].endswith("/"):
+            names, furniture = _declared(m[3]) if m[3] else ("", False)
             _, path, inside, article = stack[-1]
             # a header in an article holds its title
             furniture |= tag in _FURNITURE and not (tag == "header" and article)
-            if tag in _CONTAINERS or tag in _FURNITURE or furniture:
-                furniture &= tag not in ("html", "body", *_ARTICLE)
-                stack.append((tag, f"{path}/{tag}{names}", inside or furniture, article or tag in _ARTICLE))
+            furniture &= tag not in ("html", "body", *_ARTICLE)
+            stack.append((tag, f"{path}/{tag}{names}" if container else path, inside or furniture,
+                          article or tag in _ARTICLE))
     held.append(page[at:])
     close()
     return out
