@@ -4,7 +4,8 @@ Each page is read into branches: containers (sections, lists, tables, divisions)
 by their path of tags and classes below the body. The branches of all pages of a host
 merge into one tree, whose nodes count the different contents and the different inner
 layouts seen there. A node whose contents and layouts hardly vary, measured by their
-entropy, is furniture of the site, and its branch is removed from every page.
+entropy, is furniture of the site, and its branch is removed from every page. Copies of
+a page count once, and a node that always holds all text of its pages stays.
 
 Branches that their element or class declares as furniture (menus, headers, footers,
 side bars, notices, adverts, forms, reader comments) go on any host, also on one with
@@ -166,7 +167,9 @@ def site_furniture(pages: DataFrame, min_pages: int = 8, min_importance: float =
                     content: dict[str, list[str]] = {}
                     layout: dict[str, list[str]] = {}
                     kept = set()
-                    for path, article, text in blocks(page):
+                    seen = blocks(page)
+                    whole = _digest("\n".join(f"{path} {text}" for path, _, text in seen))
+                    for path, article, text in seen:
                         steps = path.split("/")[1:]
                         for i in range(1, len(steps) + 1):
                             node = "/" + "/".join(steps[:i])
@@ -174,25 +177,26 @@ def site_furniture(pages: DataFrame, min_pages: int = 8, min_importance: float =
                             layout.setdefault(node, []).append("/".join(steps[i:]))
                             if article:
                                 kept.add(node)
-                    rows += [(host, n, _digest("\n".join(content[n])), _digest("\n".join(layout[n])))
+                    rows += [(host, n, _digest("\n".join(content[n])), _digest("\n".join(layout[n])), whole,
+                              len(content[n]) == len(seen))
                              for n in content if n not in kept]
                 if rows:
                     yield pa.record_batch([pa.array(c) for c in zip(*rows)],
-                                          names=["host", "path", "content", "layout"])
+                                          names=["host", "path", "content", "layout", "page", "all_text"])
 
     found = pages.select(_host().alias("host"), "html").mapInArrow(
-        nodes, "host string, path string, content long, layout long")
+        nodes, "host string, path string, content long, layout long, page long, all_text boolean").distinct()
 
     def entropy(kind: str) -> DataFrame:
         """Entropy of one side of the nodes, as a share of the most that so many pages can have."""
-        counts = found.groupBy("host", "path", kind).agg(F.count("*").alias("n"))
+        counts = found.groupBy("host", "path", kind).agg(F.count("*").alias("n"), F.min("all_text").alias("all_text"))
         return counts.groupBy("host", "path").agg(
-            F.sum("n").alias("pages"),
+            F.sum("n").alias("pages"), F.min("all_text").alias("all_text"),
             (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("bits")
-        ).select("host", "path", "pages", (F.col("bits") / F.log(F.greatest("pages", F.lit(2)))).alias(kind))
+        ).select("host", "path", "pages", "all_text", (F.col("bits") / F.log(F.greatest("pages", F.lit(2)))).alias(kind))
 
-    return (entropy("content").join(entropy("layout").drop("pages"), ["host", "path"])
-            .where((F.col("pages") >= min_pages) & (F.greatest("content", "layout") < min_importance))
+    return (entropy("content").join(entropy("layout").drop("pages", "all_text"), ["host", "path"])
+            .where(~F.col("all_text") & (F.col("pages") >= min_pages) & (F.greatest("content", "layout") < min_importance))
             .select("host", "path"))
 
 
