@@ -6,6 +6,8 @@ code and configuration files (``name = "a" + b``, ``"name": "a"``, ``name: a``)
 into name-literal pairs, follows names that were assigned earlier, and scores
 each literal by how sensitive the name is that it reaches and how random it
 looks. ``key = "9fQ..."`` followed by ``client_secret = key`` marks the literal.
+A quoted value given directly to a password, secret, token or key is secret up to its
+closing quote, whatever characters it has, so passphrases are found whole.
 
 Spans are code point offsets, end exclusive, sorted by start and then by kind in
 the order of ``KINDS``. Null and empty texts have none. A result column replaces
@@ -27,6 +29,8 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
+_QUOTED = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+                     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
@@ -109,16 +113,22 @@ def find_spans(text: str | None) -> list[dict]:
     """All secret spans of one text, in order."""
     if not text:
         return []
-    spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    assigned = [m for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in assigned]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     extra = []
     if "=" in text or ":" in text:
-        # what the patterns cover already isn't reported twice
-        extra = [("literal", a, b) for a, b in assigned_literals(text)
-                 if not any(s < b and a < e for _, s, e in spans)]
+        begun = {m.start(2) for m in assigned}
+        quoted = [m.span(m.lastindex) for m in _QUOTED.finditer(text)]
+        # after "token: " the quote ends a string, and code follows
+        quoted = [(a, b) for a, b in quoted
+                  if a in begun or b - a >= 6 and text[a] not in " \t,;:)]}+&" and not _PLACEHOLDER.search(text, a, b)]
+        # what one pattern covers wholly isn't reported twice
+        extra = [("literal", a, b) for a, b in {*quoted, *assigned_literals(text)}
+                 if not any(s <= a and b <= e for _, s, e in spans)]
     return [{"kind": k, "start": a, "end": b}
-            for k, a, b in sorted(spans + extra, key=lambda s: (s[1], KINDS.index(s[0])))]
+            for k, a, b in sorted(spans + extra, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))]
 
 
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:
