@@ -4,12 +4,17 @@ Every part of a document that could hold a benchmark item is cut into a window o
 that item's length and fingerprinted with SimHash over its weighted five-word
 shingles. A multi-index over fingerprint bytes finds all items within the Hamming
 radius: two fingerprints at most ``RADIUS`` bits apart have a byte that differs in at
-most ``RADIUS // 8`` bits. The exact weighted Jaccard similarity then decides.
-A shingle that several items share weighs less.
+most ``RADIUS // 8`` bits. An item that has enough of its shingles in the document is
+compared at each place where one of them puts it, whatever the fingerprints say.
+
+The exact Jaccard similarity then decides, weighted or not, whichever is higher. A
+shingle that several items of the benchmark share weighs less; items with the same
+words count as one, so listing an item again changes nothing.
 
 Windows start where a document has a shingle of an item. A window without one has
 similarity 0, so nothing is lost. The benchmark is held in blocks of a bounded number
-of items, with one pass over the documents for each.
+of items, with one pass over the documents for each; each pass also holds the shared
+shingles of the whole benchmark, 16 bytes for each.
 
 Words are compared in lower case (A to Z). Items of fewer than five words say too
 little to prove a leak and are ignored, as are null texts on both sides.
@@ -17,6 +22,7 @@ little to prove a leak and are ignored, as are null texts on both sides.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,10 +38,32 @@ RADIUS = 23
 _BYTES = np.arange(256, dtype=np.uint8)
 
 
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several different items have, sorted, and the weight of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch):
+                texts = Texts(part.column("text"), lower=True)
+                words = texts.word_hashes()
+                for a, b in zip(texts.first_word[:-1], texts.first_word[1:]):
+                    if b - a >= SIZE:
+                        runs = np.unique(windows(words[a:b], SIZE)).view(np.int64)
+                        item = hashlib.blake2b(words[a:b].tobytes(), digest_size=8).digest()
+                        yield pa.record_batch([pa.array(runs), pa.array([item] * len(runs), pa.binary())],
+                                              names=["shingle", "item"])
+
+    found = (items.select("text").mapInArrow(run, "shingle long, item binary").distinct()
+             .groupBy("shingle").count().where("count > 1").toArrow())
+    shingles = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], 1 / found["count"].to_numpy()[order]
+
+
 class ItemIndex:
     """Shingles and fingerprints of a block of benchmark items."""
 
-    def __init__(self, item_ids: list, texts: list[str | None]):
+    def __init__(self, item_ids: list, texts: list[str | None], shared: tuple[np.ndarray, np.ndarray]):
         held = Texts(pa.array(texts, pa.string()), lower=True)
         words = held.word_hashes()
         self.ids, self.sizes, self.runs = [], [], []
@@ -48,9 +76,8 @@ class ItemIndex:
         for i, runs in enumerate(self.runs):
             for offset, h in enumerate(runs.tolist()):
                 self.places[h].append((i, offset))
-        self._weight = {h: 1 / len({i for i, _ in at}) for h, at in self.places.items()}
+        self._shared, self._weight = shared
         self._sets = [set(runs.tolist()) for runs in self.runs]
-        self._mass = [sum(map(self._weight.__getitem__, s)) for s in self._sets]
         self._maybe = np.zeros(1 << 20, bool)
         self._maybe[[h >> 44 for h in self.places]] = True
         self._prints = np.array([self.fingerprint(s) for s in self._sets], np.uint64)
@@ -59,9 +86,21 @@ class ItemIndex:
         octets = self._prints.view(np.uint8).reshape(-1, 8)
         self._near = [[np.flatnonzero(near[v][octets[:, k]]) for v in range(256)] for k in range(8)]
 
+    def weights(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self._shared):
+            return np.ones(len(shingles))
+        at = np.searchsorted(self._shared, shingles).clip(max=len(self._shared) - 1)
+        return np.where(self._shared[at] == shingles, self._weight[at], 1.0)
+
+    def similarity(self, window: set[int], item: int) -> float:
+        """Jaccard similarity of a window and an item, weighted or not, whichever is higher."""
+        both, either = window & self._sets[item], window | self._sets[item]
+        mass = [self.weights(np.fromiter(x, np.uint64, len(x))).sum() for x in (both, either)]
+        return max(len(both) / len(either), float(mass[0] / mass[1]))
+
     def fingerprint(self, shingles: set[int]) -> int:
         h = np.array(sorted(shingles), np.uint64)
-        weight = np.array([self._weight.get(x, 1.0) for x in h.tolist()])
+        weight = self.weights(h)
         bits = np.unpackbits(h.view(np.uint8).reshape(-1, 8), axis=1).astype(np.float64)
         return int(np.packbits(weight @ (2 * bits - 1) > 0).view(np.uint64)[0])
 
@@ -72,30 +111,35 @@ class ItemIndex:
 
     def leaks(self, runs: np.ndarray, hits: np.ndarray, threshold: float) -> list[tuple]:
         """(item, similarity, first word, words) of the best window of each item in one text."""
-        spans = set()
+        spans: dict[tuple[int, int], set[int]] = defaultdict(set)
+        held: dict[int, set[int]] = defaultdict(set)
         for i, h in zip(hits.tolist(), runs[hits].tolist()):
             for item, offset in self.places[h]:
                 start = max(0, min(i - offset, len(runs) + SIZE - 1 - self.sizes[item]))
-                spans.add((start, self.sizes[item]))
+                spans[start, self.sizes[item]].add(item)
+                held[item].add(h)
+        # fewer of an item's shingles can't reach the threshold unweighted
+        enough = {i for i, found in held.items() if len(found) >= threshold * len(self._sets[i]) - 1e-9}
         best: dict[int, tuple] = {}
-        for start, size in sorted(spans):
+        for (start, size), items in sorted(spans.items()):
             window = set(runs[start:start + size - SIZE + 1].tolist())
             mark = np.array([self.fingerprint(window)], np.uint64)
             near = np.unique(np.concatenate([self._near[k][v] for k, v in enumerate(mark.view(np.uint8))]))
-            for i in near[np.bitwise_count(self._prints[near] ^ mark) <= RADIUS].tolist():
-                shared = sum(self._weight[h] for h in window & self._sets[i])
-                total = self._mass[i] + sum(self._weight.get(h, 1.0) for h in window - self._sets[i])
-                if shared >= threshold * total - 1e-9 and shared / total > best.get(i, (0, 0))[1]:
-                    best[i] = (self.ids[i], shared / total, start, size)
+            near = near[np.bitwise_count(self._prints[near] ^ mark) <= RADIUS]
+            for i in sorted((items & enough).union(near.tolist())):
+                alike = self.similarity(window, i)
+                if alike >= threshold - 1e-9 and alike > best.get(i, (0, 0))[1]:
+                    best[i] = (self.ids[i], alike, start, size)
         return [best[i] for i in sorted(best)]
 
 
 def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[ItemIndex]:
     held = benchmark.select("item_id", "text").where("text is not null")
     n = -(-held.count() // block_items)
+    shared = shared_shingles(held)
     for b in range(n):
         rows = held.where(F.pmod(F.xxhash64("text"), F.lit(n)) == b).orderBy("item_id", "text").collect()
-        yield ItemIndex([r.item_id for r in rows], [r.text for r in rows])
+        yield ItemIndex([r.item_id for r in rows], [r.text for r in rows], shared)
 
 
 def _scan(part: pa.RecordBatch, index: ItemIndex, threshold: float) -> Iterator[tuple[int, list[tuple]]]:
