@@ -2,7 +2,8 @@
 
 ``write_archives`` stores each page as one compressed record. Of pages with equal
 payloads, the one with the smallest id is a ``response``; the others are ``revisit``
-records that refer to it and hold no payload.
+records that refer to it and hold no payload. Pages that repeat an id are told apart
+by their payloads.
 
 ``read_archives`` cuts each archive into blocks. A task tries every place in its block
 that looks like the start of a record and reports the record with the place of its
@@ -93,8 +94,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     repeated = (ids.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                 .where("n > 1 and refers_to is not null").drop("n"))
     revisits = (ids.join(repeated, "sha1").where("page_id > refers_to")
-                .groupBy("page_id").agg(F.min("refers_to").alias("refers_to")))
-    marked = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+                .select("page_id", "sha1", "refers_to").distinct())
+    marked = (pages.select("page_id", "url", "html", F.sha1(payload).alias("sha1"))
+              .join(revisits, ["page_id", "sha1"], "left").drop("sha1"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
