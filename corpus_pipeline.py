@@ -25,10 +25,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id stay or go together; documents without an id stay.
+    Each row counts by itself, also if it repeats an id or has none; a row without an
+    id is kept only if no other of its group has one.
     """
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # the key is stored, as a repeated task could number its rows differently
+    keyed = write_stage(spark, docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = jaccard_join.near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    rows = groups.select(F.col("doc_id").alias("__row"), "component_id")
+    # a group of one keeps its row; only the others need a choice
+    several = rows.where("__row != component_id").select("component_id").distinct()
+    ranked = (rows.join(several, "component_id").join(keyed.select("__row", "doc_id"), "__row")
+              .withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")))
+    kept = ranked.groupBy("component_id").agg(F.min("rank")["__row"].alias("kept"))
+    gone = ranked.join(kept, "component_id").where("__row != kept").select("__row")
+    return keyed.join(gone, "__row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
