@@ -10,7 +10,8 @@ least 0.8. The result names each document's connected component. No link is lost
 3. Two linked sets share a hash among the smallest 20 % of either. Documents meet at
    each of these hashes. There, shingles hashed into groups give each document a point
    of group counts. The summed minima of two points bound the overlap of the sets, and
-   the upper corner of a tree node bounds it for all points below.
+   the upper corner of a tree node bounds it for all points below. A crowded hash is
+   cut into blocks by set size, and each pair of blocks that can link meets by itself.
 4. Each document proposes its best partners of other components, and the exact sets
    decide. Components merge and the step repeats, with more partners each time, until
    no pair within the bound is left untried between different components. So a large group of copies needs few
@@ -28,8 +29,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..workspace import write_stage
 from .components import connected_components
@@ -39,6 +41,8 @@ GROUPS = 256
 _COARSE = 32
 PERCENT = 80
 _LEAF = 32
+#: Documents of one block of a crowded hash; a task holds two blocks at a time.
+CROWD = 1 << 14
 
 
 def _sets(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -198,7 +202,42 @@ def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
         yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def crowded_blocks(spark: SparkSession, rows: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame] | None:
+    """Blocks of the hashes at which more than ``crowd`` rows (hash, n) meet, or None without any.
+
+    The first table places the sets of each size (hash, n, first, same), the second has
+    the pairs of blocks in which each block takes part (hash, block, cells).
+    """
+    big = write_stage(spark, rows.groupBy("hash").count().where(F.col("count") > crowd).select("hash"))
+    if big.isEmpty():
+        return None
+    below = Window.partitionBy("hash").orderBy("n")
+    places = write_stage(spark, rows.join(big, "hash").groupBy("hash", "n").agg(F.count("*").alias("same"))
+                         .select("hash", "n", (F.sum("same").over(below) - F.col("same")).alias("first"), "same"))
+    spread = F.sequence(F.floor(F.col("first") / crowd), F.floor((F.col("first") + F.col("same") - 1) / crowd))
+    ranges = (places.select("hash", "n", F.explode(spread).alias("block"))
+              .groupBy("hash", "block").agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    a, b = ranges.select("hash", F.col("block").alias("i"), "most"), ranges.select("hash", F.col("block").alias("j"), "least")
+    # sets whose sizes differ by more can't link
+    cells = a.join(b, "hash").where(f"i <= j and {PERCENT} * least <= 100 * most")
+    return places, write_stage(spark, cells.select(
+        "hash", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), F.struct("i", "j").alias("cell"))
+        .groupBy("hash", "block").agg(F.collect_list("cell").alias("cells")))
+
+
+def spread_crowds(rows: DataFrame, blocks: tuple[DataFrame, DataFrame] | None, crowd: int) -> DataFrame:
+    """The rows with a ``hash`` of its own for each pair of blocks; those of other hashes stay as they are."""
+    if blocks is None:
+        return rows
+    places, cells = blocks
+    at = F.col("first") + F.pmod(F.xxhash64("doc_id"), "same")
+    return (rows.join(places, ["hash", "n"], "left").withColumn("block", F.floor(at / crowd))
+            .join(cells, ["hash", "block"], "left").withColumn("cell", F.explode_outer("cells"))
+            .withColumn("hash", F.when(F.col("cell").isNull(), F.col("hash")).otherwise(F.xxhash64("hash", "cell")))
+            .select(rows.columns))
+
+
+def near_duplicates(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_shingles and component_id of every document."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -218,6 +257,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     size = F.size("shingles")
     # the smallest hashes of which linked sets share one
     meeting = F.slice("shingles", 1, (size - F.ceil(size * PERCENT / 100) + 1).cast("int"))
+    blocks = crowded_blocks(spark, points.select(F.explode(meeting).alias("hash"), size.cast("long").alias("n")), crowd)
     state = points.select("doc_id", F.col("doc_id").alias("component"), F.array().cast("array<long>").alias("tried"))
     # two rounds at a few hashes merge most copies, then rounds at all hashes find every link
     most, hashes = 4, F.slice(meeting, 1, 3)
@@ -225,7 +265,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows = (points.join(state, "doc_id")
                 .select(F.explode(hashes if most < 64 else meeting).alias("hash"), "doc_id", size.cast("long").alias("n"), "component",
                         "point", "tried"))
-        pairs = (rows.repartition("hash").sortWithinPartitions("hash")
+        pairs = (spread_crowds(rows, blocks, crowd).repartition("hash").sortWithinPartitions("hash")
                  .mapInArrow(partial(_meet, most=most), "a long, b long").distinct())
         x = points.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
         y = points.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
