@@ -67,7 +67,7 @@ class Encoder:
         cut = [self._keys(t) if t else [] for t in texts]
         new = set().union(*cut).difference(known)
         others = [p for p in new if p.__class__ is tuple]
-        after_newline = [p[1:] for p in new if p[0] == "\n"]
+        after_newline = [p[1:] for p in new if p.__class__ is str and p[0] == "\n"]
         self._learn_words([p for p in new if p.__class__ is str and p[0] != "\n"], " ", b"", "")
         self._learn_words(after_newline, "", self._newline.to_bytes(4, "little"), "\n")
         known.update(zip(others, [x.tobytes() for x in self._ids([p for (p,) in others])]))
