@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,13 @@ from .subwords import shared_encoder
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 INTERVAL = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
 PACK = pa.schema([
-    ("ids", pa.binary()), ("positions", pa.binary()),
-    ("turns", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("loss", INTERVAL),
-                                  ("attends", pa.list_(INTERVAL))]))),
+    ("ids", pa.binary()),
+    ("turns", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("position", pa.int32()),
+                                  ("loss", INTERVAL), ("attends", pa.list_(INTERVAL))]))),
     ("conversations", pa.list_(pa.struct([("conv_id", pa.int64()), ("last_turn", pa.int32())]))),
 ])
 _SPAN = "struct<start: int, stop: int>"
-PACK_DDL = (f"ids binary, positions binary, turns array<struct<start: int, stop: int, loss: {_SPAN}, "
+PACK_DDL = (f"ids binary, turns array<struct<start: int, stop: int, position: int, loss: {_SPAN}, "
             f"attends: array<{_SPAN}>>>, conversations array<struct<conv_id: long, last_turn: int>>")
 READ_DDL = "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long"
 _TOGETHER = 500
@@ -64,9 +65,7 @@ class Pack:
     def __init__(self):
         self.size = 0
         self.ids: list[bytes] = []
-        self.positions: list[np.ndarray] = []
         self.turns: list[dict] = []
-        self.depths: list[int] = []         # position after each turn
         self.members: list[dict] = []
         self.below: dict[tuple[int, bytes], int] = {}
 
@@ -82,33 +81,31 @@ class Pack:
         start, n = self.size, len(ids) // 4
         attends, position = [], 0
         if parent >= 0:
-            above, position = self.turns[parent], self.depths[parent]
+            above = self.turns[parent]
+            position = above["position"] + above["stop"] - above["start"]
             attends = [*above["attends"], {"start": above["start"], "stop": above["stop"]}]
             if len(attends) > 1 and attends[-2]["stop"] == attends[-1]["start"]:
                 attends[-2:] = [{"start": attends[-2]["start"], "stop": attends[-1]["stop"]}]
         # the mark that closes the turn follows the learnt text
         loss = {"start": start + text_at, "stop": start + n - 1} if learnt else None
-        self.turns.append({"start": start, "stop": start + n, "loss": loss, "attends": attends})
-        self.depths.append(position + n)
+        self.turns.append({"start": start, "stop": start + n, "position": position, "loss": loss, "attends": attends})
         self.ids.append(ids)
-        self.positions.append(np.arange(position, position + n, dtype="<u4"))
         self.size += n
         self.below[parent, ids] = len(self.turns) - 1
         return len(self.turns) - 1
 
     def row(self) -> pa.RecordBatch:
-        positions = b"".join(p.tobytes() for p in self.positions)
-        return pa.record_batch([[b"".join(self.ids)], [positions], [self.turns], [self.members]], schema=PACK)
+        return pa.record_batch([[b"".join(self.ids)], [self.turns], [self.members]], schema=PACK)
 
 
 def pack_conversations(conversations: DataFrame, tokenizer_json: str, max_tokens: int = 8192) -> DataFrame:
     """Token sequences of (conv_id, turns) rows; see ``conversations.gather``.
 
-    ``ids`` and ``positions`` are unsigned 32-bit numbers, one of each for a token. Every
-    entry of ``turns`` spans the tokens ``start`` to ``stop``. Besides the earlier tokens of
+    ``ids`` are unsigned 32-bit numbers. Every entry of ``turns`` spans the tokens ``start``
+    to ``stop``, whose position ids count up from ``position``. Besides the earlier tokens of
     their own turn, they attend to those of ``attends``. ``loss`` spans the text of an
-    assistant's turn, the only tokens to learn; it is null for others. ``conversations`` names each
-    member's last turn, -1 if it has none.
+    assistant's turn, the only tokens to learn; it is null for others. ``conversations``
+    names each member's last turn, -1 if it has none.
 
     A sequence is closed after it reaches ``max_tokens``, and the next one repeats the
     shared turns that it needs. No conversation is cut or left out, however long. Null
@@ -151,8 +148,20 @@ def control_ids(tokenizer_json: str) -> tuple[int, int]:
 
 
 @lru_cache(1)
-def _tokenizer(tokenizer_json: str) -> Tokenizer:
-    return Tokenizer.from_str(tokenizer_json)
+def token_bytes(tokenizer_json: str) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for; nothing for the two marks.
+
+    Such vocabularies write a byte as its Latin-1 character if that is visible, and the
+    others in order as the characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    letters = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
+    vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab()
+    table = [b""] * (len(vocabulary) + 2)
+    for token, i in vocabulary.items():
+        table[i] = bytes(letters[c] for c in token)
+    return table
 
 
 def read_packs(packs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -165,23 +174,22 @@ def read_packs(packs: DataFrame, tokenizer_json: str) -> DataFrame:
     rules = packs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _tokenizer(rules.value)
+        table = token_bytes(rules.value)
         opening = control_ids(rules.value)[0]
         for batch in batches:
             for at in range(batch.num_rows):
                 pack = batch.slice(at, 1).to_pylist()[0]
                 ids = np.frombuffer(pack["ids"], "<u4")
+                parts = [table[i] for i in ids.tolist()]
+                starts = np.flatnonzero(ids == opening)
+                stops = np.append(starts[1:], len(ids))
+                whole = [b"".join(parts[a:b]).decode() for a, b in zip(starts.tolist(), stops.tolist())]
                 learnt = np.zeros(len(ids), bool)
                 for turn in pack["turns"]:
                     if turn["loss"]:
                         learnt[turn["loss"]["start"]:turn["loss"]["stop"]] = True
-                starts = np.flatnonzero(ids == opening)
-                stops = np.append(starts[1:], len(ids))
-                # every turn is decoded once, and the learnt part of it by itself
-                whole = decoder.decode_batch([ids[a + 1:b - 1].tolist() for a, b in zip(starts, stops)],
-                                             skip_special_tokens=False)
-                masked = decoder.decode_batch([ids[a:b][learnt[a:b]].tolist() for a, b in zip(starts, stops)],
-                                              skip_special_tokens=False)
+                masked = [b"".join(compress(parts[a:b], learnt[a:b].tolist())).decode() if learnt[a:b].any() else ""
+                          for a, b in zip(starts.tolist(), stops.tolist())]
                 rows = []
                 for member in pack["conversations"]:
                     spans = []
@@ -189,10 +197,10 @@ def read_packs(packs: DataFrame, tokenizer_json: str) -> DataFrame:
                         last = pack["turns"][member["last_turn"]]
                         spans = [*last["attends"], last]
                     seen = [i for s in spans for i in range(*np.searchsorted(starts, (s["start"], s["stop"])))]
-                    parts = [whole[i].split("\n", 1) for i in seen]
+                    said = [whole[i].split("\n", 1) for i in seen]
                     rows.append({
                         "conv_id": member["conv_id"],
-                        "turns": [{"role": unescape_role(r), "text": unescape(t)} for r, t in parts],
+                        "turns": [{"role": unescape_role(r), "text": unescape(t)} for r, t in said],
                         "loss_text": "".join(unescape(masked[i]) for i in seen),
                         "formatted_chars": sum(len(whole[i]) + len(OPEN) + len(CLOSE) for i in seen)})
                 yield pa.RecordBatch.from_pylist(rows, schema=_READ)

@@ -113,13 +113,12 @@ def test_packed_chats_read_back(spark, talks, rules, max_tokens):
 
     # in every sequence a turn stands once, and positions go on from what it attends to
     for pack in packs.collect():
-        ids, positions = np.frombuffer(pack.ids, "<u4"), np.frombuffer(pack.positions, "<u4")
+        ids = np.frombuffer(pack.ids, "<u4")
         seen = set()
         for turn in pack.turns:
             before = [ids[a:b].tobytes() for a, b in turn.attends]
             seen.add((b"".join(before), ids[turn.start:turn.stop].tobytes()))
-            first = sum(b - a for a, b in turn.attends)
-            assert positions[turn.start:turn.stop].tolist() == list(range(first, first + turn.stop - turn.start))
+            assert turn.position == sum(b - a for a, b in turn.attends)
             assert all(b <= turn.start for _, b in turn.attends)
         assert len(seen) == len(pack.turns)
     packs.unpersist()
