@@ -46,3 +46,23 @@ best AS (
 )
 SELECT r.recipe_id, r.chemical_type, b.chemical_lot_id
 FROM recipe_master r LEFT JOIN best b ON b.chemical_type = r.chemical_type"""
+
+# alarm episodes: samples of a tool and alarm code less than 30 minutes apart
+ALARM_EPISODES_SQL = """
+WITH samples AS (
+  SELECT DISTINCT ON (sensor_id) *, CASE WHEN isnan(filter_differential_pressure) THEN NULL
+    ELSE filter_differential_pressure END AS pressure FROM sensor_history
+), alarms AS (
+  SELECT DISTINCT equipment_id, sensor_id, lot_id, measured_at, pressure,
+    unnest([CASE WHEN pressure >= 2.0 THEN 'DP_HIGH' END, nullif(upper(trim(alarm_code)), '')]) AS alarm_code FROM samples
+), begins AS (
+  SELECT *, coalesce(measured_at - lag(measured_at) OVER w >= INTERVAL 30 MINUTE, true)::INT AS begins
+  FROM alarms WHERE alarm_code IS NOT NULL
+  WINDOW w AS (PARTITION BY equipment_id, alarm_code ORDER BY measured_at, sensor_id)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY equipment_id, alarm_code ORDER BY measured_at, sensor_id) AS episode FROM begins
+)
+SELECT equipment_id, alarm_code, min(measured_at) AS first_at, max(measured_at) AS last_at, count(*) AS sample_count,
+  count(DISTINCT lot_id) AS lot_count, max(pressure) AS peak_filter_pressure
+FROM numbered GROUP BY equipment_id, alarm_code, episode
+"""

@@ -1,10 +1,11 @@
 """Streaming queries: alarm codes, lot grading and tool features kept current as rows arrive.
 
-Each query reads its tables as file streams and keeps a keyed result table
-current with ``streaming.keyed.KeyedRefresh``: the batch query of the same
-name is rerun, per micro-batch, only for the samples, lots or tools the batch
-touched. The functions below process everything available and return the
-result table; pass ``out`` and ``checkpoint`` to resume an earlier run.
+Each query reads its tables as file streams. Alarms and alarm episodes use Spark's keyed
+state and only append rows. Anomalies and features keep a keyed result table current with
+``streaming.keyed.KeyedRefresh``: the batch query of the same name is rerun, per
+micro-batch, only for the lots or tools the batch touched. The functions below process
+everything available and return the result table; pass ``out`` and ``checkpoint`` to
+resume an earlier run.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from ..operators import features, ingest
 from ..session import scratch_dir
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import read_table, tables_from_frames
+from ..streaming import episodes
 from ..streaming.keyed import KeyedRefresh, stream_path
 from ..workspace import Workspace
 
@@ -43,24 +45,39 @@ def _run(refresh: KeyedRefresh, checkpoint: str, columns: list[str]) -> DataFram
     return result.select(*columns) if result is not None else None
 
 
-def sensor_alarm_refresh(spark: SparkSession, base: str, out: str) -> KeyedRefresh:
-    def touched(batch, acc):
-        return batch["sensor_history"].select(F.col("sensor_id").alias("key"))
+def samples_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """Sensor samples as files arrive; ``files_per_batch`` bounds how many are read at a time."""
+    reader = spark.readStream.schema(SCHEMAS["sensor_history"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(base, "sensor_history"))
 
-    def compute(acc, keys):
-        return ingest.sensor_alarms(acc["sensor_history"].join(keys, "sensor_id", "left_semi"))
 
-    return KeyedRefresh(spark, _sources(base, ["sensor_history"]), "sensor_id", touched, compute,
-                        out)
+def append_all(changes: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run a stream over all that is there, appending its rows to ``out``, and read them back."""
+    path = os.path.join(out, "rows")
+    (changes.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return changes.sparkSession.read.schema(changes.schema).parquet(path)
 
 
 def stream_sensor_alarms(spark: SparkSession, base: str, out: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
-    """Alarm check of each distinct sample, kept current as samples stream in."""
+                         checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Alarm check of each distinct sample, appended once as samples stream in."""
     out, checkpoint = _folders(spark, "sensor_alarms", out, checkpoint)
-    cols = ["sensor_id", "lot_id", "equipment_id", "measured_at", "derived_alarm",
-            "recorded_alarm", "mismatch"]
-    return _run(sensor_alarm_refresh(spark, base, out), checkpoint, cols)
+    samples = samples_stream(spark, base, files_per_batch).dropDuplicates(["sensor_id"])
+    return append_all(ingest.alarm_rows(samples), out, checkpoint)
+
+
+def stream_alarm_episodes(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
+                          gap_minutes: float = 30, files_per_batch: int | None = None) -> DataFrame:
+    """Alarm samples of a tool less than ``gap_minutes`` apart, as one episode each.
+
+    Late samples extend or join episodes. Resume a stream with the gap it began with.
+    """
+    out, checkpoint = _folders(spark, "alarm_episodes", out, checkpoint)
+    changes = episodes.alarm_changes(samples_stream(spark, base, files_per_batch), gap_minutes)
+    return episodes.alarm_episodes(append_all(changes, out, checkpoint), gap_minutes)
 
 
 def _lots_of_recipes(batch, acc) -> DataFrame:

@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.plans import diagnosis, ingest, jobs, maintenance, streams
+from lotwise.plans import diagnosis, ingest, ingest_sql, jobs, maintenance, streams
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.sources.store import TableStore
+from lotwise.streaming.episodes import join_runs
 
-from .conftest import rows_of_spark
+from .conftest import assert_same_rows, duck_for, rows_of_spark
 
 STREAMED = ["lot_history", "process_condition", "sensor_history", "quality_result", "recipe_master",
             "process_limit"]
@@ -67,6 +68,31 @@ def test_stream_restart_equals_batch(spark, small, tmp_path, kind):
     assert got.count() == got.select(*key).distinct().count()
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_alarm_episodes_in_any_order_of_arrival(spark, odd, tmp_path, seed):
+    """Samples in random files, some sent twice, with a restart in between, equal one batch."""
+    rows = spark.read.schema(SCHEMAS["sensor_history"]).parquet(os.path.join(odd, "sensor_history.parquet"))
+    live, out, ck = (str(tmp_path / n) for n in ("live", "out", "ck"))
+    part = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(4))
+    for k in range(4):
+        arrived = rows.where(part == k).unionAll(rows.where((part == 0) & (F.lit(k) > 0)).limit(500))
+        arrived.coalesce(1).write.mode("append").parquet(os.path.join(live, "sensor_history.parquet"))
+        if k == 1:
+            streams.stream_alarm_episodes(spark, live, out, ck, files_per_batch=1)
+    got = streams.stream_alarm_episodes(spark, live, out, ck, files_per_batch=1)
+    assert_same_rows(got, duck_for(odd), ingest_sql.ALARM_EPISODES_SQL)
+
+
+def test_alarm_runs_join_and_split_at_the_gap():
+    def run(at, *lots, peak=None):
+        return {"first_at": at, "last_at": at, "samples": [at], "lots": list(lots), "peak": peak}
+
+    apart = join_runs([run(0, "a", peak=2.0), run(30), run(60, "b")], gap=30)
+    assert [r["first_at"] for r in apart] == [0, 30, 60]
+    (joined,) = join_runs([*apart, run(15, "a", peak=3.0), run(45)], gap=30)
+    assert joined == {"first_at": 0, "last_at": 60, "samples": [0, 15, 30, 45, 60], "lots": ["a", "b"], "peak": 3.0}
+
+
 def test_diagnosis_run_reruns_to_identical_tables(spark, odd, tmp_path):
     out = str(tmp_path / "w")
     first = jobs.diagnosis_run(spark, odd, out=out)
