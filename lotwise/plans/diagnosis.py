@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import detect, diagnose, prepare, recommend
+from ..operators import detect, diagnose, outliers, prepare, recommend
 from ..operators.detect import RULE_METHOD
 from ..operators.ingest import replace_method_rows
 from ..sources.schemas import ANOMALY_RESULT, ROOT_CAUSE_RESULT
 from ..sources.store import TableStore
-from ..workspace import Workspace
+from ..workspace import Workspace, write_stage
 from .ingest import default_out
 
 CAUSE_METHOD = "RULE_BASED_RCA"
@@ -62,6 +62,11 @@ def lot_severity(spark: SparkSession, base: str) -> DataFrame:
     return Workspace(spark, base).severity
 
 
+def lot_outliers(spark: SparkSession, base: str, trees: int = 200, sample: int = 256) -> DataFrame:
+    """How unusual each lot's measurements are together, learned without limits or labels."""
+    return outliers.lot_outliers(write_stage(spark, lot_profile(spark, base)), trees, sample)
+
+
 def cause_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every candidate cause of every abnormal lot, scored, before the cut-off."""
     return Workspace(spark, base).cause_scores.select(*diagnose.SCORE_COLUMNS)
@@ -91,12 +96,21 @@ def recommended_actions(spark: SparkSession, base: str, run_time=None) -> DataFr
     return ws.new_actions.select(*recommend.RECOMMENDED_COLUMNS)
 
 
+def store_actions(ws: Workspace, store: TableStore) -> DataFrame:
+    """Replace the stored OPEN actions by the new recommendations, and return the table as stored.
+
+    Follow-ups live in the stored table once it has rows; until then the input's count.
+    """
+    stored = store.read_filled("action_recommendation")
+    actions = ws.actions if stored is None else recommend.refresh_open_actions(stored, ws.new_actions)
+    path = store.write("action_recommendation", actions.select(*recommend.ACTION_TABLE_COLUMNS))
+    return ws.spark.read.parquet(path)
+
+
 def refresh_open_actions(spark: SparkSession, base: str, run_time=None, out: str | None = None) -> DataFrame:
     """The action table after replacing its OPEN rows with new recommendations, as newly stored."""
     ws = Workspace(spark, base, run_time=run_time, written=["anomalies"])
-    path = TableStore(spark, out or default_out(spark, base)).write(
-        "action_recommendation", ws.actions.select(*recommend.ACTION_TABLE_COLUMNS))
-    return spark.read.parquet(path)
+    return store_actions(ws, TableStore(spark, out or default_out(spark, base)))
 
 
 def top_lot_fields(ws: Workspace) -> DataFrame:

@@ -19,7 +19,6 @@ from ..operators import diagnose, marts, quality
 from ..operators.detect import ANOMALY_COLUMNS, RULE_METHOD
 from ..operators.ingest import replace_method_rows
 from ..operators.model import binary_metrics, classification_report, feature_importance
-from ..operators.recommend import ACTION_TABLE_COLUMNS, refresh_open_actions
 from ..sources.schemas import ANOMALY_RESULT, ROOT_CAUSE_RESULT
 from ..sources.store import TableStore
 from ..workspace import Workspace, stored_stages, write_stage
@@ -80,11 +79,7 @@ def diagnosis_run(spark: SparkSession, base: str, out: str | None = None,
                              ROOT_CAUSE_RESULT)
     ws.__dict__["causes"] = causes_all.where(F.col("analysis_method") == CAUSE_METHOD)
 
-    # follow-ups live in the job's own table once it exists
-    stored = store.read("action_recommendation")
-    refreshed = ws.actions if stored is None else refresh_open_actions(stored, ws.new_actions)
-    actions = _write_back(store, "action_recommendation", refreshed.select(*ACTION_TABLE_COLUMNS))
-    ws.__dict__["actions"] = actions
+    ws.__dict__["actions"] = diagnosis.store_actions(ws, store)
 
     chain = _write_back(store, "analysis_chain_check",
                         marts.analysis_chain_check(ws.anomalies, ws.causes, ws.open_actions))
@@ -161,15 +156,15 @@ MARTS = {
 def reporting_marts_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write every dashboard and report mart from the stored result tables.
 
-    The result tables are only read. One that was never stored is computed as a stage of
-    this run. Returns one row per mart with its row count, read back from the written table.
+    The result tables are only read. One that holds no row, as after a load, is computed as
+    a stage of this run. Returns one row per mart with its row count, read back from the written table.
     """
     ws = Workspace(spark, base)
     store = TableStore(spark, out or default_out(spark, base))
     stages = {}
 
     def stage(name: str, table: str | None, method: Column | None = None) -> None:
-        stored = store.read(table) if table else None
+        stored = store.read_filled(table) if table else None
         if stored is None:
             stored = write_stage(spark, getattr(ws, name))
         elif method is not None:

@@ -63,6 +63,14 @@ class TableStore:
             reader = reader.option("header", True)
         return reader.load(path)
 
+    def read_filled(self, name: str, schema=None) -> DataFrame | None:
+        """The current version, or None when the table is absent or holds no row.
+
+        A fresh load empties the result tables; they count as not stored until a job fills them.
+        """
+        stored = self.read(name, schema=schema)
+        return None if stored is None or stored.isEmpty() else stored
+
     def write(self, name: str, df: DataFrame, fmt: str = "parquet",
               partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version and return its path."""

@@ -31,6 +31,34 @@ def test_jobs_keep_stored_rows(spark, small, tmp_path, monkeypatch):
     assert store.read("action_recommendation").where(f"action_id = {done}").head().action_status == "DONE"
 
 
+def test_follow_ups_survive_every_job(spark, small, tmp_path):
+    out = str(tmp_path)
+    store = TableStore(spark, out)
+    kept = {r.action_id for r in Workspace(spark, small).table("action_recommendation")
+            .where("action_status <> 'OPEN'").collect()}
+
+    def followed() -> set[int]:
+        return {r.action_id for r in store.read("action_recommendation").where("action_status <> 'OPEN'").collect()}
+
+    def start_one() -> None:
+        actions = store.read("action_recommendation")
+        first = actions.where("action_status = 'OPEN'").agg(F.min("action_id")).head()[0]
+        kept.add(first)
+        store.write("action_recommendation", actions.withColumn("action_status", F.when(
+            F.col("action_id") == first, "IN_PROGRESS").otherwise(F.col("action_status"))))
+
+    diagnosis.refresh_open_actions(spark, small, out=out)
+    for job in (jobs.diagnosis_run, diagnosis.refresh_open_actions, jobs.diagnosis_run):
+        start_one()
+        job(spark, small, out=out)
+        assert followed() == kept
+    # a load empties the result tables, and the follow-ups of the input come back
+    ingest.ingest_production_tables(spark, small, out=out)
+    jobs.diagnosis_run(spark, small, out=out)
+    assert followed() == {r.action_id for r in Workspace(spark, small).table("action_recommendation")
+                          .where("action_status <> 'OPEN'").collect()} != set()
+
+
 def test_queries_store_their_results(spark, small, tmp_path):
     out = str(tmp_path)
     store = TableStore(spark, out)
