@@ -46,8 +46,9 @@ def rolling_features(trend: DataFrame, chunk_rows: int | None = None,
                      keep_incomplete: bool = False) -> DataFrame:
     """Features and labels for every lot-trend row (``keep_incomplete``) or only complete ones.
 
-    Also carries ``horizon_end`` (start of the last lot the label looks at),
-    used to keep a time-ordered evaluation free of leakage.
+    Also carries ``horizon_end`` (start of the last lot the label looks at) and
+    ``lots_ahead`` (how many it looks at), used to keep a time-ordered evaluation free of
+    leakage and of unfinished labels.
     """
     pos = sequence_positions(trend, ["equipment_id"], ["start_time", "lot_id"],
                              day_bucket("start_time"))
@@ -77,6 +78,7 @@ def rolling_features(trend: DataFrame, chunk_rows: int | None = None,
         F.coalesce(F.max("current_failure").over(ahead), F.lit(0)).cast("int").alias(LABEL),
         (first_hit - F.col(POS)).cast("int").alias("remaining_lots_to_failure"),
         F.max("start_time").over(ahead).alias("horizon_end"),
+        F.count(F.lit(1)).over(ahead).alias("lots_ahead"),
     ).where(F.col(HOME)).drop(HOME)
     if keep_incomplete:
         return out

@@ -12,7 +12,7 @@ import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grading import RISK_ORDER, ordinal
 from ..functions.numeric import round_half_up, safe_ratio
-from ..functions.sequence import sequence_positions
+from ..functions.sequence import running_totals, sequence_positions
 from .features import FEATURES, LABEL
 
 SEED = 42
@@ -31,6 +31,11 @@ FOREST = {"numTrees": 300, "maxDepth": 10, "minInstancesPerNode": 2,
           "featureSubsetStrategy": "sqrt", "seed": SEED, "maxBins": 32, "impurity": "gini"}
 
 
+# Boosted trees: each tree sees half of the rows and a third of the features.
+BOOSTED = {"maxIter": 40, "maxDepth": 4, "stepSize": 0.15, "subsamplingRate": 0.5, "minInstancesPerNode": 10,
+           "featureSubsetStrategy": "onethird"}
+
+
 # Execution settings of the training job; they change how nodes are batched per
 # pass over the data, not the trees.
 TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
@@ -85,6 +90,13 @@ def train_forest(train: DataFrame, features: list[str] = FEATURES, label: str =
     return forest_pipeline(features, label, **overrides).fit(weighted)
 
 
+def train_boosted_trees(train: DataFrame, features: list[str], label: str = LABEL, seed: int = SEED) -> PipelineModel:
+    """Small trees that each correct the ones before, on balanced classes."""
+    weighted = class_weights(train.select("lot_id", *features, F.col(label).cast("double").alias(label)), label)
+    trees = GBTClassifier(featuresCol="features", labelCol=label, weightCol="w", seed=seed, **BOOSTED)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), trees]).fit(weighted)
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``failure_probability`` (class-1 probability) and ``prediction``."""
     out = model.transform(rows)
@@ -139,8 +151,25 @@ def roc_auc(scored: DataFrame, score_col: str, label: str = LABEL) -> DataFrame:
     )
 
 
+def pr_auc(scored: DataFrame, score_col: str, label: str = LABEL) -> DataFrame:
+    """Exact area under the precision-recall curve: mean precision over the positives.
+
+    Each positive counts with the precision of a threshold at its own score, so equal
+    scores share one. Null when a class is absent.
+    """
+    y = F.col(label) == 1
+    per_score = scored.groupBy(F.col(score_col).alias("s")).agg(
+        F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
+    falling = (1 - F.least(F.greatest("s", F.lit(0.0)), F.lit(1.0))) * (AUC_BUCKETS - 1)
+    ranked = running_totals(per_score, [F.desc("s")], F.floor(falling), ["pos", "neg"])
+    found = F.col("pos") + F.col("pos_before")
+    total = ranked.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(
+        F.col("pos") * found / (found + F.col("neg") + F.col("neg_before"))).alias("precisions"))
+    return total.select(F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                               F.col("precisions") / F.col("positives")).alias("pr_auc"))
+
+
 def _running_negatives(per_score: DataFrame, bucket: Column) -> DataFrame:
-    from ..functions.sequence import running_totals
     return running_totals(per_score, ["s"], bucket, ["neg"])
 
 
