@@ -45,15 +45,20 @@ def filter_cycles(maintenance: DataFrame) -> DataFrame:
                 order.rowsBetween(Window.unboundedPreceding, -1))))
 
 
-def filter_lots(lots: DataFrame, sensor_means: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """Every lot with a filter whose age is known: TRAIN, TEST (the last finished cycle) or CURRENT."""
-    cycles = filter_cycles(maintenance).withColumnRenamed("equipment_id", "tool")
+def lots_with_filter(lots: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Each lot with the filter that its tool had at its start; lots before the first known one are left out."""
+    cycles = cycles.withColumnRenamed("equipment_id", "tool")
     inside = ((F.col("tool") == F.col("equipment_id")) & (F.col("start_time") >= F.col("opened_at"))
               & (F.col("closed_at").isNull() | (F.col("start_time") < F.col("closed_at"))))
+    return lots.select("lot_id", "equipment_id", "start_time").join(cycles, inside).drop("tool")
+
+
+def filter_lots(lots: DataFrame, sensor_means: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Every lot with a filter whose age is known: TRAIN, TEST (the last finished cycle) or CURRENT."""
     age = hours_between("opened_at", "start_time")
     # a sensor that didn't report has a level that no working one shows
     levels = [F.coalesce(F.nanvl(c, F.lit(None).cast("double")), F.lit(-1.0)).alias(c) for c in WEAR[1:]]
-    return (lots.select("lot_id", "equipment_id", "start_time").join(cycles, inside)
+    return (lots_with_filter(lots, filter_cycles(maintenance))
             .join(sensor_means.select("lot_id", *WEAR[1:]), "lot_id", "left")
             .select("lot_id", "equipment_id", "start_time",
                     F.when(F.col("later") == 0, "CURRENT").when(F.col("later") == 1, "TEST").otherwise("TRAIN").alias("split"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import detect, diagnose, outliers, prepare, recommend
+from ..operators import detect, diagnose, outliers, patterns, prepare, recommend
 from ..operators.detect import RULE_METHOD
 from ..operators.ingest import replace_method_rows
 from ..sources.schemas import ANOMALY_RESULT, ROOT_CAUSE_RESULT
@@ -67,6 +67,12 @@ def lot_outliers(spark: SparkSession, base: str, trees: int = 200, sample: int =
     return outliers.lot_outliers(write_stage(spark, lot_profile(spark, base)), trees, sample)
 
 
+def anomaly_patterns(spark: SparkSession, base: str, least_support: float = 0.01) -> DataFrame:
+    """Sets of parameters that go wrong together, as candidates for new cause rules."""
+    ws = Workspace(spark, base, written=["sensor_means"])
+    return patterns.anomaly_patterns(ws.profile, ws.anomalies, ws.cause_rule, least_support)
+
+
 def cause_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every candidate cause of every abnormal lot, scored, before the cut-off."""
     return Workspace(spark, base).cause_scores.select(*diagnose.SCORE_COLUMNS)

@@ -279,3 +279,25 @@ ACTION_CANDIDATES_SQL = "WITH " + DIAGNOSIS_CTES + " SELECT * FROM candidates"
 RECOMMENDED_ACTIONS_SQL = "WITH " + DIAGNOSIS_CTES + " SELECT * FROM new_actions"
 
 REFRESH_OPEN_ACTIONS_SQL = "WITH " + DIAGNOSIS_CTES + " SELECT * FROM actions"
+
+# sets of parameters as the bits of a number, compared with the bits of every lot
+ANOMALY_PATTERNS_SQL = "WITH anomalies AS (" + DETECT_ANOMALIES_SQL + "), profiles AS (" + LOT_PROFILE_SQL + """),
+names AS (SELECT parameter_name, row_number() OVER (ORDER BY parameter_name) - 1 AS place
+          FROM (SELECT DISTINCT parameter_name FROM anomalies)),
+total AS (SELECT count(*) AS lots FROM profiles),
+marks AS (SELECT mark, count(*) AS lots FROM (
+    SELECT lot_id, sum(1 << place) AS mark FROM anomalies JOIN names USING (parameter_name) GROUP BY lot_id) GROUP BY mark),
+single AS (SELECT place, parameter_name, sum(m.lots) / any_value(t.lots) AS support
+           FROM names, marks m, total t WHERE m.mark & (1 << place) > 0 GROUP BY ALL),
+sets AS (
+    SELECT s.mark, sum(m.lots) AS lot_count FROM range(1, 1 << (SELECT count(*) FROM names)) s(mark)
+    JOIN marks m ON m.mark & s.mark = s.mark WHERE bit_count(s.mark) > 1
+    GROUP BY s.mark HAVING sum(m.lots) >= 0.01 * (SELECT lots FROM total)),
+members AS (SELECT s.mark, s.lot_count, i.parameter_name, i.support FROM sets s JOIN single i ON s.mark & (1 << i.place) > 0)
+SELECT string_agg(parameter_name, ', ' ORDER BY parameter_name) AS parameters, count(*)::INT AS parameter_count,
+    any_value(lot_count)::BIGINT AS lot_count, any_value(lot_count) / any_value(t.lots) AS support,
+    any_value(lot_count) / any_value(t.lots) / product(support) AS lift,
+    coalesce((SELECT bool_or(list_contains(list(m.parameter_name), r.parameter_name)
+                             AND list_contains(list(m.parameter_name), r.other_parameter_name))
+              FROM cause_rule r WHERE r.rule_kind = 'BONUS'), false) AS has_bonus
+FROM members m, total t GROUP BY mark"""

@@ -1,4 +1,4 @@
-"""Forecast of filter replacements from maintenance history and sensor levels."""
+"""Filters between two replacements: sensors that drift, and the hours that are left."""
 
 from __future__ import annotations
 
@@ -7,12 +7,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.drift import drift_onsets, sensor_points
 from ..operators.filter_life import FORECAST_COLUMNS, TARGET, FilterLife, filter_lots, forecast_errors
 from ..sources.store import TableStore
 from ..workspace import Workspace, write_stage
 from .ingest import default_out
 
 
+def sensor_drift_onsets(spark: SparkSession, base: str, least_share: float = 0.5) -> DataFrame:
+    """When each sensor began to drift after a filter change, and how fast."""
+    ws = Workspace(spark, base)
+    points = sensor_points(ws.table("lot_history"), ws.sensor_means, ws.table("maintenance_history"))
+    # read three times: for the means, the sums of each day and the lots
+    return drift_onsets(write_stage(spark, points), least_share)
+
+
 def filter_life_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Hours that the filter had left at each lot of a tool's current and last finished filter.
 

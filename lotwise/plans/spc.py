@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import spc
+from ..operators import spc, summaries
+from ..sources.store import TableStore
 from ..workspace import Workspace
+from .ingest import default_out
 
 
 def spc_control_limits(spark: SparkSession, base: str, equipment_id: str | None = None,
@@ -40,6 +43,19 @@ def capability_histogram(spark: SparkSession, base: str) -> DataFrame:
     return spc.capability_histogram(ws.signal_trend, ws.limits)
 
 
+def sensor_period_quartiles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Quartiles of every sensor per tool, for each month and the whole history.
+
+    Stores ``sensor_day_summaries``, a small summary per tool, sensor and day, and reads no
+    sample for any period after that.
+    """
+    store = TableStore(spark, out or default_out(spark, base))
+    path = store.write("sensor_day_summaries", summaries.day_summaries(Workspace(spark, base).samples))
+    days = spark.read.parquet(path)
+    return summaries.period_quartiles(days, F.date_format("day", "yyyy-MM")).unionByName(
+        summaries.period_quartiles(days, F.lit("ALL")))
+
+
 def signal_quartiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quartiles of each monitored signal per tool."""
     ws = Workspace(spark, base)

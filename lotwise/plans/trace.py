@@ -21,6 +21,13 @@ def failure_commonality(spark: SparkSession, base: str) -> DataFrame:
     return trace.failure_commonality(t["lot_history"], disposition, t["chemical_lot"])
 
 
+def adjusted_failure_factors(spark: SparkSession, base: str) -> DataFrame:
+    """What failed lots have in common, after allowing for factors that go together."""
+    t = Tables(spark, base)
+    disposition = ingest.lot_disposition(t["quality_result"], t["lot_history"])
+    return trace.adjusted_failure_factors(trace.judged_lots(t["lot_history"], disposition, t["chemical_lot"]))
+
+
 def maintenance_events(spark: SparkSession, base: str) -> DataFrame:
     """Maintenance done before each lot and the age of the tool's filter at its start."""
     t = Tables(spark, base)

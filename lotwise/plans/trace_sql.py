@@ -84,3 +84,40 @@ SELECT l.lot_id, l.equipment_id, l.start_time, coalesce(p.work_count, 0) AS work
     s.n AS lots_since_filter_replacement
 FROM lots l LEFT JOIN per_lot p ON p.equipment_id = l.equipment_id AND p.pos = l.pos
 LEFT JOIN age a ON a.lot_id = l.lot_id LEFT JOIN since s ON s.lot_id = l.lot_id"""
+
+_FACTOR_LIST = ", ".join(f"{{'factor': '{f}', 'value': {f}}}" for f in (
+    "equipment_id", "recipe_id", "product_type", "process_step", "chemical_lot_id", "supplier"))
+
+ADJUSTED_FAILURE_FACTORS_SQL = "WITH cur AS (" + UPSERT_MASTER_SQL + "), disp AS (" + LOT_DISPOSITION_SQL + f"""),
+judged AS (
+    SELECT l.lot_id, d.disposition = 'FAIL' AS failed, [{_FACTOR_LIST}] AS factors
+    FROM lot_history l JOIN disp d ON d.lot_id = l.lot_id
+    LEFT JOIN (SELECT chemical_lot_id AS batch, supplier FROM cur) c ON c.batch = l.chemical_lot_id
+),
+long AS (SELECT lot_id, failed, unnest(factors, recursive := true) FROM judged),
+known AS (SELECT * FROM long WHERE value IS NOT NULL),
+pairs AS (
+    SELECT a.failed, a.factor, a.value, b.factor AS adjusted_for, b.value AS stratum
+    FROM known a JOIN known b ON a.lot_id = b.lot_id AND a.factor <> b.factor
+),
+cells AS (
+    SELECT factor, value, adjusted_for, stratum, count(*) FILTER (WHERE failed) AS a, count(*) FILTER (WHERE NOT failed) AS b
+    FROM pairs GROUP BY ALL
+),
+tables AS (
+    SELECT *, sum(a) OVER g - a AS c, sum(b) OVER g - b AS d, sum(a + b) OVER g AS n FROM cells
+    WINDOW g AS (PARTITION BY factor, adjusted_for, stratum)
+),
+compared AS (
+    SELECT factor, value, adjusted_for, sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
+        round(sum(a - (a + b) * (a + c) / n)
+              / nullif(sqrt(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))) FILTER (WHERE n > 1)), 0), 6) AS z_score
+    FROM tables GROUP BY ALL
+),
+least AS (
+    SELECT * FROM compared
+    QUALIFY row_number() OVER (PARTITION BY factor, value ORDER BY z_score NULLS LAST, adjusted_for) = 1
+)
+SELECT row_number() OVER (ORDER BY z_score DESC NULLS LAST, factor, value)::INT AS position,
+    factor, value, adjusted_for, odds_ratio, z_score
+FROM least"""

@@ -15,6 +15,7 @@ CASES = [
     ("measurement_grades", diagnosis_sql.MEASUREMENT_GRADES_SQL),
     ("detect_anomalies", diagnosis_sql.DETECT_ANOMALIES_SQL),
     ("lot_severity", diagnosis_sql.LOT_SEVERITY_SQL),
+    ("anomaly_patterns", diagnosis_sql.ANOMALY_PATTERNS_SQL),
     ("cause_scores", diagnosis_sql.CAUSE_SCORES_SQL),
     ("cause_evidence", diagnosis_sql.CAUSE_EVIDENCE_SQL),
     ("root_causes", diagnosis_sql.ROOT_CAUSES_SQL),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from lotwise.operators.drift import drift_onsets
 from lotwise.operators.filter_life import FilterLife
-from lotwise.plans.filter_life import filter_life_forecast
+from lotwise.plans.filter_life import filter_life_forecast, sensor_drift_onsets
+from lotwise.plans.filter_life_sql import SENSOR_DRIFT_ONSETS_SQL
 from lotwise.sources.store import TableStore
 
 from .conftest import assert_same_rows, duck_for
@@ -36,6 +38,23 @@ def test_forecast_beats_the_median(spark, request, folder, tmp_path):
     assert errors.mean_absolute_error < 0.5 * errors.median_absolute_error
 
 
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_drift_onsets_match_fits_of_every_onset(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(sensor_drift_onsets(spark, base), duck_for(base), SENSOR_DRIFT_ONSETS_SQL, tol=1e-7)
+
+
+def test_planted_drift_is_found(spark):
+    rows = [("T", s, float(k), y) for k in range(30) for s, y in [
+        ("drifts", 2.0 + 0.5 * max(k - 12, 0)), ("constant", 2.0), ("noisy", float(k % 2)), ("few", 1.0 * k)] if s != "few" or k < 9]
+    points = spark.createDataFrame(rows, "equipment_id string, parameter_name string, day double, value double").selectExpr(
+        "equipment_id", "timestamp_ntz'2026-01-01' as cycle_start", "parameter_name",
+        "timestampadd(HOUR, cast(day * 24 as int), timestamp_ntz'2026-01-01') as start_time", "value")
+    (found,) = drift_onsets(points).collect()
+    assert (found.parameter_name, found.onset_at.day, found.lot_count) == ("drifts", 13, 30)
+    assert (found.level, found.slope_per_day, found.explained_share) == pytest.approx((2.0, 0.5, 1.0))
+
+
 def test_forecast_without_a_past(spark):
     schema = ("lot_id string, split string, hours_since_replacement double, actual_remaining_hours double, "
               "usual_hours_left double, filter_differential_pressure double, flow_rate double, motor_current double, "

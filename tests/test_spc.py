@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators import spc as spc_ops
 from lotwise.plans import spc, spc_sql
+from lotwise.sources.schemas import SENSOR_COLUMNS
 from lotwise.workspace import Workspace
 
 from .conftest import assert_same_rows, duck_for
@@ -83,3 +86,25 @@ def test_run_rules_at_the_sixth_rise_and_across_chunks(spark):
     for chunk in (None, 8):
         found = spc_ops.run_rule_violations(trend, limits, chunk_rows=chunk).collect()
         assert [(r.lot_id, r.rule, r.direction, r.value) for r in found] == [("A6", "TREND", "UP", 6.0)]
+
+
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_sensor_quartiles_of_merged_days(spark, request, folder, tmp_path):
+    base = request.getfixturevalue(folder)
+    got = spc.sensor_period_quartiles(spark, base, out=str(tmp_path)).toPandas()
+    sensors = ", ".join(SENSOR_COLUMNS)
+    values = duck_for(base).sql(f"""
+        UNPIVOT (SELECT equipment_id, strftime(measured_at, '%Y-%m') AS period, {sensors}
+                 FROM (SELECT DISTINCT ON (sensor_id) * FROM sensor_history))
+        ON {sensors} INTO NAME parameter_name VALUE value""").df()
+    values = values[values.value.notna()]
+    exact = {k: np.sort(v.to_numpy()) for k, v in pd.concat([values, values.assign(period="ALL")]).groupby(
+        ["equipment_id", "parameter_name", "period"]).value}
+    assert len(got) == len(exact)
+    for r in got.itertuples():
+        v = exact[r.equipment_id, r.parameter_name, r.period]
+        assert (r.n, r.min, r.max) == (len(v), v[0], v[-1]) and r.min <= r.q1 <= r.median <= r.q3 <= r.max
+        for value, rank in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            first, last = np.searchsorted(v, value) + 1, np.searchsorted(v, value, side="right")
+            allowed = max(1, 0.01 * len(v))
+            assert first <= last and first - allowed <= rank * len(v) <= last + allowed

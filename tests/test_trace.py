@@ -9,7 +9,8 @@ from lotwise.plans import trace, trace_sql
 from .conftest import assert_same_rows, duck_for
 
 
-@pytest.mark.parametrize("name", ["chemical_recall_trace", "failure_commonality", "maintenance_events"])
+@pytest.mark.parametrize("name", ["chemical_recall_trace", "failure_commonality", "adjusted_failure_factors",
+                                  "maintenance_events"])
 @pytest.mark.parametrize("folder", ["small", "medium", "odd"])
 def test_matches_reference_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
