@@ -29,7 +29,7 @@ from __future__ import annotations
 import math
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -168,10 +168,52 @@ def forest_shap(x: np.ndarray, t: LeafTable) -> tuple[float, np.ndarray]:
     return t.base, phi / t.trees
 
 
+def _products_without(f: np.ndarray) -> np.ndarray:
+    """For each place of the last axis, the product of all others."""
+    before, after = np.ones_like(f), np.ones_like(f)
+    before[..., 1:] = np.cumprod(f[..., :-1], axis=-1)
+    after[..., :-1] = np.cumprod(f[..., :0:-1], axis=-1)[..., ::-1]
+    return before * after
+
+
+def forest_interactions(x: np.ndarray, t: LeafTable) -> tuple[float, np.ndarray]:
+    """Base value and class-1 interactions (rows, features x features), averaged over trees.
+
+    Two features share their Shapley interaction index: a leaf adds half of
+
+        v * (o_i - z_i) * (o_j - z_j) * integral of prod_{k != i, j} (z_k + (o_k - z_k) t) dt
+
+    to each side. A feature's own entry is what is left of its attribution.
+    """
+    base, single = forest_shap(x, t)
+    rows, n = x.shape
+    out = np.zeros((rows, n, n))
+    pairs = (t.feature[:, :, None] * n + t.feature[:, None, :]).ravel()
+    nodes, weights = _quadrature(t.depth)
+    for r in range(rows):
+        xf = x[r][t.feature]                                     # (L, d)
+        diff = ((xf > t.lo) & (xf <= t.hi)).astype(float) - t.zero
+        integral = np.zeros((*diff.shape, t.depth))
+        for node, weight in zip(nodes, weights):
+            f = t.zero + diff * node
+            for a in range(t.depth):
+                others = f.copy()
+                others[:, a] = 1.0
+                integral[:, a] += weight * _products_without(others)
+        integral[:, range(t.depth), range(t.depth)] = 0.0
+        both = t.value[:, None, None] * diff[:, :, None] * diff[:, None, :] * integral
+        out[r] = np.bincount(pairs, weights=both.ravel(), minlength=n * n).reshape(n, n) / (2 * t.trees)
+        np.fill_diagonal(out[r], 0.0)
+        out[r] = (out[r] + out[r].T) / 2
+        np.fill_diagonal(out[r], single[r] - out[r].sum(axis=1))
+    return base, out.reshape(rows, n * n)
+
+
 def shap_frame(rows: DataFrame, features: list[str], table: LeafTable,
-               keep: list[str]) -> DataFrame:
+               keep: list[str], measure: Callable[[np.ndarray, LeafTable], tuple[float, np.ndarray]] = forest_shap) -> DataFrame:
     """The ``keep`` columns plus ``base_value``, ``shap`` and ``values`` (arrays in feature order).
 
+    ``measure`` gives the values of ``shap``: attributions, or the interactions of all pairs.
     The leaf table is broadcast once; ``rows`` are explained where they lie.
     """
     spark = rows.sparkSession
@@ -189,7 +231,7 @@ def shap_frame(rows: DataFrame, features: list[str], table: LeafTable,
             if b.empty:
                 continue
             x = b[features].to_numpy(dtype=float)
-            base, phi = forest_shap(x, forest)
+            base, phi = measure(x, forest)
             out = b[keep].copy()
             out["base_value"] = base
             out["shap"] = list(phi)

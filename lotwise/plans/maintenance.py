@@ -245,12 +245,28 @@ def leaves_of(spark: SparkSession, fitted: FittedForest) -> explain.LeafTable:
     return fitted.leaves
 
 
+def scored_rows(risk: DataFrame, fitted: FittedForest, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of each scored lot with its features."""
+    latest = features.latest_feature_rows(fitted.dataset)
+    return risk.select(*keep).join(latest.select("equipment_id", *fitted.features), "equipment_id")
+
+
+def shap_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """How much each pair of features changes the risk of each scored lot only together."""
+    fitted = fit_forest(spark, base)
+    keep = ["equipment_id", "lot_id"]
+    found = explain.shap_frame(scored_rows(equipment_risk_of(spark, base), fitted, keep), fitted.features,
+                               leaves_of(spark, fitted), keep, explain.forest_interactions)
+    names, n = F.array(*map(F.lit, fitted.features)), len(fitted.features)
+    return found.select(*keep, names.alias("names"), F.posexplode("shap").alias("pair", "interaction_value")).select(
+        *keep, F.col("names")[F.floor(F.col("pair") / n).cast("int")].alias("feature"),
+        F.col("names")[F.col("pair") % n].alias("other_feature"), "interaction_value")
+
+
 def attributions(spark: SparkSession, risk: DataFrame, fitted: FittedForest) -> DataFrame:
     """One row per scored lot and feature with its exact class-1 attribution."""
     keep = ["equipment_id", "lot_id", "start_time", "failure_probability"]
-    latest = features.latest_feature_rows(fitted.dataset)
-    rows = risk.select(*keep).join(latest.select("equipment_id", *fitted.features), "equipment_id")
-    explained = explain.shap_frame(rows, fitted.features, leaves_of(spark, fitted), keep)
+    explained = explain.shap_frame(scored_rows(risk, fitted, keep), fitted.features, leaves_of(spark, fitted), keep)
     names = F.array(*[F.lit(f) for f in fitted.features])
     long = explained.select(*keep, "base_value", "values", names.alias("_names"),
                             F.posexplode("shap").alias("_i", "shap_value"))

@@ -88,8 +88,8 @@ def test_single_label_is_an_error(spark):
         model.stratified_split(ds).collect()
 
 
-def _brute_force_shap(nodes, x, n_features):
-    """Exact Shapley values of E[f(x) | x_S] by enumerating every feature subset."""
+def _known_output(nodes, x):
+    """E[f(x) | x_S] of one tree, as a function of the known features S."""
     by_id = {int(r.id): r for r in nodes.itertuples(index=False)}
 
     def expect(nid, known):
@@ -103,7 +103,12 @@ def _brute_force_shap(nodes, x, n_features):
         cl, cr, c = (float(np.sum(by_id[int(i)].stats)) for i in (r.left, r.right, nid))
         return (cl * expect(int(r.left), known) + cr * expect(int(r.right), known)) / c
 
-    root = min(by_id)
+    return lambda known: expect(min(by_id), known)
+
+
+def _brute_force_shap(nodes, x, n_features):
+    """Exact Shapley values of E[f(x) | x_S] by enumerating every feature subset."""
+    expect = _known_output(nodes, x)
     phi = np.zeros(n_features)
     for i in range(n_features):
         others = [j for j in range(n_features) if j != i]
@@ -111,8 +116,20 @@ def _brute_force_shap(nodes, x, n_features):
             for subset in itertools.combinations(others, k):
                 w = math.factorial(k) * math.factorial(n_features - k - 1) / math.factorial(n_features)
                 s = set(subset)
-                phi[i] += w * (expect(root, s | {i}) - expect(root, s))
-    return expect(root, set()), phi
+                phi[i] += w * (expect(s | {i}) - expect(s))
+    return expect(set()), phi
+
+
+def _brute_force_interaction(nodes, x, n_features, i, j):
+    """Exact Shapley interaction index of two features by enumerating every subset of the others."""
+    expect = _known_output(nodes, x)
+    others = [k for k in range(n_features) if k not in (i, j)]
+    total = 0.0
+    for k in range(len(others) + 1):
+        w = math.factorial(k) * math.factorial(n_features - k - 2) / math.factorial(n_features - 1)
+        for subset in map(set, itertools.combinations(others, k)):
+            total += w * (expect(subset | {i, j}) - expect(subset | {i}) - expect(subset | {j}) + expect(subset))
+    return total
 
 
 def test_tree_shap_matches_brute_force_and_adds_up(spark, tmp_path):
@@ -140,6 +157,12 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark, tmp_path):
         assert base == pytest.approx(expected_base, abs=1e-9)
         assert phi[k] == pytest.approx(expected, abs=1e-9)
         assert base + phi[k].sum() == pytest.approx(probs[k], abs=1e-9)
+    _, both = explain.forest_interactions(probe, table)
+    for k, matrix in enumerate(both.reshape(5, 4, 4)):
+        assert matrix == pytest.approx(matrix.T, abs=1e-12) and matrix.sum(axis=1) == pytest.approx(phi[k], abs=1e-9)
+        for i, j in itertools.combinations(range(4), 2):
+            trees = [_brute_force_interaction(tree, probe[k], 4, i, j) for _, tree in nodes.groupby("tree")]
+            assert matrix[i, j] == pytest.approx(sum(trees) / 3 / 2, abs=1e-9)
 
 
 def test_attributions_add_up_to_probability(spark, small):
@@ -154,6 +177,46 @@ def test_attributions_add_up_to_probability(spark, small):
         assert t.b + t.s == pytest.approx(t.p, abs=1e-6)
 
 
+def test_interactions_add_up_to_attributions(spark, small):
+    pairs = maintenance.shap_interactions(spark, small).toPandas()
+    shap = maintenance.shap_attributions(spark, small).toPandas()
+    assert len(pairs) == 36 * len(shap)
+    value = pairs.set_index(["equipment_id", "feature", "other_feature"]).interaction_value
+    assert abs(value - value.swaplevel(1, 2).reindex(value.index)).max() < 1e-9
+    summed = value.groupby(level=[0, 1]).sum()
+    assert abs(summed - shap.set_index(["equipment_id", "feature"]).shap_value.reindex(summed.index)).max() < 1e-6
+
+
+def test_maintenance_brief_names_the_top_factors(spark, small):
+    risk = {r.equipment_id: r.failure_probability for r in maintenance.equipment_risk(spark, small).collect()}
+    top = maintenance.top_attributions(spark, small).collect()
+    briefs = maintenance.maintenance_brief(spark, small).collect()
+    assert [r.equipment_id for r in briefs] == sorted(risk, key=lambda e: (-risk[e], e))
+    for r in briefs:
+        for factors, kind, missing in ((r.raising_factors, "RAISES", "No feature raises the risk."),
+                                       (r.lowering_factors, "LOWERS", "No feature lowers the risk.")):
+            ranked = sorted((t.direction_rank, t.feature) for t in top
+                            if (t.equipment_id, t.contribution_direction) == (r.equipment_id, kind))
+            assert factors == [f for _, f in ranked]
+            assert (missing in r.summary) == (not ranked) and all(f in r.summary for f in factors)
+        assert r.risk_band == next(band for least, band in [(0.8, "VERY_HIGH"), (0.6, "HIGH"), (0.4, "ELEVATED"), (0, "LOW")]
+                                   if r.failure_probability >= least)
+
+
+def test_time_ordered_evaluation_keeps_labels_before_the_cut(spark, small, monkeypatch):
+    fit = model.train_forest
+    monkeypatch.setattr(model, "train_forest", lambda rows, **settings: fit(rows, numTrees=5, maxDepth=3, **settings))
+    got = maintenance.time_ordered_evaluation(spark, small).head()
+    trend = maintenance.Workspace(spark, small).lot_trend.toPandas().sort_values(["equipment_id", "start_time", "lot_id"])
+    later = {r.lot_id: r.starts for r in trend.assign(starts=[
+        list(g.start_time[i + 1:i + 11]) for _, g in trend.groupby("equipment_id") for i in range(len(g))]).itertuples()}
+    rows = maintenance.dataset_of(maintenance.Workspace(spark, small)).toPandas().sort_values(["start_time", "lot_id"])
+    cut = rows.start_time.iloc[math.ceil(0.8 * len(rows)) - 1]
+    train = [r for r in rows.itertuples() if r.start_time < cut and all(t < cut for t in later[r.lot_id])]
+    assert (got.cut_time, got.train_rows, got.test_rows) == (cut, len(train), (rows.start_time >= cut).sum())
+    assert 0 <= got.accuracy <= 1
+
+
 def test_reloaded_model_scores_identically(spark, small):
     fitted = maintenance.fit_forest(spark, small)
     latest = maintenance.latest_feature_rows(spark, small)
