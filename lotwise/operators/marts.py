@@ -109,6 +109,10 @@ def focus_lot(recent: DataFrame) -> DataFrame:
     )
 
 
+#: Rows of a full drill-down: 8 lots, 9 causes and 9 actions.
+DRILLDOWN_ROWS = 26
+
+
 def equipment_drilldown(equipment: Column, lot_history: DataFrame, summary: DataFrame,
                         causes: DataFrame, open_actions: DataFrame) -> DataFrame:
     """Newest 8 lots, 9 cause rows and 9 OPEN actions of one tool."""

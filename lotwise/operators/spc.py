@@ -230,19 +230,23 @@ def period_comparison(trend: DataFrame, recent: int = 10) -> DataFrame:
     )
 
 
-def degradation_check(trend: DataFrame, early: int = 20, recent: int = 10,
+def degradation_check(trend: DataFrame, lot_counts: DataFrame, early: int = 20, recent: int = 10,
                       min_lots: int = 30, threshold: float = 0.20) -> DataFrame:
-    """Tools whose recent filter pressure clearly exceeds their early level."""
+    """Tools whose recent filter pressure clearly exceeds their early level.
+
+    ``trend`` needs each tool's ``early`` oldest and ``recent`` newest lots only, and
+    ``lot_counts`` says how many it has in all.
+    """
     pos = tool_positions(trend, with_count=True)
     rev = F.col("_n") - F.col(POS) + 1
     dp = F.col("filter_differential_pressure")
-    g = pos.where(F.col("_n") >= min_lots).groupBy("equipment_id").agg(
-        F.count("*").alias("lot_count"),
+    g = pos.groupBy("equipment_id").agg(
         F.avg(F.when(F.col(POS) <= early, dp)).alias("early_dp"),
         F.avg(F.when(rev <= recent, dp)).alias("recent_dp"),
     )
     inc = F.col("recent_dp") - F.col("early_dp")
-    return g.select("equipment_id", "lot_count", "early_dp", "recent_dp", inc.alias("increase"),
+    known = g.join(lot_counts, "equipment_id").where(F.col("lot_count") >= min_lots)
+    return known.select("equipment_id", "lot_count", "early_dp", "recent_dp", inc.alias("increase"),
                     F.coalesce(inc > F.lit(threshold), F.lit(False)).alias("degraded"))
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,9 +79,26 @@ def maintenance_dataset(spark: SparkSession, base: str, out: str | None = None)
     return stored_csv(spark, base, "maintenance_dataset", dataset_of(Workspace(spark, base, written=["sensor_means"])), out)
 
 
+def newest_rows_of(ws: Workspace, lots: int = 16) -> DataFrame:
+    """The newest feature-complete lot of each tool, from about its ``lots`` newest lots.
+
+    Tools without such a lot among them are tried again with more lots, at last with all.
+    """
+    found: list[DataFrame] = []
+    for newest in (lots, 16 * lots, None):
+        part = ws if newest is None else ws.ends_of_tools(newest)
+        found.append(write_stage(ws.spark, features.latest_feature_rows(features.maintenance_dataset(part.lot_trend))))
+        all_lots = ws.lots_having()
+        left = write_stage(ws.spark, all_lots.join(found[-1], "equipment_id", "left_anti").select("lot_id"))
+        if left.isEmpty():
+            break
+        ws = ws.for_lots(left)
+    return reduce(DataFrame.unionByName, found)
+
+
 def latest_feature_rows(spark: SparkSession, base: str) -> DataFrame:
     """The newest feature-complete lot of each tool."""
-    return features.latest_feature_rows(dataset_of(Workspace(spark, base, written=["sensor_means"])))
+    return newest_rows_of(Workspace(spark, base))
 
 
 def label_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -383,8 +401,7 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Tools ordered by stand-in risk level and probability."""
-    latest = features.latest_feature_rows(dataset_of(Workspace(spark, base, written=["sensor_means"])))
-    return model.risk_ranking(latest)
+    return model.risk_ranking(latest_feature_rows(spark, base))
 
 
 def risk_kpis(spark: SparkSession, base: str) -> DataFrame:

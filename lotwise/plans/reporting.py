@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts
-from ..workspace import Workspace
+from ..workspace import Workspace, write_stage
 
 
 # Stages that a lot summary and a tool summary read several times.
@@ -50,13 +50,21 @@ def focus_lot(spark: SparkSession, base: str) -> DataFrame:
     return marts.focus_lot(recent_of(Workspace(spark, base, written=DIAGNOSED)))
 
 
-def equipment_drilldown(spark: SparkSession, base: str, equipment_id: str | None = None) -> DataFrame:
-    """Newest lots, causes and open actions of one tool (default: the busiest tool)."""
+def equipment_drilldown(spark: SparkSession, base: str, equipment_id: str | None = None, lots: int = 48) -> DataFrame:
+    """Newest lots, causes and open actions of one tool (default: the busiest tool).
+
+    Only about its ``lots`` newest lots are diagnosed, and more if these don't fill the view.
+    """
     ws = Workspace(spark, base, written=DIAGNOSED)
     tool = F.lit(equipment_id) if equipment_id is not None else busiest_tool(ws.table("lot_history"))
     ws = ws.for_tool(tool)
-    return marts.equipment_drilldown(tool, ws.table("lot_history"), summary_of(ws), ws.causes,
-                                     ws.open_actions)
+    for newest in (lots, 16 * lots, None):
+        part = ws if newest is None else ws.ends_of_tools(newest, having=["quality_result"])
+        view = write_stage(spark, marts.equipment_drilldown(
+            tool, part.table("lot_history"), summary_of(part), part.causes, part.open_actions))
+        if view.count() == marts.DRILLDOWN_ROWS:
+            break
+    return view
 
 
 def analysis_chain_check(spark: SparkSession, base: str) -> DataFrame:
@@ -150,8 +158,7 @@ def executive_brief(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace(spark, base, written=PROFILED)
     kpis = marts.overall_kpis(summary_of(ws), ws.quality, ws.actions)
     worst = marts.worst_equipment(equipment_summary_of(ws))
-    recent = marts.recent_lot_summary(summary_of(ws), ws.quality, ws.actions, 12)
-    return marts.executive_brief(kpis, worst, marts.focus_lot(recent))
+    return marts.executive_brief(kpis, worst, marts.focus_lot(recent_of(ws)))
 
 
 def equipment_scope(spark: SparkSession, base: str) -> DataFrame:

@@ -69,12 +69,15 @@ def moving_average(spark: SparkSession, base: str) -> DataFrame:
 
 def period_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Last ten lots against the ten before, per tool."""
-    return spc.period_comparison(Workspace(spark, base, written=["sensor_means"]).signal_trend)
+    return spc.period_comparison(Workspace(spark, base).ends_of_tools(20).signal_trend)
 
 
 def degradation_check(spark: SparkSession, base: str) -> DataFrame:
     """Tools whose recent filter pressure rose clearly above their early level."""
-    return spc.degradation_check(Workspace(spark, base, written=["sensor_means"]).signal_trend)
+    ws = Workspace(spark, base)
+    ends = ws.ends_of_tools(newest=10, oldest=20)
+    return spc.degradation_check(ends.signal_trend, ws.lots_having().groupBy("equipment_id").agg(
+        F.count("*").alias("lot_count")))
 
 
 def peer_comparison(spark: SparkSession, base: str) -> DataFrame:

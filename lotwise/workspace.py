@@ -29,7 +29,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators import detect, diagnose, prepare, recommend
@@ -43,8 +43,9 @@ def as_of_time(quality_result: DataFrame) -> Column:
     return quality_result.select(F.max("inspected_at")).scalar()
 
 
-# Tables with rows of a lot.
+# Tables with rows of a lot, and those that a lot needs for its trend.
 LOT_TABLES = ["lot_history", "process_condition", "quality_result", "sensor_history", "action_recommendation"]
+PARTS = ("process_condition", "quality_result", "sensor_history")
 
 _PINNED: dict[str, dict[str, DataFrame]] = {}
 _STAGE_ROOTS: dict[str, tuple] = {}
@@ -143,19 +144,42 @@ class Workspace:
             return self
         return self.for_lots(self.table("lot_history").where(F.col("equipment_id") == equipment_id))
 
-    def newest(self, n: int, equipment_id: str | None = None,
-               having: Collection[str] = ("process_condition", "quality_result", "sensor_history")) -> Workspace:
+    def lots_having(self, tables: Collection[str] = PARTS) -> DataFrame:
+        """Id, tool and start of the lots with rows in all these tables."""
+        lots = self.table("lot_history").select("lot_id", "equipment_id", "start_time")
+        for name in tables:
+            lots = lots.join(self.table(name).select("lot_id").distinct(), "lot_id", "left_semi")
+        return lots
+
+    def ends_of_tools(self, newest: int, oldest: int = 0, having: Collection[str] = PARTS) -> Workspace:
+        """The same analysis of at least each tool's ``newest`` and ``oldest`` lots with rows in ``having``.
+
+        Whole days are taken, found from the number of lots per tool and day, so no tool's
+        lots are sorted to choose them, and lots that start at the same time stay together.
+        """
+        lots = self.lots_having(having).withColumn("day", F.to_date("start_time"))
+        per_day = lots.groupBy("equipment_id", "day").agg(F.count("*").alias("lots"))
+
+        def beyond(order: Column) -> Column:
+            days = Window.partitionBy("equipment_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            return F.coalesce(F.sum("lots").over(days), F.lit(0))
+
+        days = (per_day.withColumns({"later": beyond(F.desc("day")), "earlier": beyond(F.asc("day"))})
+                .where((F.col("later") < newest) | (F.col("earlier") < oldest)))
+        chosen = lots.join(days, ["equipment_id", "day"], "left_semi").select("lot_id")
+        # few ids, by which every fact table is filtered
+        return self.for_lots(write_stage(self.spark, chosen))
+
+    def newest(self, n: int, equipment_id: str | None = None, having: Collection[str] = PARTS) -> Workspace:
         """The same analysis of the ``n`` newest lots that have rows in all the tables ``having``.
 
         Only lot ids and start times are read to choose them.
         """
         if not isinstance(n, int) or n <= 0:
             raise ValueError("the number of lots must be a positive integer")
-        lots = self.table("lot_history").select("lot_id", "equipment_id", "start_time")
+        lots = self.lots_having(having)
         if equipment_id is not None:
             lots = lots.where(F.col("equipment_id") == equipment_id)
-        for name in having:
-            lots = lots.join(self.table(name).select("lot_id").distinct(), "lot_id", "left_semi")
         return self.for_lots(lots.orderBy(F.desc("start_time"), F.desc("lot_id")).limit(n))
 
     # ---- inputs -----------------------------------------------------------------------------
