@@ -28,6 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from .words import pieces
 
@@ -61,6 +62,8 @@ class PairIndexEncoder:
             self._merges.setdefault((vocab[a], vocab[b]), (rank, vocab[a + b]))
         self._special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self._cut = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
+        self._small = newer_capitals(tokenizer_json)
+        self._newer = re.compile("[" + "".join(map(chr, self._small)) + "]") if self._small else None
         self._limit = remembered
         self._words: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
@@ -115,6 +118,8 @@ class PairIndexEncoder:
     def _pieces(self, text: str) -> list[str]:
         """Normalised parts between white space."""
         text = unicodedata.normalize("NFC", text)
+        if self._newer and self._newer.search(text):
+            text = text.translate(self._small)
         # one character at a time, so that a capital sigma has one small form everywhere
         text = text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
         return text.split() if not _CONTROL.search(text) else [p for p in _SPACES.split(text) if p]
@@ -140,6 +145,13 @@ class PairIndexEncoder:
         return out
 
 
+def newer_capitals(tokenizer_json: str) -> dict[int, str]:
+    """Small forms of the capitals that the tokenizer knows and this Python's Unicode tables don't."""
+    unknown = [c for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c) == "Cn"]
+    small = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str(" ".join(unknown)).split(" ")
+    return {ord(a): b for a, b in zip(unknown, small, strict=True) if a != b}
+
+
 @lru_cache(1)
 def _shared_encoder(tokenizer_json: str) -> PairIndexEncoder:
     return PairIndexEncoder(tokenizer_json)

@@ -45,28 +45,30 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.shift, -40, 40)))
 
 
-def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature buckets of words and of 4-byte character n-grams, and the n-grams' start bytes."""
-    word = (texts.word_hashes() >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+def _buckets(texts: Texts) -> list[np.ndarray]:
+    """Feature buckets of words, of pairs of words and of 4-byte character n-grams, in order of their starts."""
+    hashes = texts.word_hashes()
+    word, pair = ((h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for h in (hashes, windows(hashes, 2)))
     d = texts.data.astype(np.uint32)
-    if len(d) < 4:
-        return word, np.zeros(0, np.int32), np.zeros(0, np.int64)
-    gram = d[:-3] | d[1:-2] << 8 | d[2:-1] << 16 | d[3:] << 24
+    gram = d[:-3] | d[1:-2] << 8 | d[2:-1] << 16 | d[3:] << 24 if len(d) > 3 else d[:0]
     gram = (gram * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
-    return word, gram.astype(np.int32) + (1 << BUCKET_BITS), np.arange(len(gram))
+    return [word, pair, gram.astype(np.int32) + (1 << BUCKET_BITS)]
 
 
-def _mean_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    bounds = np.minimum(bounds, len(values))
-    return np.diff(total[bounds]) / np.maximum(np.diff(bounds), 1)
+def _mean_by_text(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Mean of the values that start ``size`` long features within each text; 0 without any."""
+    starts, stops = bounds[:-1], np.maximum(bounds[1:] - size + 1, bounds[:-1])
+    # each text is summed by itself, so its neighbours can't change the last bits
+    values = np.append(values, np.zeros(size)).astype(np.float64)
+    total = np.add.reduceat(values, np.column_stack([starts, stops]).ravel())[::2]
+    return np.where(stops > starts, total / np.maximum(stops - starts, 1), 0.0)
 
 
 def raw_scores(texts: Texts, weights: np.ndarray) -> np.ndarray:
-    """Mean weight of a text's words plus mean weight of its character n-grams."""
-    word, gram, _ = _buckets(texts)
-    return (_mean_by_text(weights[word], texts.first_word)
-            + _mean_by_text(weights[gram], texts.offsets))
+    """Mean weight of a text's words, plus that of its pairs of words and of its character n-grams."""
+    word, pair, gram = _buckets(texts)
+    return (_mean_by_text(weights[word], texts.first_word, 1) + _mean_by_text(weights[pair], texts.first_word, 2)
+            + _mean_by_text(weights[gram], texts.offsets, 4))
 
 
 def signals(texts: Texts) -> dict[str, np.ndarray]:
@@ -117,9 +119,8 @@ def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for i in range(part.num_rows):
                 texts = Texts(part.column("text").slice(i, 1))
-                word, gram, _ = _buckets(texts)
                 at, value = [], []
-                for b in (word, gram):
+                for b in _buckets(texts):
                     k, c = np.unique(b, return_counts=True)
                     at.append(k)
                     value.append(c / max(len(b), 1))

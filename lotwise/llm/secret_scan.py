@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,14 +53,34 @@ def name_weight(name: str) -> float:
     return min(1.0, sum(_SENSITIVE.get(p.lower(), 0.0) for p in set(_PARTS.findall(name))))
 
 
-def literal_weight(value: str) -> float:
-    """How random a literal looks, 0 to 1; short values, prose and placeholders are 0."""
-    if len(value) < 8 or " " in value or _PLACEHOLDER.search(value):
-        return 0.0
-    n = len(value)
-    entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, entropy / 4) * (0.4 + 0.2 * kinds if kinds > 1 else 0.3)
+class Value:
+    """What a name holds: a literal's span, or the values it was put together from.
+
+    A value knows its characters and refers to its parts, so a name that grows line by line
+    costs no more on its last line than on its first.
+    """
+
+    __slots__ = ("characters", "parts", "prose", "span")
+
+    def __init__(self, text: str = "", span: tuple[int, int] | None = None, parts: tuple[Value, ...] = ()):
+        self.span, self.parts = span, parts
+        self.characters = Counter(text)
+        self.prose = " " in text or bool(_PLACEHOLDER.search(text))
+        for part in parts:
+            self.prose |= part.prose
+            for c, n in part.characters.items():
+                # names that grow by each other would count beyond all bounds
+                self.characters[c] = min(self.characters[c] + n, 1 << 40)
+
+    def weight(self) -> float:
+        """How random the value looks, 0 to 1; short values, prose and placeholders are 0."""
+        n = sum(self.characters.values())
+        if n < 8 or self.prose:
+            return 0.0
+        entropy = -sum(c / n * math.log2(c / n) for c in self.characters.values())
+        some = "".join(self.characters)
+        kinds = sum(bool(re.search(p, some)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+        return min(1.0, entropy / 4) * (0.4 + 0.2 * kinds if kinds > 1 else 0.3)
 
 
 def _name_before(text: str, at: int) -> str:
@@ -74,8 +96,8 @@ def _name_before(text: str, at: int) -> str:
 
 def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name, directly or through other names."""
-    known: dict[str, list[tuple[int, int]]] = {}
-    found: set[tuple[int, int]] = set()
+    known: dict[str, Value] = {}
+    secret: list[Value] = []
     done = 0
     for op in _OPERATOR.finditer(text):
         if op.start() < done or op.group() == "==":
@@ -88,11 +110,11 @@ def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]
             kind = term.lastindex
             value = term.group(kind)
             if kind < 3:
-                literals.append(term.span(kind))
+                literals.append(Value(value, term.span(kind)))
             elif value in known:
-                literals += known[value]
+                literals.append(known[value])
             elif not op.group().endswith("==") and at == op.end():
-                literals.append(term.span(3))
+                literals.append(Value(value, term.span(3)))
             at = term.end()
             if not (plus := _PLUS.match(text, at)):
                 break
@@ -100,12 +122,19 @@ def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]
         if not literals:
             continue
         done = at
-        # a name that grows by itself must not double its list each time
-        known[name] = list(dict.fromkeys(literals))
-        if weight := name_weight(name):
-            whole = "".join(text[a:b] for a, b in known[name])
-            if weight * literal_weight(whole) >= threshold:
-                found.update(known[name])
+        parts = tuple(dict.fromkeys(literals))
+        known[name] = parts[0] if len(parts) == 1 else Value(parts=parts)
+        if (weight := name_weight(name)) and weight * known[name].weight() >= threshold:
+            secret.append(known[name])
+    found: set[tuple[int, int]] = set()
+    seen: set[Value] = set()
+    while secret:
+        value = secret.pop()
+        if value not in seen:
+            seen.add(value)
+            secret += value.parts
+            if value.span:
+                found.add(value.span)
     return sorted(found)
 
 
@@ -125,8 +154,10 @@ def find_spans(text: str | None) -> list[dict]:
         quoted = [(a, b) for a, b in quoted
                   if a in begun or b - a >= 6 and text[a] not in " \t,;:)]}+&" and not _PLACEHOLDER.search(text, a, b)]
         # what one pattern covers wholly isn't reported twice
+        covers = sorted((s, e) for _, s, e in spans)
+        furthest = [0, *accumulate((e for _, e in covers), max)]
         extra = [("literal", a, b) for a, b in {*quoted, *assigned_literals(text)}
-                 if not any(s <= a and b <= e for _, s, e in spans)]
+                 if furthest[bisect_left(covers, (a + 1,))] < b]
     return [{"kind": k, "start": a, "end": b}
             for k, a, b in sorted(spans + extra, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))]
 

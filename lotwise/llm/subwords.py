@@ -27,8 +27,9 @@ class Encoder:
     word, and ``(piece,)`` for any other piece.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 900_000):
+    def __init__(self, tokenizer_json: str, plain_marks: bool = False, remembered: int = 900_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = plain_marks
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._limit = remembered
@@ -84,6 +85,9 @@ class Encoder:
 
 
 @lru_cache(1)
-def shared_encoder(tokenizer_json: str) -> Encoder:
-    """The encoder of this process, so that later tasks know the pieces of earlier ones."""
-    return Encoder(tokenizer_json)
+def shared_encoder(tokenizer_json: str, plain_marks: bool = False) -> Encoder:
+    """The encoder of this process, so that later tasks know the pieces of earlier ones.
+
+    With ``plain_marks`` the name of a special token in a text is encoded as any other characters.
+    """
+    return Encoder(tokenizer_json, plain_marks)
