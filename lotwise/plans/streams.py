@@ -1,9 +1,9 @@
 """Streaming queries: alarm codes, lot grading and tool features kept current as rows arrive.
 
-Each query reads its tables as file streams. Alarms and alarm episodes use Spark's keyed
-state and only append rows. Anomalies and features keep a keyed result table current with
+Each query reads its tables as file streams. Alarms, alarm episodes and anomalies use
+Spark's keyed state and only append rows. Features keep a keyed result table current with
 ``streaming.keyed.KeyedRefresh``: the batch query of the same name is rerun, per
-micro-batch, only for the lots or tools the batch touched. The functions below process
+micro-batch, only for the tools the batch touched. The functions below process
 everything available and return the result table; pass ``out`` and ``checkpoint`` to
 resume an earlier run.
 """
@@ -21,7 +21,8 @@ from ..session import scratch_dir
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import read_table, tables_from_frames
 from ..streaming import episodes
-from ..streaming.keyed import KeyedRefresh, stream_path
+from ..streaming.keyed import KeyedRefresh, envelope, stream_path
+from ..streaming.lot_facts import LotGrader, changed_lots
 from ..workspace import Workspace
 
 ANOMALY_STREAM_COLUMNS = ["lot_id", "equipment_id", "parameter_name", "anomaly_type",
@@ -100,23 +101,21 @@ def _workspace_for_lots(spark: SparkSession, base: str, acc, lots: DataFrame) ->
     return Workspace(spark, tables=tables_from_frames(spark, frames), written=["sensor_means"])
 
 
-def anomaly_refresh(spark: SparkSession, base: str, out: str) -> KeyedRefresh:
-    def touched(batch, acc):
-        return _touched_lots(batch, acc).select(F.col("lot_id").alias("key"))
+def stream_anomaly_detection(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Anomaly rows of every gradable lot, graded anew whenever its rows arrive."""
+    out, checkpoint = _folders(spark, "anomaly_detection", out, checkpoint)
+    limits = read_table(spark, base, "process_limit")
 
-    def compute(acc, keys):
-        ws = _workspace_for_lots(spark, base, acc, keys)
+    def anomalies_of(tables: dict[str, DataFrame]) -> DataFrame:
+        ws = Workspace(spark, tables=tables_from_frames(spark, tables), limits=limits)
         return ws.anomalies.select(*ANOMALY_STREAM_COLUMNS)
 
-    return KeyedRefresh(spark, _sources(base, [*LOT_FACTS, "recipe_master"]), "lot_id", touched,
-                        compute, out)
-
-
-def stream_anomaly_detection(spark: SparkSession, base: str, out: str | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
-    """Anomaly rows of every gradable lot, regraded whenever its rows arrive."""
-    out, checkpoint = _folders(spark, "anomaly_detection", out, checkpoint)
-    return _run(anomaly_refresh(spark, base, out), checkpoint, ANOMALY_STREAM_COLUMNS)
+    grader = LotGrader(spark, out, anomalies_of)
+    rows = envelope(spark, _sources(base, [*LOT_FACTS, "recipe_master"]), files_per_batch)
+    (changed_lots(rows).writeStream.foreachBatch(grader).outputMode("update").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return grader.result()
 
 
 def feature_refresh(spark: SparkSession, base: str, out: str) -> KeyedRefresh:

@@ -27,6 +27,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,20 @@ def stream_path(base: str, table: str) -> str:
     return path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
 
 
+def envelope(spark: SparkSession, sources: dict[str, tuple[str, StructType]],
+             files_per_batch: int | None = None) -> DataFrame:
+    """The streams of all tables as one, with a struct column for each table."""
+    streams = []
+    for table, (path, schema) in sources.items():
+        reader = spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        cols = [F.struct(*schema.fieldNames()).alias(t) if t == table else F.lit(None).cast(sch).alias(t)
+                for t, (_, sch) in sources.items()]
+        streams.append(reader.parquet(path).select(F.lit(table).alias("table"), *cols))
+    return reduce(DataFrame.unionByName, streams)
+
+
 @dataclass
 class KeyedRefresh:
     """A batch query refreshed per key from streamed tables.
@@ -79,22 +94,6 @@ class KeyedRefresh:
         rows = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         return rows.dropDuplicates()
 
-    def envelope(self) -> DataFrame:
-        streams = []
-        for table, (path, schema) in self.sources.items():
-            reader = self.spark.readStream.schema(schema)
-            if self.max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-            s = reader.parquet(path)
-            cols = [F.struct(*schema.fieldNames()).alias(t) if t == table
-                    else F.lit(None).cast(sch).alias(t)
-                    for t, (_, sch) in self.sources.items()]
-            streams.append(s.select(F.lit(table).alias("table"), *cols))
-        out = streams[0]
-        for s in streams[1:]:
-            out = out.unionByName(s)
-        return out
-
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         arrived = {}
@@ -117,7 +116,7 @@ class KeyedRefresh:
 
     def run(self, checkpoint: str, available_now: bool = True):
         """Start the stream; with ``available_now`` process what is there and stop."""
-        writer = self.envelope().writeStream.foreachBatch(self._batch).option(
+        writer = envelope(self.spark, self.sources, self.max_files_per_trigger).writeStream.foreachBatch(self._batch).option(
             "checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         query = writer.start()

@@ -33,8 +33,8 @@ def _same(a, b):
     return sorted(rows_of_spark(a.select(*cols))) == sorted(rows_of_spark(b.select(*cols)))
 
 
-def _release(staged, folder, part):
-    for t in STREAMED:
+def _release(staged, folder, part, tables=STREAMED):
+    for t in tables:
         src = os.path.join(staged, f"{t}.parquet", f"part{part}")
         for f in os.listdir(src):
             if f.endswith(".parquet"):
@@ -68,6 +68,17 @@ def test_stream_restart_equals_batch(spark, small, tmp_path, kind):
     assert got.count() == got.select(*key).distinct().count()
 
 
+def test_anomalies_follow_corrections_that_arrive_later(spark, odd, tmp_path):
+    """One file at a time: lots before their recipes, and second inspections after the first grading."""
+    live, out, ck = (str(tmp_path / n) for n in ("live", "out", "ck"))
+    _split_copy(spark, odd, live, parts=2)
+    for t in STREAMED:
+        for k in range(2):
+            _release(live, live, k, [t])
+    got = streams.stream_anomaly_detection(spark, live, out, ck, files_per_batch=1)
+    assert _same(got, diagnosis.detect_anomalies(spark, odd, out=out).select(*got.columns))
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_alarm_episodes_in_any_order_of_arrival(spark, odd, tmp_path, seed):
     """Samples in random files, some sent twice, with a restart in between, equal one batch."""
