@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -187,6 +188,25 @@ def test_interactions_add_up_to_attributions(spark, small):
     assert abs(summed - shap.set_index(["equipment_id", "feature"]).shap_value.reindex(summed.index)).max() < 1e-6
 
 
+def test_interactions_hold_no_table_of_pairs_for_each_leaf():
+    leaves, depth, n = 20_000, 10, 36
+    rng = np.random.default_rng(3)
+    lo = rng.normal(size=(leaves, depth))
+    table = explain.LeafTable(trees=30, depth=depth, base=0.5, value=rng.random(leaves),
+                              feature=rng.permuted(np.tile(np.arange(n), (leaves, 1)), axis=1)[:, :depth],
+                              lo=lo, hi=lo + 2, zero=rng.uniform(0.1, 0.9, (leaves, depth)))
+    x = rng.normal(size=(1, n))
+    tracemalloc.start()
+    try:
+        _, pairs = explain.forest_interactions(x, table)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(pairs.reshape(n, n).sum(axis=1), explain.forest_shap(x, table)[1][0])
+    # one such table of numbers has this size, and several were needed
+    assert most < 3 * 8 * leaves * depth * depth
+
+
 def test_maintenance_brief_names_the_top_factors(spark, small):
     risk = {r.equipment_id: r.failure_probability for r in maintenance.equipment_risk(spark, small).collect()}
     top = maintenance.top_attributions(spark, small).collect()
