@@ -2,8 +2,8 @@
 
 Each query reads its tables as file streams. Alarms, alarm episodes and anomalies use
 Spark's keyed state and only append rows. Features keep a keyed result table current with
-``streaming.keyed.KeyedRefresh``: the batch query of the same name is rerun, per
-micro-batch, only for the tools the batch touched. The functions below process
+``streaming.keyed.KeyedRefresh``: the batch query is rerun, per micro-batch, only for
+the newest lots of the tools that the batch touched. The functions below process
 everything available and return the result table; pass ``out`` and ``checkpoint`` to
 resume an earlier run.
 """
@@ -24,6 +24,7 @@ from ..streaming import episodes
 from ..streaming.keyed import KeyedRefresh, envelope, stream_path
 from ..streaming.lot_facts import LotGrader, changed_lots
 from ..workspace import Workspace
+from .maintenance import newest_rows_of
 
 ANOMALY_STREAM_COLUMNS = ["lot_id", "equipment_id", "parameter_name", "anomaly_type",
                           "measured_value", "reference_value", "severity"]
@@ -94,13 +95,6 @@ def _touched_lots(batch, acc) -> DataFrame:
     return out.where(F.col("lot_id").isNotNull())
 
 
-def _workspace_for_lots(spark: SparkSession, base: str, acc, lots: DataFrame) -> Workspace:
-    frames = {t: acc[t].join(lots, "lot_id", "left_semi") for t in LOT_FACTS}
-    frames["recipe_master"] = acc["recipe_master"]
-    frames["process_limit"] = read_table(spark, base, "process_limit")
-    return Workspace(spark, tables=tables_from_frames(spark, frames), written=["sensor_means"])
-
-
 def stream_anomaly_detection(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Anomaly rows of every gradable lot, graded anew whenever its rows arrive."""
@@ -126,10 +120,14 @@ def feature_refresh(spark: SparkSession, base: str, out: str) -> KeyedRefresh:
             F.col("equipment_id").alias("key"))
 
     def compute(acc, keys):
-        lots = acc["lot_history"].join(keys, "equipment_id", "left_semi").select("lot_id")
-        ws = _workspace_for_lots(spark, base, acc, lots)
-        latest = features.latest_feature_rows(features.maintenance_dataset(ws.lot_trend))
-        return latest.select(*FEATURE_STREAM_COLUMNS)
+        lots = acc["lot_history"].join(keys, "equipment_id", "left_semi").select(*SCHEMAS["lot_history"].fieldNames())
+        # a lot's samples, process and inspection rows count once by their own ids
+        acc = {**acc, "lot_history": lots.dropDuplicates(), "recipe_master": acc["recipe_master"].dropDuplicates()}
+        # features need no other table
+        tables = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
+        tables |= {**acc, "process_limit": read_table(spark, base, "process_limit")}
+        # only the newest lots of each tool are graded, not its whole history
+        return newest_rows_of(Workspace(spark, tables=tables_from_frames(spark, tables))).select(*FEATURE_STREAM_COLUMNS)
 
     return KeyedRefresh(spark, _sources(base, [*LOT_FACTS, "recipe_master"]), "equipment_id",
                         touched, compute, out)

@@ -65,7 +65,8 @@ class KeyedRefresh:
     ``touched(batch, acc)`` gives the keys (one column named ``key``) that a
     micro-batch touches, from the batch's rows per table and the accumulated
     tables; ``compute(acc, keys)`` runs the batch query on accumulated tables
-    restricted to those keys and returns rows carrying the ``key`` column.
+    restricted to those keys and returns rows carrying the ``key`` column. Accumulated
+    tables can hold exact copies of rows, which ``compute`` drops where they matter.
     """
 
     spark: SparkSession
@@ -91,8 +92,7 @@ class KeyedRefresh:
         fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(fs_path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        return rows.dropDuplicates()
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
