@@ -88,11 +88,13 @@ def newest_rows_of(ws: Workspace, lots: int = 16) -> DataFrame:
     for newest in (lots, 16 * lots, None):
         part = ws if newest is None else ws.ends_of_tools(newest)
         found.append(write_stage(ws.spark, features.latest_feature_rows(features.maintenance_dataset(part.lot_trend))))
-        all_lots = ws.lots_having()
-        left = write_stage(ws.spark, all_lots.join(found[-1], "equipment_id", "left_anti").select("lot_id"))
+        # mostly none are left, which the lots alone tell, without their facts
+        left = write_stage(ws.spark, ws.table("lot_history").join(found[-1], "equipment_id", "left_anti").select("lot_id"))
         if left.isEmpty():
             break
         ws = ws.for_lots(left)
+        if ws.lots_having().isEmpty():
+            break
     return reduce(DataFrame.unionByName, found)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def _touched_lots(batch, acc) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("lot_id").isNotNull())
+    return out.where(F.col("lot_id").isNotNull()).distinct()
 
 
 def stream_anomaly_detection(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
@@ -122,12 +123,16 @@ def feature_refresh(spark: SparkSession, base: str, out: str) -> KeyedRefresh:
     def compute(acc, keys):
         lots = acc["lot_history"].join(keys, "equipment_id", "left_semi").select(*SCHEMAS["lot_history"].fieldNames())
         # a lot's samples, process and inspection rows count once by their own ids
-        acc = {**acc, "lot_history": lots.dropDuplicates(), "recipe_master": acc["recipe_master"].dropDuplicates()}
+        lots = lots.dropDuplicates().persist(StorageLevel.DISK_ONLY)
+        acc = {**acc, "lot_history": lots, "recipe_master": acc["recipe_master"].dropDuplicates()}
         # features need no other table
         tables = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
         tables |= {**acc, "process_limit": read_table(spark, base, "process_limit")}
         # only the newest lots of each tool are graded, not its whole history
-        return newest_rows_of(Workspace(spark, tables=tables_from_frames(spark, tables))).select(*FEATURE_STREAM_COLUMNS)
+        ws = Workspace(spark, tables=tables_from_frames(spark, tables), written=["sensor_means", "lot_trend"])
+        newest = newest_rows_of(ws).select(*FEATURE_STREAM_COLUMNS)
+        lots.unpersist()
+        return newest
 
     return KeyedRefresh(spark, _sources(base, [*LOT_FACTS, "recipe_master"]), "equipment_id",
                         touched, compute, out)

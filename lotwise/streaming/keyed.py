@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.store import TableStore
+from ..workspace import write_stage
 
 BATCH = "_batch_id"
 
@@ -103,7 +104,9 @@ class KeyedRefresh:
                 self.acc_path(table))
             arrived[table] = rows
         acc = {t: self.accumulated(t) for t in self.sources}
-        keys = self.touched(arrived, acc).select(F.col("key").alias(self.key)).distinct()
+        # few keys, written once: every table is filtered by them, several times
+        keys = write_stage(self.spark, self.touched(arrived, acc).select(F.col("key").alias(self.key)).distinct())
+        batch.unpersist()
         fresh = self.compute(acc, keys)
         previous = self.store.read(self.result_name)
         if previous is None:
@@ -112,7 +115,6 @@ class KeyedRefresh:
             kept = previous.join(keys, self.key, "left_anti")
             merged = kept.unionByName(fresh.select(*previous.columns))
         self.store.write(self.result_name, merged)
-        batch.unpersist()
 
     def run(self, checkpoint: str, available_now: bool = True):
         """Start the stream; with ``available_now`` process what is there and stop."""

@@ -281,6 +281,6 @@ class Workspace:
 
     @cached_property
     def lot_trend(self) -> DataFrame:
-        return prepare.lot_trend(
+        return self._stage("lot_trend", prepare.lot_trend(
             prepare.signal_trend(self.table("lot_history"), self.process, self.quality, self.sensor_means),
-            self.severity)
+            self.severity))

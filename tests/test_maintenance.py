@@ -249,6 +249,14 @@ def test_reloaded_model_scores_identically(spark, small):
     assert fitted.metrics["roc_auc"] > 0.5
 
 
+def test_newest_rows_read_the_facts_of_finished_tools_once(spark, small, monkeypatch):
+    asked = []
+    having = maintenance.Workspace.lots_having
+    monkeypatch.setattr(maintenance.Workspace, "lots_having", lambda ws, *a: asked.append(1) or having(ws, *a))
+    maintenance.latest_feature_rows(spark, small)
+    assert len(asked) == 1
+
+
 def test_top_attributions_agree_with_attributions(spark, small):
     top = maintenance.top_attributions(spark, small).collect()
     shap = maintenance.shap_attributions(spark, small).collect()
