@@ -59,9 +59,10 @@ class LotGrader:
         recipes = self._append("recipes", arrived).distinct()
         recipe = F.col("lot_history.recipe_id") == F.col("recipe_id")
         waiting = self._append("waiting", lots.join(recipes, recipe, "left_anti").where("lot_history is not null"))
-        ready = (waiting.join(arrived, recipe, "left_semi").join(lots, "lot_id", "left_anti")
-                 .groupBy("lot_id").agg(F.max_by(F.struct(*lots.columns), BATCH).alias("lot")).select("lot.*"))
-        lots = write_stage(self.spark, lots.unionByName(ready))
+        if not waiting.isEmpty():
+            ready = (waiting.join(arrived, recipe, "left_semi").join(lots, "lot_id", "left_anti")
+                     .groupBy("lot_id").agg(F.max_by(F.struct(*lots.columns), BATCH).alias("lot")).select("lot.*"))
+            lots = lots.unionByName(write_stage(self.spark, ready))
         found = self.anomalies_of(tables_of(lots, recipes))
         graded = found.groupBy("lot_id").agg(F.collect_list(F.struct(*found.columns)).alias("anomalies"))
         self._append("graded", lots.select("lot_id").join(graded, "lot_id", "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from lotwise.operators import features
 from lotwise.plans import diagnosis, ingest, ingest_sql, jobs, maintenance, streams
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.sources.store import TableStore
+from lotwise.sources.tables import read_table
+from lotwise.streaming import lot_facts
 from lotwise.streaming.episodes import join_runs
+from lotwise.workspace import write_stage
 
 from .conftest import assert_same_rows, duck_for, rows_of_spark
 
@@ -111,6 +115,25 @@ def test_streamed_features_of_repeated_and_incomplete_rows(spark, small, tmp_pat
     assert _same(got, maintenance.latest_feature_rows(spark, small).select(*got.columns))
 
 
+def _streamed_lots(spark, folder):
+    """The lots of a folder as a stream's state holds them."""
+    tables = [read_table(spark, folder, t).select(F.struct("*").alias(t)) for t in [*lot_facts.FACTS, "recipe_master"]]
+    return lot_facts.changed_lots(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables))
+
+
+def test_each_graded_lot_is_stored_once(spark, small, tmp_path, monkeypatch):
+    stored = []
+
+    def watched(session, rows):
+        stage = write_stage(session, rows)
+        stored.append(stage.where("lot_id is not null").count())
+        return stage
+
+    monkeypatch.setattr(lot_facts, "write_stage", watched)
+    streams.stream_anomaly_detection(spark, small, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sum(stored) == _streamed_lots(spark, small).where("lot_id is not null").count()
+
+
 def test_anomalies_follow_corrections_that_arrive_later(spark, odd, tmp_path):
     """One file at a time: lots before their recipes, and second inspections after the first grading."""
     live, out, ck = (str(tmp_path / n) for n in ("live", "out", "ck"))
