model_metrics: shuffle sensor samples once for their means

Symptom: samples were shuffled by sensor id to drop copies and again by lot for the means, and the lot trend was worked out twice to number its rows.
Evidence: over 0.08 GB, 451 MB of shuffle written and 492 MB read, 262 MB of the written ones for the samples alone; 0.30 GB of disk; 892 task seconds a GB.
Fix: rows are counted per lot first, then each lot's samples go to one task of about 100,000 rows; lots of over 10,000 rows are spread by sensor id as before. The lot trend is stored once. This also serves roc_auc and classification_report.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 848 s, shuffle 4.76 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 340 MB; at 6 GB of input CPU 3778 -> 2949 s, shuffle 29.20 -> 17.94 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 7.33 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 875 -> 436 MB; with hot keys, at 1 GB of input CPU 1171 -> 917 s, shuffle 4.54 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.58 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 340 MB.

@@ -60,6 +60,29 @@ def distinct_samples(sensor_history: DataFrame) -> DataFrame:
     return sensor_history.dropDuplicates(["lot_id", "sensor_id"])
 
 
+# Sensor rows that one task gathers, and those of one lot beyond which the lot is not gathered.
+TASK_ROWS = 100_000
+CROWDED_ROWS = 10_000
+
+
+def samples_per_lot(sensor_history: DataFrame) -> DataFrame:
+    """Number of sensor rows of each lot, copies included."""
+    return sensor_history.groupBy(F.col("lot_id").alias("lot")).agg(F.count("*").alias("rows"))
+
+
+def distinct_samples_by_lot(sensor_history: DataFrame, tasks: int, crowded: DataFrame | None) -> DataFrame:
+    """``distinct_samples`` for aggregates per lot, which then need hardly another shuffle.
+
+    All samples of a lot lie in one of ``tasks`` partitions; only those of ``crowded`` lots
+    (rows of ``samples_per_lot``) are spread by sensor id.
+    """
+    if crowded is None:
+        return distinct_samples(sensor_history.repartition(tasks, "lot_id"))
+    same = F.col("lot_id").eqNullSafe(F.col("lot"))
+    others = sensor_history.join(crowded, same, "left_anti").repartition(tasks, "lot_id")
+    return distinct_samples(others).unionByName(distinct_samples(sensor_history.join(crowded, same, "left_semi")))
+
+
 def _not_nan(c: str) -> Column:
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 

@@ -382,7 +382,7 @@ def maintenance_brief(spark: SparkSession, base: str) -> DataFrame:
 # ---- evaluation with the stand-in score ---------------------------------------------------
 
 def stand_in_scored(spark: SparkSession, base: str) -> DataFrame:
-    ds = dataset_of(Workspace(spark, base, written=["sensor_means"]))
+    ds = dataset_of(Workspace(spark, base, written=["sensor_means", "lot_trend"], gathered=True))
     return ds.select("lot_id", LABEL, model.stand_in_probability(ds).alias("p"))
 
 

@@ -11,6 +11,8 @@ Queries that read the per-lot sensor means or the anomaly table several times
 name them in ``written``: such a stage is written once as Parquet under the
 shared checkpoint folder and scanned by each reader. Differently pruned readers
 never share an exchange, so each would otherwise aggregate the raw facts again.
+With ``gathered``, samples are counted per lot first, so that they can be shuffled once
+for their means instead of twice, in tasks of bounded size.
 
 ``for_lots`` gives the same analysis of some lots only. Their facts are picked
 before anything is aggregated, so a chart of the newest 60 lots does not pay for
@@ -107,9 +109,11 @@ class Workspace:
     def __init__(self, spark: SparkSession, base: str | None = None, *,
                  tables: Tables | None = None, run_time=None,
                  limits: DataFrame | None = None, cause_rule: DataFrame | None = None,
-                 action_template: DataFrame | None = None, written: Collection[str] = ()):
+                 action_template: DataFrame | None = None, written: Collection[str] = (),
+                 gathered: bool = False):
         self.spark = spark
         self.written = written
+        self.gathered = gathered
         self.tables = tables if tables is not None else Tables(spark, base)
         self._run_time = run_time
         self._limits = limits
@@ -133,7 +137,7 @@ class Workspace:
         others = {t: self.table(t) for t in SCHEMAS if t not in facts}
         scope = Workspace(self.spark, tables=tables_from_frames(self.spark, facts | others),
                           run_time=self.run_time, limits=self._limits, cause_rule=self._cause_rule,
-                          action_template=self._action_template, written=self.written)
+                          action_template=self._action_template, written=self.written, gathered=self.gathered)
         scope._pinned = {name: only(frame) for name, frame in self._pinned.items()}
         scope.__dict__.update(scope._pinned)
         return scope
@@ -214,7 +218,15 @@ class Workspace:
     # ---- lot grain --------------------------------------------------------------------------
     @cached_property
     def samples(self) -> DataFrame:
-        return prepare.distinct_samples(self.table("sensor_history"))
+        rows = self.table("sensor_history")
+        if not self.gathered:
+            return prepare.distinct_samples(rows)
+        per_lot = prepare.samples_per_lot(rows)
+        total, most = per_lot.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.max("rows"), F.lit(0))).first()
+        crowded = None
+        if most > prepare.CROWDED_ROWS:
+            crowded = write_stage(self.spark, per_lot.where(F.col("rows") > prepare.CROWDED_ROWS))
+        return prepare.distinct_samples_by_lot(rows, total // prepare.TASK_ROWS + 1, crowded)
 
     @cached_property
     def sensor_means(self) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from lotwise.operators import explain, features, model
+from lotwise.operators import explain, features, model, prepare
 from lotwise.plans import maintenance, maintenance_sql
+from lotwise.sources.schemas import SENSOR_COLUMNS
+from lotwise.sources.tables import tables_from_frames
 
 from .conftest import assert_same_rows, duck_for
 
@@ -257,6 +259,33 @@ def test_newest_rows_read_the_facts_of_finished_tools_once(spark, small, monkeyp
     assert len(asked) == 1
 
 
+@pytest.mark.parametrize("most", [3, 1000])
+def test_means_of_samples_gathered_by_lot(spark, most, monkeypatch):
+    """Same means with repeated samples, missing lots and values, and lots that are too crowded to gather."""
+    monkeypatch.setattr(prepare, "CROWDED_ROWS", most)
+    rows = [(i, lot, None if i % 5 == 0 else float(i)) for i, lot in enumerate(["A"] * 9 + ["B"] * 2 + [None] * 4 + ["C"])]
+    samples = spark.createDataFrame(rows + rows[:3], "sensor_id long, lot_id string, v double")
+    samples = samples.select("sensor_id", "lot_id", *[F.col("v").alias(c) for c in SENSOR_COLUMNS])
+    ws = maintenance.Workspace(spark, tables=tables_from_frames(spark, {"sensor_history": samples}), gathered=True)
+    means = ws.sensor_means
+    plain = prepare.sensor_means(prepare.distinct_samples(samples))
+    assert sorted(map(str, means.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_model_metrics_shuffle_the_samples_once(spark, small, monkeypatch):
+    plans = []
+    means = prepare.sensor_means
+
+    def watched(samples):
+        out = means(samples)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(prepare, "sensor_means", watched)
+    maintenance.model_metrics(spark, small)
+    assert [p.count("Exchange") for p in plans] == [1]
+
+
 def test_top_attributions_agree_with_attributions(spark, small):
     top = maintenance.top_attributions(spark, small).collect()
     shap = maintenance.shap_attributions(spark, small).collect()
